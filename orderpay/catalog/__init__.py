@@ -233,3 +233,25 @@ def fraud_flag_of(payments: DataFrame) -> DataFrame:
 def priced_orders(spark: SparkSession, tables: str) -> DataFrame:
     """Every order row with its exact value."""
     return with_order_total(read_orders_table(spark, tables))
+
+
+# --- reference SQL --------------------------------------------------------
+
+
+def reference_sql(name: str) -> str:
+    """Reference SQL of a named query, written for DuckDB over the same tables.
+
+    Each ``<name>.sql`` file beside this module states what the query returns
+    in plain SQL over views named ``pedidos``, ``pagamentos``, ``pedidos_raw``
+    and ``pagamentos_raw``; the tests compare the Spark plan with it.
+    """
+    from pathlib import Path
+
+    return (Path(__file__).with_name(f"{name}.sql")).read_text()
+
+
+def reference_sql_names() -> list[str]:
+    """Names of the queries that have reference SQL."""
+    from pathlib import Path
+
+    return sorted(p.stem for p in Path(__file__).parent.glob("*.sql"))
