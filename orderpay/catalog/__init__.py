@@ -20,10 +20,18 @@ from orderpay.operators.filters import declined_legitimate
 from orderpay.operators.joins import payments_without_order
 from orderpay.operators.projections import with_order_total
 from orderpay.operators.ranking import top_k_per_group
+from orderpay.plans import feeds
 from orderpay.plans import payments as pay
 from orderpay.plans import reports
+from orderpay.sources import orders_feed, payments_feed
+from orderpay.sources.landed import dated_files_only
 from orderpay.schemas import PAYMENT_COLUMNS
-from orderpay.sources.tables import read_orders_table, read_payments_table
+from orderpay.sources.tables import (
+    read_order_lines,
+    read_orders_table,
+    read_payment_lines,
+    read_payments_table,
+)
 
 REPORT_YEAR = 2025
 TZ = "UTC"
@@ -235,6 +243,53 @@ def priced_orders(spark: SparkSession, tables: str) -> DataFrame:
     return with_order_total(read_orders_table(spark, tables))
 
 
+# --- landed feeds ---------------------------------------------------------
+
+
+def ingest_orders(spark: SparkSession, tables: str) -> DataFrame:
+    """Every landed order line typed under the fixed order schema."""
+    return orders_feed.parse_order_lines(read_order_lines(spark, tables))
+
+
+def ingest_payments(spark: SparkSession, tables: str) -> DataFrame:
+    """Every landed payment line typed under the fixed nested payment schema."""
+    return payments_feed.parse_payment_lines(read_payment_lines(spark, tables))
+
+
+def ingest_payments_fraud_key(spark: SparkSession, tables: str) -> DataFrame:
+    """Landed payments with the fraud flag read from the key ``fraude``."""
+    return payments_feed.parse_payment_lines(read_payment_lines(spark, tables), fraud_flag_key="fraude")
+
+
+def ingest_orders_dated(spark: SparkSession, tables: str) -> DataFrame:
+    """Landed order lines of dated feed files only."""
+    return orders_feed.parse_order_lines(dated_files_only(read_order_lines(spark, tables), "pedidos"))
+
+
+def ingest_payments_dated(spark: SparkSession, tables: str) -> DataFrame:
+    """Landed payment lines of dated feed files only."""
+    return payments_feed.parse_payment_lines(
+        dated_files_only(read_payment_lines(spark, tables), "pagamentos")
+    )
+
+
+def ingest_orders_quarantine(spark: SparkSession, tables: str) -> DataFrame:
+    """Order data lines that do not fit the order schema, with the first reason."""
+    _, bad = orders_feed.split_order_lines(read_order_lines(spark, tables))
+    return bad
+
+
+def ingest_payments_quarantine(spark: SparkSession, tables: str) -> DataFrame:
+    """Payment lines that do not fit the payment schema, with the first reason."""
+    _, bad = payments_feed.split_payment_lines(read_payment_lines(spark, tables))
+    return bad
+
+
+def file_inventory(spark: SparkSession, tables: str) -> DataFrame:
+    """Landed files of both feeds: lines, naming, header, arrival and lateness."""
+    return feeds.file_inventory(read_order_lines(spark, tables), read_payment_lines(spark, tables))
+
+
 # --- reference SQL --------------------------------------------------------
 
 
