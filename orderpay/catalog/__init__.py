@@ -11,6 +11,8 @@ Calendar questions are answered in UTC, whatever the session time zone.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,18 +22,20 @@ from orderpay.operators.filters import declined_legitimate
 from orderpay.operators.joins import payments_without_order
 from orderpay.operators.projections import with_order_total
 from orderpay.operators.ranking import top_k_per_group
-from orderpay.plans import feeds
+from orderpay.plans import feeds, jobs
 from orderpay.plans import payments as pay
 from orderpay.plans import reports
 from orderpay.sources import orders_feed, payments_feed
 from orderpay.sources.landed import dated_files_only
 from orderpay.schemas import PAYMENT_COLUMNS
+from orderpay.sinks import read_published
 from orderpay.sources.tables import (
     read_order_lines,
     read_orders_table,
     read_payment_lines,
     read_payments_table,
 )
+from orderpay.storage import work_path
 
 REPORT_YEAR = 2025
 TZ = "UTC"
@@ -290,6 +294,75 @@ def file_inventory(spark: SparkSession, tables: str) -> DataFrame:
     return feeds.file_inventory(read_order_lines(spark, tables), read_payment_lines(spark, tables))
 
 
+# --- jobs -----------------------------------------------------------------
+# Each job writes under the session's checkpoint folder and returns what it wrote.
+
+RERUN_CUTOFF = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
+
+
+def _report_job(spark: SparkSession, tables: str, name: str, **options) -> DataFrame:
+    output = work_path(spark, name)
+    jobs.run_report(
+        spark, read_order_lines(spark, tables), read_payment_lines(spark, tables), output, **options
+    )
+    return spark.read.parquet(output)
+
+
+def report_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Both landed feeds parsed, the 2025 report written as sorted Parquet and read back."""
+    return _report_job(spark, tables, "report_job", year=REPORT_YEAR, tz=TZ)
+
+
+def report_job_current_year(spark: SparkSession, tables: str) -> DataFrame:
+    """The report job for the calendar year (UTC) in which it runs."""
+    return _report_job(spark, tables, "report_job_current_year", year=None, tz=TZ)
+
+
+def report_job_fraud_key(spark: SparkSession, tables: str) -> DataFrame:
+    """The report job with the fraud flag taken from the key ``fraude``."""
+    return _report_job(spark, tables, "report_job_fraud_key", year=REPORT_YEAR, tz=TZ, fraud_flag_key="fraude")
+
+
+def report_job_rerun(spark: SparkSession, tables: str) -> DataFrame:
+    """The report job run over the files landed by mid-2025, then again over all files.
+
+    The second run replaces the first run's output, which is read back.
+    """
+    output = work_path(spark, "report_job_rerun")
+    orders, payments = read_order_lines(spark, tables), read_payment_lines(spark, tables)
+    jobs.run_report(spark, orders, payments, output, year=REPORT_YEAR, tz=TZ, arrived_by=RERUN_CUTOFF)
+    jobs.run_report(spark, orders, payments, output, year=REPORT_YEAR, tz=TZ)
+    return spark.read.parquet(output)
+
+
+def report_publish_atomic(spark: SparkSession, tables: str) -> DataFrame:
+    """The report published as a new complete version, then read through the pointer."""
+    base = work_path(spark, "report_publish_atomic")
+    orders, payments = read_order_lines(spark, tables), read_payment_lines(spark, tables)
+    jobs.run_report(spark, orders, payments, base, year=REPORT_YEAR, tz=TZ, arrived_by=RERUN_CUTOFF, publish=True)
+    jobs.run_report(spark, orders, payments, base, year=REPORT_YEAR, tz=TZ, publish=True)
+    return read_published(spark, base)
+
+
+def priced_orders_table(spark: SparkSession, tables: str) -> DataFrame:
+    """Every order row with its exact value, written as Parquet and read back."""
+    output = jobs.write_priced_orders(read_orders_table(spark, tables), work_path(spark, "priced_orders"))
+    return spark.read.parquet(output)
+
+
+def dedup_payments(spark: SparkSession, tables: str) -> DataFrame:
+    """Payments without repeated deliveries, written as Parquet and read back."""
+    output = jobs.write_deduplicated_payments(read_payments_table(spark, tables), work_path(spark, "dedup_payments"))
+    return spark.read.parquet(output)
+
+
+def declined_legitimate_all_years(spark: SparkSession, tables: str) -> DataFrame:
+    """The report of every year written as one folder per order year, read back."""
+    orders, payments = _tables(spark, tables)
+    output = jobs.write_report_by_year(orders, payments, work_path(spark, "report_by_year"), TZ)
+    return spark.read.parquet(output)
+
+
 # --- reference SQL --------------------------------------------------------
 
 

@@ -5,8 +5,7 @@ import pytest
 from orderpay import catalog
 from tests.compare import duckdb_rows, same_multiset, spark_rows
 
-WRITING = {"priced_orders_table", "dedup_payments", "declined_legitimate_all_years"}
-NAMES = [n for n in catalog.reference_sql_names() if n not in WRITING]
+NAMES = catalog.reference_sql_names()
 
 
 @pytest.mark.parametrize("scale", ["sf0.01"])
