@@ -12,22 +12,23 @@ Calendar questions are answered in UTC, whatever the session time zone.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderpay.functions.columns import calendar_year, fraud_flag
-from orderpay.operators import aggregates, quality
+from orderpay.functions.columns import calendar_year, fraud_flag, order_total
+from orderpay.operators import aggregates, quality, sampling, sketches
 from orderpay.operators.filters import declined_legitimate
 from orderpay.operators.joins import payments_without_order
 from orderpay.operators.projections import with_order_total
 from orderpay.operators.ranking import top_k_per_group
-from orderpay.plans import feeds, jobs
+from orderpay.plans import feeds, jobs, model
 from orderpay.plans import payments as pay
 from orderpay.plans import reports
 from orderpay.sources import orders_feed, payments_feed
 from orderpay.sources.landed import dated_files_only
-from orderpay.schemas import PAYMENT_COLUMNS
+from orderpay.schemas import PAYMENT_COLUMNS, REPORT_COLUMNS
 from orderpay.sinks import read_published
 from orderpay.sources.tables import (
     read_order_lines,
@@ -40,6 +41,8 @@ from orderpay.storage import work_path
 REPORT_YEAR = 2025
 TZ = "UTC"
 
+log = logging.getLogger(__name__)
+
 
 def _tables(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
     return read_orders_table(spark, tables), read_payments_table(spark, tables)
@@ -294,6 +297,65 @@ def file_inventory(spark: SparkSession, tables: str) -> DataFrame:
     return feeds.file_inventory(read_order_lines(spark, tables), read_payment_lines(spark, tables))
 
 
+# --- approximate summaries and samples --------------------------------------
+
+SAMPLE_SEED = 20250101
+MODEL_SEED = 42
+
+
+def approx_distinct_customers_by_state(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated distinct customers per state, from HyperLogLog sketches."""
+    return sketches.approx_distinct(read_orders_table(spark, tables), "uf", "id_cliente", "customers_est")
+
+
+def approx_order_value_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of order-row value per state."""
+    return sketches.approx_quantiles(read_orders_table(spark, tables), "uf", order_total())
+
+
+def approx_report_orders_by_state(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated distinct orders per state in the 2025 report."""
+    orders, payments = _tables(spark, tables)
+    pairs = reports.declined_legitimate_pairs(orders, payments, REPORT_YEAR, TZ)
+    return sketches.approx_distinct(pairs, "uf", "id_pedido", "orders_est")
+
+
+def approx_hot_orders(spark: SparkSession, tables: str) -> DataFrame:
+    """Order ids holding at least about 1% of all payment attempts, found in one pass."""
+    hot = sketches.heavy_hitters(read_payments_table(spark, tables), "id_pedido")
+    return hot.select(
+        F.col("key").alias("id_pedido"), F.col("estimate").alias("attempts_est"), F.col("share").alias("share_est")
+    )
+
+
+def sample_report_by_state(spark: SparkSession, tables: str) -> DataFrame:
+    """A seeded 1% random sample of the 2025 report rows in every state (exact size per state)."""
+    orders, payments = _tables(spark, tables)
+    pairs = reports.declined_legitimate_pairs(
+        orders, payments, REPORT_YEAR, TZ, extra=("produto",),
+        payment_extra=("valor_pagamento", "data_processamento", "avaliacao_fraude"),
+    )
+    drawn = sampling.stratified_sample(
+        pairs, "uf", 0.01, SAMPLE_SEED, hash_cols=[F.col(c) for c in pairs.columns]
+    )
+    return drawn.select(*REPORT_COLUMNS)
+
+
+def fraud_flag_model(spark: SparkSession, tables: str) -> DataFrame:
+    """Fraud probability for every unassessed payment, from a model of the flag.
+
+    The held-out area under the ROC curve is logged and written beside the
+    saved model as a one-row table.
+    """
+    path = work_path(spark, "fraud_model")
+    result = model.fit_fraud_model(read_payments_table(spark, tables), seed=MODEL_SEED, model_path=path)
+    spark.createDataFrame([(float(result.holdout_auc),)], "holdout_auc double").write.mode(
+        "overwrite"
+    ).parquet(path + "_metrics")
+    log.info("fraud flag model: held-out area under ROC %.4f", result.holdout_auc)
+    return result.predictions
+
+
 # --- jobs -----------------------------------------------------------------
 # Each job writes under the session's checkpoint folder and returns what it wrote.
 

@@ -32,13 +32,15 @@ def declined_legitimate_pairs(
     year: int | str | None = 2025,
     tz: str | None = "UTC",
     extra: tuple[str, ...] = (),
+    payment_extra: tuple[str, ...] = (),
 ) -> DataFrame:
     """Unsorted report rows: order rows paired with their declined, unflagged payments.
 
     ``year`` selects the calendar year of the order's creation in ``tz``;
     ``None`` is the year in which the query runs and ``"all"`` keeps every
     order with a creation time. ``extra`` names further order columns to keep
-    (for example ``id_cliente``). Orders arrive priced or unpriced; a
+    (for example ``id_cliente``) and ``payment_extra`` further payment columns.
+    Orders arrive priced or unpriced; a
     ``valor_total`` already present is used as given.
     """
     if year == ALL_YEARS:
@@ -48,8 +50,8 @@ def declined_legitimate_pairs(
     if "valor_total" not in kept.columns:
         kept = with_order_total(kept)
     kept = kept.select(*{c: None for c in ("id_pedido", "uf", "valor_total", "data_criacao", *extra)})
-    attempts = declined_legitimate(payments).select("id_pedido", "forma_pagamento")
-    return join_payments(kept, attempts).select(*REPORT_COLUMNS, *extra)
+    attempts = declined_legitimate(payments).select("id_pedido", "forma_pagamento", *payment_extra)
+    return join_payments(kept, attempts).select(*REPORT_COLUMNS, *extra, *payment_extra)
 
 
 def sort_report(report: DataFrame, lead: tuple[str, ...] = ()) -> DataFrame:
