@@ -58,14 +58,17 @@ def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
     return numbered_lines(files).select(*LINE_COLUMNS, "arrived_at")
 
 
-def stream_landed_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_landed_files(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, max_file_age: str = "3650d"
+) -> DataFrame:
     """A stream of the files landing under ``path``, as numbered lines.
 
     Spark's file source lists the folder on every trigger, takes new files in
     modification-time order and records them in the query's checkpoint, so a
-    restarted query neither loses nor repeats a file.
+    restarted query neither loses nor repeats a file. ``max_file_age`` bounds
+    how far behind the newest file a late file may be and still be taken.
     """
-    reader = spark.readStream
+    reader = spark.readStream.option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     files = _landed_reader(reader, path).select(
