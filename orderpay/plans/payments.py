@@ -24,8 +24,9 @@ from orderpay.functions.columns import (
 from orderpay.operators.aggregates import payment_outcomes_per_order
 from orderpay.operators.filters import with_id
 from orderpay.operators.joins import (
-    distinct_order_attribute,
+    explode_attribute,
     join_payments,
+    order_attribute_sets,
     order_ids,
     order_value_per_id,
 )
@@ -35,9 +36,9 @@ from orderpay.schemas import ORDER_COLUMNS
 def decline_rate_by_state(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Share of payment attempts declined, per state of the order (as given)."""
     outcomes = payment_outcomes_per_order(payments)
-    states = distinct_order_attribute(orders, "uf")
+    states = order_attribute_sets(orders, "uf")
     return (
-        states.join(outcomes, "id_pedido")
+        explode_attribute(states.join(outcomes, "id_pedido"), "uf")
         .groupBy("uf")
         .agg(
             F.sum("attempts").cast("bigint").alias("attempts"),
@@ -96,10 +97,9 @@ def never_approved_legitimate(
 
 
 def _timed_pairs(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    created = distinct_order_attribute(orders, "data_criacao").where(
-        F.col("data_criacao").isNotNull()
-    )
-    return with_id(payments).join(created, "id_pedido")
+    """Payments paired once with each distinct non-NULL creation time of their order."""
+    created = order_attribute_sets(orders.where(F.col("data_criacao").isNotNull()), "data_criacao")
+    return explode_attribute(with_id(payments).join(created, "id_pedido"), "data_criacao")
 
 
 def processing_lag_by_method(orders: DataFrame, payments: DataFrame) -> DataFrame:
