@@ -131,6 +131,16 @@ def decline_rate_by_state(spark: SparkSession, tables: str) -> DataFrame:
     return pay.decline_rate_by_state(orders, payments)
 
 
+def payment_method_variants(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw payment-method spellings with their canonical method and payment count."""
+    return pay.payment_method_variants(read_payments_table(spark, tables))
+
+
+def card_attempt_bursts(spark: SparkSession, tables: str) -> DataFrame:
+    """Orders with five or more declined card attempts within one UTC hour."""
+    return pay.card_attempt_bursts(read_payments_table(spark, tables))
+
+
 # --- customers ------------------------------------------------------------
 
 

@@ -108,3 +108,17 @@ def month_start(ts: str, tz: str = "UTC") -> Column:
 def normalized_id(col: str) -> Column:
     """Order id without surrounding white space and in lower case."""
     return F.lower(F.regexp_replace(F.col(col), r"^\s+|\s+$", ""))
+
+
+# Accented upper-case letters of Portuguese and the letters they fold to.
+ACCENTED = "ÁÀÂÃÉÊÍÓÔÕÚÜÇ"
+FOLDED = "AAAAEEIOOOUUC"
+
+
+def method_key(col: str = "forma_pagamento") -> Column:
+    """Canonical payment method: trimmed, upper case, Portuguese accents folded.
+
+    ``' pix'``, ``'Pix'`` and ``'PIX '`` become ``PIX``; ``'CARTÃO_CRÉDITO'``
+    becomes ``CARTAO_CREDITO``. NULL stays NULL.
+    """
+    return F.translate(F.upper(F.trim(F.col(col))), ACCENTED, FOLDED)

@@ -22,7 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderpay.functions.columns import fraud_flag, fraud_score, wall_clock
+from orderpay.functions.columns import fraud_flag, fraud_score, method_key, wall_clock
 from orderpay.operators.filters import with_id
 
 HOLDOUT_PERCENT = 20
@@ -38,11 +38,6 @@ class FraudModelResult:
     model: PipelineModel
 
 
-def _method_key():
-    folded = F.translate(F.upper(F.trim(F.col("forma_pagamento"))), "ÃÁÀÂÉÊÍÓÔÕÚÇ", "AAAAEEIOOOUC")
-    return F.coalesce(folded, F.lit("?"))
-
-
 def payment_features(payments: DataFrame) -> DataFrame:
     """Model inputs for every payment row, with ``label`` (NULL when unassessed)."""
     history = (
@@ -63,7 +58,7 @@ def payment_features(payments: DataFrame) -> DataFrame:
         fraud_flag().cast("double").alias("label"),
         F.coalesce(score, F.lit(-1.0)).alias("score"),
         score.isNull().cast("double").alias("no_score"),
-        _method_key().alias("method_key"),
+        F.coalesce(method_key(), F.lit("?")).alias("method_key"),
         F.coalesce(F.col("status").cast("double"), F.lit(0.5)).alias("status_value"),
         F.log1p(F.greatest(F.coalesce(F.col("valor_pagamento").cast("double"), F.lit(0.0)), F.lit(0.0))).alias(
             "log_amount"

@@ -16,6 +16,7 @@ from orderpay.functions.columns import (
     declined,
     fraud_flag,
     fraud_score,
+    method_key,
     normalized_id,
     not_flagged,
     order_total,
@@ -190,3 +191,42 @@ def orders_without_payment(orders: DataFrame, payments: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("order_rows"), F.min("data_criacao").alias("data_criacao"))
     )
     return per_order.join(order_ids(payments), "id_pedido", "left_anti")
+
+
+def payment_method_variants(payments: DataFrame) -> DataFrame:
+    """Every raw spelling of the payment method, the canonical method it folds to, and its payments."""
+    return (
+        payments.groupBy("forma_pagamento")
+        .agg(F.count(F.lit(1)).alias("payments"))
+        .select("forma_pagamento", method_key().alias("method_key"), "payments")
+    )
+
+
+def card_attempt_bursts(payments: DataFrame, min_declines: int = 5, width: str = "1 hour") -> DataFrame:
+    """Orders with at least ``min_declines`` declined card attempts within one UTC clock hour.
+
+    Many declined card attempts on one order in a short time is the pattern of
+    card testing. Windows are aligned to the epoch, so they are UTC hours
+    whatever the session time zone.
+    """
+    card = with_id(payments).where(
+        declined() & (method_key() == F.lit("CARTAO_CREDITO")) & F.col("data_processamento").isNotNull()
+    )
+    return (
+        card.groupBy("id_pedido", F.window("data_processamento", width).alias("w"))
+        .agg(
+            F.count(F.lit(1)).alias("declined_attempts"),
+            F.count_if(fraud_flag()).alias("flagged"),
+            F.min("data_processamento").alias("first_attempt"),
+            F.max("data_processamento").alias("last_attempt"),
+        )
+        .where(F.col("declined_attempts") >= min_declines)
+        .select(
+            "id_pedido",
+            F.col("w.start").alias("hour_start"),
+            "declined_attempts",
+            "flagged",
+            "first_attempt",
+            "last_attempt",
+        )
+    )
