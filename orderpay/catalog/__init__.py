@@ -332,7 +332,7 @@ def approx_report_orders_by_state(spark: SparkSession, tables: str) -> DataFrame
 
 def approx_hot_orders(spark: SparkSession, tables: str) -> DataFrame:
     """Order ids holding at least about 1% of all payment attempts, found in one pass."""
-    hot = sketches.heavy_hitters(read_payments_table(spark, tables), "id_pedido")
+    hot = sketches.heavy_hitters(read_payments_table(spark, tables).select("id_pedido"), "id_pedido")
     return hot.select(
         F.col("key").alias("id_pedido"), F.col("estimate").alias("attempts_est"), F.col("share").alias("share_est")
     )

@@ -3,12 +3,13 @@
 Orders and payments relate only through ``id_pedido``, and nothing enforces
 uniqueness or referential integrity. Both sides grow with the data, so no
 join here carries a broadcast hint: Spark picks a broadcast join only when its
-size estimate of a side is under ``spark.sql.autoBroadcastJoinThreshold``, and
-adaptive execution splits a hot key's partition (one order can hold a large
-share of all payment attempts) into several tasks.
+measured size of a side is under ``spark.sql.autoBroadcastJoinThreshold``.
 
-Where a question needs only per-order facts, the operators aggregate the
-payments per order first, so a hot order shrinks to one row before any join.
+One order can hold a large share of all payment attempts. Joins that pair
+payment rows with order rows go through :func:`orderpay.operators.skew.salted_join`,
+which spreads such an order over several tasks. Where a question needs only
+per-order facts, the payments are aggregated per order first, so a hot order
+is one row before any join.
 """
 
 from __future__ import annotations
@@ -17,16 +18,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderpay.operators.filters import with_id
+from orderpay.operators.skew import salted_join
 
 
-def join_payments(orders: DataFrame, payments: DataFrame, how: str = "inner") -> DataFrame:
+def join_payments(orders: DataFrame, payments: DataFrame, salt_from: list | None = None) -> DataFrame:
     """Pair order rows with payment rows on exactly equal ``id_pedido``.
 
     NULL ids never match; repeated keys on either side multiply rows. The
-    result keeps one ``id_pedido`` column followed by the other columns of
-    both sides.
+    result keeps one ``id_pedido`` column, the order columns, the payment
+    columns and ``_salt`` (see :mod:`orderpay.operators.skew`). ``salt_from``
+    names the payment columns hashed into a hot order's salt (all by default).
     """
-    return with_id(orders).join(with_id(payments), "id_pedido", how)
+    return salted_join(with_id(orders), with_id(payments), "id_pedido", salt_from=salt_from)
 
 
 def order_ids(orders: DataFrame) -> DataFrame:
@@ -35,8 +38,8 @@ def order_ids(orders: DataFrame) -> DataFrame:
 
 
 def payments_without_order(payments: DataFrame, orders: DataFrame) -> DataFrame:
-    """Payment rows with a non-NULL id that equals no order id exactly."""
-    return with_id(payments).join(order_ids(orders), "id_pedido", "left_anti")
+    """Payment rows with a non-NULL id that equals no order id exactly (hot orders salted)."""
+    return salted_join(order_ids(orders), with_id(payments), "id_pedido", how="large_anti")
 
 
 def orders_without_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:

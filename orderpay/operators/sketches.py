@@ -8,16 +8,12 @@ sketches rather than rows:
   counted exactly because the sketch keeps individual hashes until it fills;
 * quantiles use Spark's Greenwald-Khanna summaries (``percentile_approx``),
   whose rank error is ``1/accuracy``;
-* heavy hitters keep, per task, only the keys that hold at least a share
-  ``theta`` of the task's rows, so a key's total can be undercounted by at
-  most ``theta`` times all rows.
+* heavy hitters use a frequent-items sketch (``approx_top_k``) whose error
+  is a small, fixed fraction of all rows.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,55 +45,23 @@ def approx_quantiles(
     )
 
 
-_CANDIDATE_SCHEMA = "key string, hits bigint, task_rows bigint"
-
-
-def _local_candidates(theta: float):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        rows = 0
-        for batch in batches:
-            keys = batch["key"]
-            rows += len(keys)
-            vc = keys.value_counts(dropna=True)
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        out = [pd.DataFrame({"key": [None], "hits": [0], "task_rows": [rows]})]
-        if counts is not None and rows:
-            kept = counts[counts >= theta * rows]
-            out.append(pd.DataFrame({"key": kept.index.astype(str), "hits": kept.values.astype("int64"),
-                                     "task_rows": 0}))
-        yield pd.concat(out, ignore_index=True)
-
-    return run
-
-
 def heavy_hitters(
-    df: DataFrame, key: str, report_share: float = 0.0075, theta: float = 0.0002
+    df: DataFrame, key: str, report_share: float = 0.0075, top: int = 200, tracked: int = 65_536
 ) -> DataFrame:
     """Keys holding a large share of all rows, found in one pass over ``key``.
 
-    Each task counts its keys (Arrow batches, pandas) and emits only those with
-    at least ``theta`` of its rows, plus its row count. Summing per key
-    undercounts a key by less than ``theta * N``; keys whose estimate reaches
-    ``report_share * N`` are returned as ``key, estimate, share, total_rows``.
-    With the defaults every key holding 1% of the rows is returned, none
-    holding less than 0.75%, and each estimate is within 3% of the truth.
+    A frequent-items sketch (``approx_top_k``) is kept per task and merged,
+    so only sketches are shuffled. With ``tracked`` counters a key's estimate
+    is off by at most about ``3.5 / tracked`` of all rows (0.005% by
+    default). Keys whose estimate reaches ``report_share`` of the rows are
+    returned as ``key, estimate, share, total_rows``; with the defaults every
+    key holding 1% of the rows is returned and none holding less than 0.75%.
     """
-    local = df.select(F.col(key).cast("string").alias("key")).mapInPandas(
-        _local_candidates(theta), _CANDIDATE_SCHEMA
-    )
-    total = local.agg(F.sum("task_rows").alias("total_rows")).withColumn("_one", F.lit(1))
-    per_key = (
-        local.where(F.col("key").isNotNull())
-        .groupBy("key")
-        .agg(F.sum("hits").alias("estimate"))
-        .withColumn("_one", F.lit(1))
-    )
-    # the totals side is one row, so broadcasting it is always safe
-    joined = per_key.join(F.broadcast(total), "_one")
-    return joined.where(F.col("estimate") >= F.col("total_rows") * F.lit(report_share)).select(
-        F.col("key"),
-        F.col("estimate").cast("double").alias("estimate"),
-        (F.col("estimate") / F.col("total_rows")).alias("share"),
-        "total_rows",
+    sketch = F.call_function("approx_top_k", F.col(key), F.lit(top), F.lit(tracked))
+    stats = df.agg(F.count(F.lit(1)).alias("total_rows"), sketch.alias("_top"))
+    items = stats.select("total_rows", F.explode("_top").alias("_t")).select(
+        F.col("_t.item").alias("key"), F.col("_t.count").cast("double").alias("estimate"), "total_rows"
     )
+    return items.where(
+        F.col("key").isNotNull() & (F.col("estimate") >= F.col("total_rows") * F.lit(report_share))
+    ).select("key", "estimate", (F.col("estimate") / F.col("total_rows")).alias("share"), "total_rows")

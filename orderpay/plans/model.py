@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from orderpay.functions.columns import fraud_flag, fraud_score, method_key, wall_clock
 from orderpay.operators.filters import with_id
+from orderpay.operators.skew import SALT, salted_join
 
 HOLDOUT_PERCENT = 20
 SCORE_SPLITS = [-2.0, -0.5, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 2.0]
@@ -66,7 +67,7 @@ def payment_features(payments: DataFrame) -> DataFrame:
         F.coalesce(F.hour(wall_clock("data_processamento", "UTC")), F.lit(-1)).cast("double").alias("hour"),
         F.xxhash64(*[F.col(c) for c in payments.columns]).alias("_row_hash"),
     )
-    joined = base.join(history, "id_pedido", "left")
+    joined = salted_join(history, base, "id_pedido", how="large_left", salt_from=[F.col("_row_hash")]).drop(SALT)
     return joined.select(
         "*",
         F.log1p(F.coalesce(F.col("order_attempts"), F.lit(1))).alias("log_attempts"),

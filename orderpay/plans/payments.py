@@ -30,7 +30,9 @@ from orderpay.operators.joins import (
     order_attribute_sets,
     order_ids,
     order_value_per_id,
+    payments_without_order,
 )
+from orderpay.operators.skew import salted_join
 from orderpay.schemas import ORDER_COLUMNS
 
 
@@ -64,7 +66,7 @@ def paid_after_decline(payments: DataFrame) -> DataFrame:
         "id_pedido", F.col("data_processamento").alias("approved_at")
     )
     return (
-        approvals.join(first_declined, "id_pedido")
+        salted_join(first_declined, approvals, "id_pedido")
         .where(F.col("approved_at") > F.col("first_declined"))
         .groupBy("id_pedido")
         .agg(
@@ -100,7 +102,7 @@ def never_approved_legitimate(
 def _timed_pairs(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Payments paired once with each distinct non-NULL creation time of their order."""
     created = order_attribute_sets(orders.where(F.col("data_criacao").isNotNull()), "data_criacao")
-    return explode_attribute(with_id(payments).join(created, "id_pedido"), "data_criacao")
+    return explode_attribute(salted_join(created, with_id(payments), "id_pedido"), "data_criacao")
 
 
 def processing_lag_by_method(orders: DataFrame, payments: DataFrame) -> DataFrame:
@@ -138,7 +140,7 @@ def amount_mismatch(orders: DataFrame, payments: DataFrame) -> DataFrame:
     ).select("id_pedido", "valor_pagamento")
     values = order_value_per_id(orders).where(F.col("order_value").isNotNull())
     return (
-        approved.join(values, "id_pedido")
+        salted_join(values, approved, "id_pedido")
         .where(F.col("order_value") != F.col("valor_pagamento"))
         .select(
             "id_pedido",
@@ -152,11 +154,11 @@ def amount_mismatch(orders: DataFrame, payments: DataFrame) -> DataFrame:
 def key_case_mismatch(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Payments matching an order only after trimming white space and ignoring case."""
     ids = order_ids(orders)
-    unmatched = with_id(payments).join(ids, "id_pedido", "left_anti").select(
+    unmatched = payments_without_order(payments.select("id_pedido", "status"), orders).select(
         F.col("id_pedido").alias("payment_id"), "status", normalized_id("id_pedido").alias("_key")
     )
     known = ids.select(F.col("id_pedido").alias("order_id"), normalized_id("id_pedido").alias("_key"))
-    return unmatched.join(known, "_key").select("payment_id", "order_id", "status")
+    return salted_join(known, unmatched, "_key").select("payment_id", "order_id", "status")
 
 
 def orders_with_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:

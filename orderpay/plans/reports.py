@@ -21,6 +21,7 @@ from orderpay.operators.filters import created_in_year, declined_legitimate
 from orderpay.operators.joins import join_payments
 from orderpay.operators.projections import with_order_total
 from orderpay.operators.ranking import top_k
+from orderpay.operators.skew import SALT
 from orderpay.schemas import REPORT_COLUMNS, REPORT_SORT_KEYS
 
 ALL_YEARS = "all"
@@ -33,6 +34,7 @@ def declined_legitimate_pairs(
     tz: str | None = "UTC",
     extra: tuple[str, ...] = (),
     payment_extra: tuple[str, ...] = (),
+    keep_salt: bool = False,
 ) -> DataFrame:
     """Unsorted report rows: order rows paired with their declined, unflagged payments.
 
@@ -40,8 +42,10 @@ def declined_legitimate_pairs(
     ``None`` is the year in which the query runs and ``"all"`` keeps every
     order with a creation time. ``extra`` names further order columns to keep
     (for example ``id_cliente``) and ``payment_extra`` further payment columns.
-    Orders arrive priced or unpriced; a
-    ``valor_total`` already present is used as given.
+    Orders arrive priced or unpriced; a ``valor_total`` already present is
+    used as given. A hot order's attempts are spread over several tasks by a
+    salt drawn from their method, time and amount; ``keep_salt`` keeps it as
+    ``_salt`` for tie-breaking in a sort.
     """
     if year == ALL_YEARS:
         kept = orders.where(F.col("data_criacao").isNotNull())
@@ -50,30 +54,38 @@ def declined_legitimate_pairs(
     if "valor_total" not in kept.columns:
         kept = with_order_total(kept)
     kept = kept.select(*{c: None for c in ("id_pedido", "uf", "valor_total", "data_criacao", *extra)})
-    attempts = declined_legitimate(payments).select("id_pedido", "forma_pagamento", *payment_extra)
-    return join_payments(kept, attempts).select(*REPORT_COLUMNS, *extra, *payment_extra)
+    salt_source = ("forma_pagamento", "data_processamento", "valor_pagamento")
+    attempts = declined_legitimate(payments).select(
+        "id_pedido", *{c: None for c in (*salt_source, *payment_extra)}
+    )
+    pairs = join_payments(kept, attempts, salt_from=[F.col(c) for c in salt_source])
+    return pairs.select(*REPORT_COLUMNS, *extra, *payment_extra, *((SALT,) if keep_salt else ()))
 
 
 def sort_report(report: DataFrame, lead: tuple[str, ...] = ()) -> DataFrame:
     """Order by state, method, order time and id, ascending with NULLs first.
 
-    Strings compare by code point (Spark's binary collation). The id makes the
-    order total except among fully equal rows.
+    Strings compare by code point (Spark's binary collation). A ``_salt``
+    column, when present, breaks ties last, so the range partitioner can split
+    a hot order's many equal rows, and is then dropped.
     """
-    return report.orderBy(*[F.col(c).asc_nulls_first() for c in (*lead, *REPORT_SORT_KEYS)])
+    keys = (*lead, *REPORT_SORT_KEYS, *((SALT,) if SALT in report.columns else ()))
+    return report.orderBy(*[F.col(c).asc_nulls_first() for c in keys]).drop(SALT)
 
 
 def declined_legitimate_report(
     orders: DataFrame, payments: DataFrame, year: int | None = 2025, tz: str | None = "UTC"
 ) -> DataFrame:
     """The sorted report for one calendar year (``None``: the year the query runs)."""
-    return sort_report(declined_legitimate_pairs(orders, payments, year, tz))
+    return sort_report(declined_legitimate_pairs(orders, payments, year, tz, keep_salt=True))
 
 
 def declined_legitimate_all_years(orders: DataFrame, payments: DataFrame, tz: str = "UTC") -> DataFrame:
     """Report rows of every year, with ``ano``, sorted by year and then as the report."""
-    pairs = declined_legitimate_pairs(orders, payments, ALL_YEARS, tz)
-    return sort_report(pairs.withColumn("ano", calendar_year("data_criacao", tz)), lead=("ano",))
+    pairs = declined_legitimate_pairs(orders, payments, ALL_YEARS, tz, keep_salt=True)
+    return sort_report(pairs.withColumn("ano", calendar_year("data_criacao", tz)), lead=("ano",)).select(
+        *REPORT_COLUMNS, "ano"
+    )
 
 
 def report_by_state_method(report: DataFrame) -> DataFrame:

@@ -20,7 +20,29 @@ def test_report_pushes_filters_and_prunes_nested_fields(spark, data_dir, capsys)
     assert "Not(EqualTo(status,true))" in plan
     assert "Or(IsNull(avaliacao_fraude.status_fraude),Not(EqualTo(avaliacao_fraude.status_fraude,true)))" in plan
     assert "avaliacao_fraude:struct<status_fraude:boolean>" in plan
-    assert "produto" not in plan and "valor_pagamento" not in plan
+    assert "produto" not in plan and "score_fraude" not in plan
+
+
+def test_hot_order_is_spread_over_several_join_tasks(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from orderpay.plans import reports
+    from orderpay.sources.tables import read_orders_table, read_payments_table
+
+    tables = f"{data_dir}/sf0.1"
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.shuffle.partitions", "32")
+    try:
+        pairs = reports.declined_legitimate_pairs(
+            read_orders_table(spark, tables), read_payments_table(spark, tables), 2025, keep_salt=True
+        )
+        sizes = sorted(r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect())
+        salts = pairs.groupBy("id_pedido").agg(F.count_distinct("_salt").alias("n")).agg(F.max("n")).first()[0]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert salts > 1
+    assert sizes[-1] < 3 * sizes[len(sizes) // 2]
 
 
 def test_global_top_k_uses_take_ordered(spark, data_dir, capsys):
