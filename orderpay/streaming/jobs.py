@@ -96,14 +96,31 @@ def dedup_payments(spark: SparkSession, landing: str, table: str, checkpoint: st
 def report(spark: SparkSession, orders: DataFrame, landing: str, table: str, checkpoint: str,
            year: int = 2025, tz: str = "UTC", available_now: bool = True, interval: str = "1 minute",
            max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Append a report row for each qualifying pair as payment files land.
+    """Add the report rows of each micro-batch of landed payment files to ``table``.
 
-    ``orders`` is a fixed table of typed orders, joined to each micro-batch of
-    payments; every landed payment counts, however late.
+    ``orders`` is a fixed table of typed orders. Each micro-batch is joined as
+    a batch (so a hot order inside it is salted like in the batch report) and
+    written to its own folder ``batch_id=<n>`` under ``table``; a re-run
+    micro-batch overwrites its folder, so every landed payment counts once,
+    however late. Read the table with :func:`report_rows`.
     """
     payments = parse_payment_lines(_landed(spark, landing, max_files_per_trigger))
-    rows = declined_legitimate_pairs(orders, payments, year, tz)
-    return _append(rows, table, checkpoint, available_now, interval, "report")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = declined_legitimate_pairs(orders, batch, year, tz)
+        rows.write.mode("overwrite").parquet(f"{table.rstrip('/')}/{BATCH}={batch_id}")
+
+    writer = (
+        payments.writeStream.foreachBatch(write_batch)
+        .option("checkpointLocation", checkpoint)
+        .queryName("report")
+    )
+    return _trigger(writer, available_now, interval).start()
+
+
+def report_rows(spark: SparkSession, table: str) -> DataFrame:
+    """All rows written so far by :func:`report`, without the batch folder column."""
+    return spark.read.parquet(table).drop(BATCH)
 
 
 def status_profile(spark: SparkSession, landing: str, changes: str, checkpoint: str,

@@ -65,3 +65,24 @@ def test_running_aggregates_and_dedup_across_restarts(spark, scratch_dir):
     per_day = {(str(r.dia), r.forma_pagamento): r.declined
                for r in jobs.current_totals(spark, daily, ["dia", "forma_pagamento"], ["declined"]).collect()}
     assert per_day == {("2025-03-01", "PIX"): 4, ("2025-01-15", "PIX"): 1}
+
+
+def test_report_stream_counts_each_landed_payment_once(spark, scratch_dir):
+    # made-up orders and payment files for the test
+    orders = spark.createDataFrame(
+        [("a", "Mesa", "10.00", 2, "2025-03-01 09:00:00", "SP", 1),
+         ("b", "Cadeira", "5.00", 1, "2024-03-01 09:00:00", "RJ", 2)],
+        "id_pedido string, produto string, valor_unitario string, quantidade long, data_criacao string, "
+        "uf string, id_cliente long",
+    ).selectExpr("id_pedido", "produto", "CAST(valor_unitario AS DECIMAL(12,2)) AS valor_unitario", "quantidade",
+                 "CAST(data_criacao || 'Z' AS TIMESTAMP) AS data_criacao", "uf", "id_cliente")
+    land, table, cp = (os.path.join(scratch_dir, d) for d in ("landing", "table", "cp"))
+    _land(land, "pagamentos-2025-03-01.json.gz",
+          [_payment("a", "false", "2025-03-01 10:00:00"), _payment("b", "false", "2025-03-01 10:00:00")], 1_740_900_000)
+    _run(jobs.report(spark, orders, land, table, cp))
+    _land(land, "pagamentos-2025-03-02.json.gz",
+          [_payment("a", "false", "2025-03-02 10:00:00"), _payment("a", "true", "2025-03-02 11:00:00")], 1_741_000_000)
+    _run(jobs.report(spark, orders, land, table, cp))
+    _run(jobs.report(spark, orders, land, table, cp))
+    rows = sorted((r.id_pedido, str(r.valor_total)) for r in jobs.report_rows(spark, table).collect())
+    assert rows == [("a", "20.00"), ("a", "20.00")]
