@@ -5,4 +5,4 @@ SELECT o.id_pedido, o.uf, p.forma_pagamento, CAST(o.valor_unitario * o.quantidad
 FROM pedidos o JOIN pagamentos p ON o.id_pedido = p.id_pedido
 WHERE p.status = false AND (p.avaliacao_fraude.status_fraude IS NULL OR p.avaliacao_fraude.status_fraude = false) AND o.data_criacao IS NOT NULL
 ) r
-ORDER BY ano, uf NULLS FIRST, forma_pagamento NULLS FIRST, data_criacao NULLS FIRST, id_pedido NULLS FIRST
+ORDER BY ano, uf NULLS FIRST, forma_pagamento NULLS FIRST, data_criacao NULLS FIRST, id_pedido NULLS FIRST, valor_total NULLS FIRST

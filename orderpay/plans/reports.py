@@ -65,11 +65,13 @@ def declined_legitimate_pairs(
 def sort_report(report: DataFrame, lead: tuple[str, ...] = ()) -> DataFrame:
     """Order by state, method, order time and id, ascending with NULLs first.
 
-    Strings compare by code point (Spark's binary collation). A ``_salt``
-    column, when present, breaks ties last, so the range partitioner can split
-    a hot order's many equal rows, and is then dropped.
+    Strings compare by code point (Spark's binary collation). Rows equal in
+    these four (products of one order) follow by order value, so only fully
+    equal rows tie. A ``_salt`` column, when present, breaks ties last, so the
+    range partitioner can split a hot order's many equal rows, and is then
+    dropped.
     """
-    keys = (*lead, *REPORT_SORT_KEYS, *((SALT,) if SALT in report.columns else ()))
+    keys = (*lead, *REPORT_SORT_KEYS, "valor_total", *((SALT,) if SALT in report.columns else ()))
     return report.orderBy(*[F.col(c).asc_nulls_first() for c in keys]).drop(SALT)
 
 

@@ -27,3 +27,20 @@ def test_query_matches_reference_sql_on_odd_rows(spark, data_dir, name):
     cols, expected = duckdb_rows(tables, catalog.reference_sql(name))
     ok, diff = same_multiset(spark_rows(df), expected)
     assert ok, diff
+
+
+ORDERED = [
+    "declined_legitimate_orders",
+    "payment_status_profile",
+    "status_profile_counts",
+    "top_customers",
+    "top_customers_declined_legitimate",
+]
+
+
+@pytest.mark.parametrize("name", ORDERED)
+def test_query_order_matches_reference_sql(spark, data_dir, name):
+    tables = f"{data_dir}/sf0.01"
+    df = getattr(catalog, name)(spark, tables)
+    _, expected = duckdb_rows(tables, catalog.reference_sql(name))
+    assert spark_rows(df) == expected
