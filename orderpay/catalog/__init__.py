@@ -99,8 +99,7 @@ def orders_with_payments(spark: SparkSession, tables: str) -> DataFrame:
 
 def payment_status_profile(spark: SparkSession, tables: str) -> DataFrame:
     """The (status, fraud flag) pairs that occur, ordered NULL, false, true."""
-    payments = read_payments_table(spark, tables)
-    return aggregates.sort_status_pairs(aggregates.status_pairs(payments))
+    return reports.payment_status_profile(read_payments_table(spark, tables))
 
 
 def status_profile_counts(spark: SparkSession, tables: str) -> DataFrame:

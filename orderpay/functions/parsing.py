@@ -7,6 +7,8 @@ price, ``14/03/2025 10:22`` and a bare date are not times).
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,8 +19,8 @@ INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # ISO date and time, ' ' or 'T' between them, optional fraction, optional zone.
 TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
-# Split on ';' only where an even number of double quotes follows.
-SEMICOLON_OUTSIDE_QUOTES = r';(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+# Split on the separator only where an even number of double quotes follows.
+OUTSIDE_QUOTES = r'(?=(?:[^"]*"[^"]*")*[^"]*\z)'
 
 MONEY = "decimal(12,2)"
 
@@ -55,7 +57,9 @@ def money_from_number(value: Column) -> Column:
     return value.try_cast(MONEY)
 
 
-def split_outside_quotes(text: Column) -> Column:
-    """Fields of a ';'-separated line, splitting only outside double quotes, quotes removed."""
-    parts = F.split(text, SEMICOLON_OUTSIDE_QUOTES, -1)
+def split_outside_quotes(text: Column, sep: str = ";") -> Column:
+    """Fields of a ``sep``-separated line, splitting only outside double quotes, quotes removed."""
+    if len(sep) != 1 or sep == '"':
+        raise ValueError("the separator must be one character other than a double quote")
+    parts = F.split(text, re.escape(sep) + OUTSIDE_QUOTES, -1)
     return F.transform(parts, lambda f: F.regexp_replace(f, '"', ""))

@@ -15,10 +15,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderpay.operators.aggregates import sort_status_pairs, status_pairs
 from orderpay.operators.projections import with_order_total
 from orderpay.operators.quality import distinct_rows
-from orderpay.plans.reports import declined_legitimate_all_years, declined_legitimate_report
+from orderpay.plans.reports import (
+    declined_legitimate_all_years,
+    declined_legitimate_report,
+    payment_status_profile,
+)
 from orderpay.sinks import publish_table, write_table
 from orderpay.sources.landed import read_landed_files
 from orderpay.sources.orders_feed import parse_order_lines
@@ -49,9 +52,11 @@ def feed_tables(
     fraud_flag_key: str = "status_fraude",
     fraud_score_key: str = "score_fraude",
     arrived_by: dt.datetime | None = None,
+    sep: str = ";",
+    header: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
     """Typed orders and payments parsed from both landed feeds."""
-    order_rows = parse_order_lines(landed_lines(spark, orders, arrived_by))
+    order_rows = parse_order_lines(landed_lines(spark, orders, arrived_by), sep=sep, header=header)
     payment_rows = parse_payment_lines(
         landed_lines(spark, payments, arrived_by), fraud_flag_key, fraud_score_key
     )
@@ -70,6 +75,8 @@ def run_report(
     arrived_by: dt.datetime | None = None,
     profile_rows: int = 100,
     publish: bool = False,
+    sep: str = ";",
+    header: bool = True,
 ) -> str:
     """Read both feeds, price the orders, report the year's declined-but-legitimate orders.
 
@@ -78,13 +85,14 @@ def run_report(
     (reading its files in name order gives the report order); with
     ``publish=True`` it becomes a new version under ``output`` instead, so
     readers never see a partial folder. ``year=None`` uses the calendar year
-    in which the job runs. Returns the folder written.
+    in which the job runs. ``sep`` and ``header`` describe the order files.
+    Returns the folder written.
     """
     order_rows, payment_rows = feed_tables(
-        spark, orders, payments, fraud_flag_key, fraud_score_key, arrived_by
+        spark, orders, payments, fraud_flag_key, fraud_score_key, arrived_by, sep, header
     )
     priced = with_order_total(order_rows)
-    profile = sort_status_pairs(status_pairs(payment_rows))
+    profile = payment_status_profile(payment_rows)
     log.info("payment status pairs before writing the report")
     profile.show(profile_rows, truncate=False)
     report = declined_legitimate_report(priced, payment_rows, year, tz)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderpay.functions.columns import calendar_year, month_start
-from orderpay.operators.aggregates import customer_spend
+from orderpay.operators.aggregates import customer_spend, sort_status_pairs, status_pairs
 from orderpay.operators.filters import created_in_year, declined_legitimate
 from orderpay.operators.joins import join_payments
 from orderpay.operators.projections import with_order_total
@@ -82,6 +82,11 @@ def declined_legitimate_report(
     return sort_report(declined_legitimate_pairs(orders, payments, year, tz, keep_salt=True))
 
 
+def payment_status_profile(payments: DataFrame) -> DataFrame:
+    """The (status, fraud flag) pairs that occur across all payments, ordered NULL, false, true."""
+    return sort_status_pairs(status_pairs(payments))
+
+
 def declined_legitimate_all_years(orders: DataFrame, payments: DataFrame, tz: str = "UTC") -> DataFrame:
     """Report rows of every year, with ``ano``, sorted by year and then as the report."""
     pairs = declined_legitimate_pairs(orders, payments, ALL_YEARS, tz, keep_salt=True)

@@ -20,11 +20,11 @@ from orderpay.schemas import FEED_FILE_PATTERNS
 LINE_COLUMNS = ("file_path", "line_number", "line")
 
 
-def _landed_reader(reader, path: str):
+def _landed_reader(reader, path: str, recursive: bool = True):
     return (
         reader.format("text")
         .option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
+        .option("recursiveFileLookup", "true" if recursive else "false")
         .load(path)
     )
 
@@ -45,12 +45,14 @@ def numbered_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
+def read_landed_files(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
     """Every file under ``path`` (any depth) as numbered lines, with the file's modification time.
 
-    A missing path raises at once, before any job runs.
+    ``recursive=False`` reads only the files directly under ``path`` and keeps
+    Spark's partition discovery (``name=value`` folders). A missing path
+    raises at once, before any job runs.
     """
-    files = _landed_reader(spark.read, path).select(
+    files = _landed_reader(spark.read, path, recursive).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
         "value",

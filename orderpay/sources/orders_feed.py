@@ -23,17 +23,18 @@ from orderpay.sources.landed import dated_files_only, read_landed_files
 FIELD_COUNT = len(ORDER_COLUMNS)
 
 
-def order_data_lines(lines: DataFrame) -> DataFrame:
-    """Data lines of the order files: not a file's first line, not empty once a trailing CR is removed.
+def order_data_lines(lines: DataFrame, sep: str = ";", header: bool = True) -> DataFrame:
+    """Data lines of the order files: not empty once a trailing CR is removed, and not
+    a file's first line when files carry a ``header``.
 
-    Adds ``_fields``, the raw fields split on ';' outside double quotes, quotes removed.
+    Adds ``_fields``, the raw fields split on ``sep`` outside double quotes, quotes removed.
     """
     text = without_trailing_cr(F.col("line"))
+    kept = lines.where(F.col("line_number") > 1) if header else lines
     return (
-        lines.where(F.col("line_number") > 1)
-        .withColumn("_text", text)
+        kept.withColumn("_text", text)
         .where(F.col("_text") != "")
-        .withColumn("_fields", split_outside_quotes(F.col("_text")))
+        .withColumn("_fields", split_outside_quotes(F.col("_text"), sep))
     )
 
 
@@ -55,26 +56,51 @@ def typed_order_columns() -> list:
     ]
 
 
-def parse_order_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def parse_order_lines(
+    lines: DataFrame,
+    keep: tuple[str, ...] = (),
+    sep: str = ";",
+    header: bool = True,
+    mode: str = "PERMISSIVE",
+) -> DataFrame:
     """Typed orders from landed order lines (``file_path, line_number, line``).
 
-    Each file's first line is skipped (the header, even when it holds data) and
-    empty lines are skipped; every other line gives one row, repeats kept.
-    Text is kept exactly as landed. ``keep`` names line columns to carry along.
+    Each file's first line is skipped when files carry a ``header`` (even when
+    it holds data) and empty lines are skipped; every other line gives one row,
+    repeats kept. Text is kept exactly as landed. ``keep`` names line columns
+    to carry along. ``mode`` says what happens to a line that does not fit the
+    schema: ``PERMISSIVE`` keeps it with NULL in the fields that do not parse,
+    ``DROPMALFORMED`` drops it, ``FAILFAST`` fails the query.
     """
-    return order_data_lines(lines).select(*keep, *typed_order_columns())
+    if mode == "PERMISSIVE":
+        return order_data_lines(lines, sep, header).select(*keep, *typed_order_columns())
+    judged = order_line_problems(lines, sep, header)
+    return _apply_mode(judged, mode).select(*keep, *ORDER_COLUMNS)
 
 
-def order_line_problems(lines: DataFrame) -> DataFrame:
+def _apply_mode(judged: DataFrame, mode: str) -> DataFrame:
+    if mode == "DROPMALFORMED":
+        return judged.where(F.col("reason").isNull())
+    if mode == "FAILFAST":
+        return judged.where(fail_on_reason())
+    raise ValueError(f"unknown mode {mode}")
+
+
+def fail_on_reason():
+    """A filter condition that is true for good lines and fails the query on a bad one."""
+    failure = F.raise_error(F.concat(F.lit("malformed line ("), F.col("reason"), F.lit("): "),
+                                     F.col("file_path"), F.lit(":"), F.col("line_number").cast("string")))
+    return F.when(F.col("reason").isNotNull(), failure).otherwise(F.lit(True))
+
+
+def order_line_problems(lines: DataFrame, sep: str = ";", header: bool = True) -> DataFrame:
     """Every data line with its typed columns and ``reason``: NULL when the line is good.
 
     The first reason that applies wins: ``field_count`` (not exactly seven
     fields), ``bad_number`` (a non-empty price, quantity or customer that does
     not parse), ``bad_time`` (a non-empty time that does not parse).
     """
-    data = order_data_lines(lines).select(
-        "*", *typed_order_columns()
-    )
+    data = order_data_lines(lines, sep, header).select("*", *typed_order_columns())
     raw = {name: _raw_field(i) for i, name in enumerate(ORDER_COLUMNS)}
 
     def unparsed(name: str):
@@ -99,13 +125,25 @@ def split_order_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def read_orders(spark, path: str, dated_only: bool = False) -> DataFrame:
-    """Typed orders from every order file under ``path`` (any depth, gzip or plain).
-
-    ``dated_only`` keeps only files named like ``pedidos-2025-03-14.csv.gz``.
-    A missing path raises before any job runs.
+def read_orders(
+    spark,
+    path: str,
+    sep: str = ";",
+    header: bool = True,
+    mode: str = "PERMISSIVE",
+    dated_only: bool = False,
+    recursive: bool = True,
+) -> DataFrame:
+    """Typed orders from every order file under ``path`` (gzip or plain).
+
+    Fields bind by position under the fixed order schema, split on ``sep``;
+    ``header`` says whether each file starts with a header line. ``mode`` is
+    ``PERMISSIVE``, ``DROPMALFORMED`` or ``FAILFAST`` (see
+    :func:`parse_order_lines`). ``dated_only`` keeps only files named like
+    ``pedidos-2025-03-14.csv.gz``; ``recursive=False`` reads only the files
+    directly under ``path``. A missing path raises before any job runs.
     """
-    lines = read_landed_files(spark, path)
+    lines = read_landed_files(spark, path, recursive=recursive)
     if dated_only:
         lines = dated_files_only(lines, "pedidos")
-    return parse_order_lines(lines)
+    return parse_order_lines(lines, sep=sep, header=header, mode=mode)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from orderpay.functions.parsing import money_from_number, parse_timestamp_text, without_trailing_cr
 from orderpay.schemas import PAYMENT_COLUMNS
 from orderpay.sources.landed import dated_files_only, read_landed_files
+from orderpay.sources.orders_feed import fail_on_reason
 
 TOP_KEYS = PAYMENT_COLUMNS
 FRAUD_KEYS = ("status_fraude", "score_fraude")
@@ -132,13 +133,25 @@ def read_payments(
     path: str,
     fraud_flag_key: str = "status_fraude",
     fraud_score_key: str = "score_fraude",
+    mode: str = "PERMISSIVE",
     dated_only: bool = False,
+    recursive: bool = True,
 ) -> DataFrame:
-    """Typed payments from every payment file under ``path`` (any depth, gzip or plain).
+    """Typed payments from every payment file under ``path`` (gzip or plain).
 
-    A missing path raises before any job runs.
+    ``mode`` says what happens to a line that does not fit the schema:
+    ``PERMISSIVE`` keeps it (NULL fields, or all NULL when it is not JSON),
+    ``DROPMALFORMED`` drops it, ``FAILFAST`` fails the query. A missing path
+    raises before any job runs.
     """
-    lines = read_landed_files(spark, path)
+    lines = read_landed_files(spark, path, recursive=recursive)
     if dated_only:
         lines = dated_files_only(lines, "pagamentos")
-    return parse_payment_lines(lines, fraud_flag_key, fraud_score_key)
+    if mode == "PERMISSIVE":
+        return parse_payment_lines(lines, fraud_flag_key, fraud_score_key)
+    judged = payment_line_problems(lines)
+    if mode == "DROPMALFORMED":
+        return judged.where(F.col("reason").isNull()).select(*PAYMENT_COLUMNS)
+    if mode == "FAILFAST":
+        return judged.where(fail_on_reason()).select(*PAYMENT_COLUMNS)
+    raise ValueError(f"unknown mode {mode}")

@@ -183,3 +183,24 @@ def test_missing_input_path_raises(spark, scratch_dir):
         orders_feed.read_orders(spark, f"{scratch_dir}/does-not-exist")
     with pytest.raises(AnalysisException):
         payments_feed.read_payments(spark, f"{scratch_dir}/does-not-exist")
+
+
+def test_reader_options_sep_header_mode_recursive(spark, scratch_dir):
+    # made-up order files for the test
+    _write_gz(f"{scratch_dir}/top/pedidos-2025-03-14.csv.gz",
+              ["a,p,1.00,2,2025-03-14 10:00:00,SP,1", 'b,"p, x",oops,1,2025-03-14 11:00:00,RJ,2'])
+    _write_gz(f"{scratch_dir}/top/deeper/pedidos-2025-03-15.csv.gz", ["c,p,1.00,2,2025-03-15 10:00:00,SP,3"])
+    rows = orders_feed.read_orders(spark, f"{scratch_dir}/top", sep=",", header=False).collect()
+    assert sorted(r.id_pedido for r in rows) == ["a", "b", "c"]
+    assert {r.id_pedido: r.produto for r in rows}["b"] == "p, x"
+    flat = orders_feed.read_orders(spark, f"{scratch_dir}/top", sep=",", header=False, recursive=False).collect()
+    assert sorted(r.id_pedido for r in flat) == ["a", "b"]
+    dropped = orders_feed.read_orders(spark, f"{scratch_dir}/top", sep=",", header=False, mode="DROPMALFORMED")
+    assert sorted(r.id_pedido for r in dropped.collect()) == ["a", "c"]
+    with pytest.raises(Exception, match="bad_number"):
+        orders_feed.read_orders(spark, f"{scratch_dir}/top", sep=",", header=False, mode="FAILFAST").collect()
+    _write_gz(f"{scratch_dir}/pay/pagamentos-2025-03-14.json.gz", ['{"id_pedido": "a", "status": false}', "{oops"])
+    assert payments_feed.read_payments(spark, f"{scratch_dir}/pay").count() == 2
+    assert payments_feed.read_payments(spark, f"{scratch_dir}/pay", mode="DROPMALFORMED").count() == 1
+    with pytest.raises(Exception, match="malformed"):
+        payments_feed.read_payments(spark, f"{scratch_dir}/pay", mode="FAILFAST").collect()
