@@ -17,11 +17,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderpay.functions.columns import calendar_year, fraud_flag, order_total
+from orderpay.functions.columns import calendar_year, order_total
 from orderpay.operators import aggregates, quality, sampling, sketches
 from orderpay.operators.filters import declined_legitimate
 from orderpay.operators.joins import payments_without_order
-from orderpay.operators.projections import with_order_total
 from orderpay.operators.ranking import top_k_per_group
 from orderpay.plans import feeds, jobs, model
 from orderpay.plans import payments as pay
@@ -249,16 +248,6 @@ def invalid_orders(spark: SparkSession, tables: str) -> DataFrame:
     return quality.order_rule_violations(read_orders_table(spark, tables))
 
 
-def fraud_flag_of(payments: DataFrame) -> DataFrame:
-    """Payments with the flag lifted to a top-level column."""
-    return payments.withColumn("status_fraude", fraud_flag())
-
-
-def priced_orders(spark: SparkSession, tables: str) -> DataFrame:
-    """Every order row with its exact value."""
-    return with_order_total(read_orders_table(spark, tables))
-
-
 # --- landed feeds ---------------------------------------------------------
 
 

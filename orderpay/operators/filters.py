@@ -20,7 +20,7 @@ def not_fraudulent(payments: DataFrame) -> DataFrame:
 
 def declined_legitimate(payments: DataFrame) -> DataFrame:
     """Declined attempts the anti-fraud check did not flag."""
-    return payments.where(declined() & not_flagged())
+    return not_fraudulent(declined_payments(payments))
 
 
 def created_in_year(

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from orderpay.functions.columns import fraud_flag, fraud_score, order_total
 from orderpay.schemas import REPORT_COLUMNS
@@ -24,13 +23,3 @@ def with_fraud_flag(payments: DataFrame) -> DataFrame:
 def report_columns(joined: DataFrame) -> DataFrame:
     """The report's five columns, in report order. The value is the order's, not the amount paid."""
     return joined.select(*REPORT_COLUMNS)
-
-
-def flatten_payments(payments: DataFrame) -> DataFrame:
-    """Payments with the assessment struct replaced by its two fields."""
-    return with_fraud_flag(payments).drop("avaliacao_fraude")
-
-
-def with_normalized(df: DataFrame, cols: list[str] | tuple[str, ...]) -> DataFrame:
-    """Select ``cols`` in order; a convenience for fixed output schemas."""
-    return df.select(*[F.col(c) for c in cols])
