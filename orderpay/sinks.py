@@ -5,10 +5,11 @@ old files before the new ones are committed, so a reader (or a failure) in
 between sees a missing or partial folder.
 
 ``publish_table`` avoids that: each publication is written completely into a
-new version folder, and only then is a one-line pointer file replaced
-through a rename in the same folder. Readers follow the pointer
-(``read_published``), so they see either the previous complete version or the
-new one. Old versions are left in place for readers still using them.
+new version folder, and only then is a marker for it added to the
+``_published`` folder (written under a temporary name and renamed to a new
+name, which is atomic). Readers take the newest marker (``read_published``),
+so they see either the previous complete version or the new one. Nothing is
+deleted; old versions stay for readers still using them.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-POINTER = "_CURRENT"
+MARKERS = "_published"
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
@@ -32,42 +33,35 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     writer.parquet(path)
 
 
-def _fs(spark: SparkSession, path: str):
+def _hadoop(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
 
-def _write_pointer(spark: SparkSession, base: str, version: str) -> None:
-    fs, _, jvm = _fs(spark, base)
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{base}/.{POINTER}-{uuid.uuid4().hex}")
-    final = jvm.org.apache.hadoop.fs.Path(f"{base}/{POINTER}")
-    out = fs.create(tmp, True)
+def _add_marker(spark: SparkSession, base: str, version: str) -> None:
+    fs, jvm = _hadoop(spark, base)
+    folder = f"{base}/{MARKERS}"
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{folder}/.{version}.tmp")
+    final = jvm.org.apache.hadoop.fs.Path(f"{folder}/{version}")
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(version.encode("utf-8")))
     finally:
         out.close()
-    # On HDFS and local file systems a rename within a folder is atomic; on an
-    # object store without atomic rename the delete-then-rename leaves a short
-    # window where readers retry.
     if not fs.rename(tmp, final):
-        fs.delete(final, False)
-        if not fs.rename(tmp, final):
-            raise OSError(f"could not publish pointer {final}")
+        raise OSError(f"could not publish {final}")
 
 
 def current_version(spark: SparkSession, base: str) -> str | None:
-    """The version folder name the pointer of ``base`` names, or None before the first publication."""
-    fs, _, jvm = _fs(spark, base)
-    pointer = jvm.org.apache.hadoop.fs.Path(f"{base}/{POINTER}")
-    if not fs.exists(pointer):
+    """The newest published version folder name under ``base``, or None before the first publication."""
+    fs, jvm = _hadoop(spark, base)
+    folder = jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/{MARKERS}")
+    if not fs.exists(folder):
         return None
-    stream = fs.open(pointer)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return reader.readLine().strip()
-    finally:
-        stream.close()
+    names = [st.getPath().getName() for st in fs.listStatus(folder)]
+    names = [n for n in names if not n.startswith(".")]
+    return max(names) if names else None
 
 
 def publish_table(df: DataFrame, base: str, partition_by: tuple[str, ...] = ()) -> str:
@@ -79,18 +73,13 @@ def publish_table(df: DataFrame, base: str, partition_by: tuple[str, ...] = ())
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    _write_pointer(spark_of(df), base.rstrip("/"), version)
+    _add_marker(df.sparkSession, base.rstrip("/"), version)
     return path
 
 
 def read_published(spark: SparkSession, base: str) -> DataFrame:
-    """The current complete version of a published table."""
-    version = current_version(spark, base.rstrip("/"))
+    """The newest complete version of a published table."""
+    version = current_version(spark, base)
     if version is None:
         raise FileNotFoundError(f"nothing published under {base}")
     return spark.read.parquet(f"{base.rstrip('/')}/{version}")
-
-
-def spark_of(df: DataFrame) -> SparkSession:
-    """The session a DataFrame belongs to."""
-    return df.sparkSession
