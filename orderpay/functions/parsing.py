@@ -18,7 +18,6 @@ DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # ISO date and time, ' ' or 'T' between them, optional fraction, optional zone.
 TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
-ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 # Split on the separator only where an even number of double quotes follows.
 OUTSIDE_QUOTES = r'(?=(?:[^"]*"[^"]*")*[^"]*\z)'
 
@@ -27,7 +26,7 @@ MONEY = "decimal(12,2)"
 
 def without_trailing_cr(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, r"\r\z", "")
+    return F.when(F.endswith(line, F.lit("\r")), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def parse_money_text(text: Column) -> Column:
@@ -43,9 +42,14 @@ def parse_integer_text(text: Column) -> Column:
 def parse_timestamp_text(text: Column) -> Column:
     """ISO date-time text as an instant; without a zone it is read as UTC.
 
-    The explicit 'Z' makes the result independent of the session time zone.
+    Once the text has the ISO shape, it carries a zone exactly when it ends in
+    'Z' or its sixth character from the end is a sign ('±hh:mm'); a missing
+    zone gets an explicit 'Z', which makes the result independent of the
+    session time zone.
     """
-    zoned = F.when(text.rlike(ZONE_SUFFIX), text).otherwise(F.concat(text, F.lit("Z")))
+    sign = F.substring(text, -6, 1)
+    has_zone = F.endswith(text, F.lit("Z")) | (sign == F.lit("+")) | (sign == F.lit("-"))
+    zoned = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z")))
     return F.when(text.rlike(TIMESTAMP_TEXT), zoned.try_cast("timestamp"))
 
 
@@ -61,5 +65,8 @@ def split_outside_quotes(text: Column, sep: str = ";") -> Column:
     """Fields of a ``sep``-separated line, splitting only outside double quotes, quotes removed."""
     if len(sep) != 1 or sep == '"':
         raise ValueError("the separator must be one character other than a double quote")
-    parts = F.split(text, re.escape(sep) + OUTSIDE_QUOTES, -1)
-    return F.transform(parts, lambda f: F.regexp_replace(f, '"', ""))
+    plain = F.split(text, re.escape(sep), -1)
+    quoted = F.transform(
+        F.split(text, re.escape(sep) + OUTSIDE_QUOTES, -1), lambda f: F.regexp_replace(f, '"', "")
+    )
+    return F.when(F.instr(text, '"') == 0, plain).otherwise(quoted)

@@ -10,7 +10,7 @@ hot keys are found explicitly and salted:
    a frequent-items sketch (``approx_top_k``, kept per task and merged, so no
    rows are shuffled). A key is hot when its estimated rows exceed one task's
    fair share (all rows divided by ``partitions``); it gets as many salts as
-   fair shares it holds. At most ``top`` keys come back, so the table is small
+   fair shares it holds. At most ``top`` (1000) keys come back, so the table is small
    by construction and is broadcast.
 2. ``salted_join`` gives each large-side row of a hot key a salt from a hash of
    its columns and replicates the small side's rows of that key once per salt,
@@ -36,7 +36,7 @@ def _partitions(df: DataFrame) -> int:
 
 
 def hot_keys(
-    df: DataFrame, key: str, partitions: int | None = None, top: int = 100, tracked: int = 65_536
+    df: DataFrame, key: str, partitions: int | None = None, top: int = 1000, tracked: int = 65_536
 ) -> DataFrame:
     """Keys of ``df`` holding more than one task's fair share of rows, with their salt counts.
 

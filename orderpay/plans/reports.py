@@ -27,6 +27,11 @@ from orderpay.schemas import REPORT_COLUMNS, REPORT_SORT_KEYS
 ALL_YEARS = "all"
 
 
+def _unique(names: tuple[str, ...]) -> list[str]:
+    """Column names in first-seen order, each once."""
+    return list(dict.fromkeys(names))
+
+
 def declined_legitimate_pairs(
     orders: DataFrame,
     payments: DataFrame,
@@ -53,11 +58,9 @@ def declined_legitimate_pairs(
         kept = created_in_year(orders, year, tz)
     if "valor_total" not in kept.columns:
         kept = with_order_total(kept)
-    kept = kept.select(*{c: None for c in ("id_pedido", "uf", "valor_total", "data_criacao", *extra)})
+    kept = kept.select(*_unique(("id_pedido", "uf", "valor_total", "data_criacao", *extra)))
     salt_source = ("forma_pagamento", "data_processamento", "valor_pagamento")
-    attempts = declined_legitimate(payments).select(
-        "id_pedido", *{c: None for c in (*salt_source, *payment_extra)}
-    )
+    attempts = declined_legitimate(payments).select(*_unique(("id_pedido", *salt_source, *payment_extra)))
     pairs = join_payments(kept, attempts, salt_from=[F.col(c) for c in salt_source])
     return pairs.select(*REPORT_COLUMNS, *extra, *payment_extra, *((SALT,) if keep_salt else ()))
 

@@ -34,9 +34,20 @@ def payment_data_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_text", without_trailing_cr(F.col("line"))).where(F.col("_text") != "")
 
 
+def with_parsed_json(data: DataFrame, fraud_flag_key: str = "status_fraude",
+                     fraud_score_key: str = "score_fraude") -> DataFrame:
+    """Add ``_json``, the line parsed once under the wire schema.
+
+    Kept as its own column so the parse runs once per line, however many
+    fields are taken from it (Spark does not inline an expensive expression
+    into several references).
+    """
+    return data.withColumn("_json", F.from_json(F.col("_text"), _wire_schema(fraud_flag_key, fraud_score_key)))
+
+
 def typed_payment_columns(fraud_flag_key: str = "status_fraude", fraud_score_key: str = "score_fraude") -> list:
-    """Typed payment columns parsed from ``_text``."""
-    j = F.from_json(F.col("_text"), _wire_schema(fraud_flag_key, fraud_score_key))
+    """Typed payment columns taken from ``_json`` (see :func:`with_parsed_json`)."""
+    j = F.col("_json")
     fraud = j.getField("avaliacao_fraude")
     assessment = F.when(
         fraud.isNotNull(),
@@ -67,7 +78,8 @@ def parse_payment_lines(
     ``avaliacao_fraude`` that carry the flag and the score (the documentation
     calls the flag ``fraude``); the output always uses the schema's names.
     """
-    return payment_data_lines(lines).select(*keep, *typed_payment_columns(fraud_flag_key, fraud_score_key))
+    parsed = with_parsed_json(payment_data_lines(lines), fraud_flag_key, fraud_score_key)
+    return parsed.select(*keep, *typed_payment_columns(fraud_flag_key, fraud_score_key))
 
 
 def payment_line_problems(lines: DataFrame) -> DataFrame:
@@ -80,11 +92,17 @@ def payment_line_problems(lines: DataFrame) -> DataFrame:
     """
     text_schema = ", ".join(f"`{k}` STRING" for k in TOP_KEYS)
     fraud_text_schema = ", ".join(f"`{k}` STRING" for k in FRAUD_KEYS)
-    data = payment_data_lines(lines).select("*", *typed_payment_columns())
-    raw = F.from_json(F.col("_text"), text_schema)
+    data = (
+        with_parsed_json(payment_data_lines(lines))
+        .select("*", *typed_payment_columns())
+        .withColumn("_raw", F.from_json(F.col("_text"), text_schema))
+        .withColumn("_raw_fraud", F.from_json(F.col("_raw").getField("avaliacao_fraude"), fraud_text_schema))
+        .withColumn("_keys", F.json_object_keys(F.col("_text")))
+    )
+    raw = F.col("_raw")
     raw_fraud_text = raw.getField("avaliacao_fraude")
-    raw_fraud = F.from_json(raw_fraud_text, fraud_text_schema)
-    keys = F.json_object_keys(F.col("_text"))
+    raw_fraud = F.col("_raw_fraud")
+    keys = F.col("_keys")
     fraud_keys = F.json_object_keys(raw_fraud_text)
     typed_fraud = F.col("avaliacao_fraude")
 
@@ -117,7 +135,7 @@ def payment_line_problems(lines: DataFrame) -> DataFrame:
         .when(bad_type, F.lit("bad_type"))
         .when(unknown, F.lit("unknown_key"))
     )
-    return data.withColumn("reason", reason).drop("_text")
+    return data.withColumn("reason", reason).drop("_text", "_json", "_raw", "_raw_fraud", "_keys")
 
 
 def split_payment_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
