@@ -69,6 +69,13 @@ def declined_legitimate_by_state_method(spark: SparkSession, tables: str) -> Dat
     return reports.report_by_state_method(pairs)
 
 
+def declined_legitimate_by_method_key(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2025 report per canonical payment method, whatever its spelling."""
+    orders, payments = _tables(spark, tables)
+    pairs = reports.declined_legitimate_pairs(orders, payments, REPORT_YEAR, TZ)
+    return reports.report_by_method_key(pairs)
+
+
 def declined_legitimate_by_month(spark: SparkSession, tables: str) -> DataFrame:
     """Monthly trend of the report over all years."""
     orders, payments = _tables(spark, tables)
@@ -134,6 +141,11 @@ def payment_method_variants(spark: SparkSession, tables: str) -> DataFrame:
     return pay.payment_method_variants(read_payments_table(spark, tables))
 
 
+def approval_rate_by_month(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of attempts approved per month of processing (UTC) and canonical method."""
+    return pay.approval_rate_by_month(read_payments_table(spark, tables), TZ)
+
+
 def card_attempt_bursts(spark: SparkSession, tables: str) -> DataFrame:
     """Orders with five or more declined card attempts within one UTC hour."""
     return pay.card_attempt_bursts(read_payments_table(spark, tables))

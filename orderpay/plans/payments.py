@@ -17,6 +17,7 @@ from orderpay.functions.columns import (
     fraud_flag,
     fraud_score,
     method_key,
+    month_start,
     normalized_id,
     not_flagged,
     order_total,
@@ -232,3 +233,22 @@ def card_attempt_bursts(payments: DataFrame, min_declines: int = 5, width: str =
             "last_attempt",
         )
     )
+
+
+def approval_rate_by_month(payments: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Share of payment attempts approved per calendar month of processing and canonical method.
+
+    Attempts with a NULL status or NULL processing time are left out; the
+    method is folded with :func:`orderpay.functions.columns.method_key`.
+    """
+    decided = payments.where(F.col("status").isNotNull() & F.col("data_processamento").isNotNull())
+    return (
+        decided.select(
+            month_start("data_processamento", tz).alias("mes"),
+            method_key().alias("method_key"),
+            F.col("status"),
+        )
+        .groupBy("mes", "method_key")
+        .agg(F.count(F.lit(1)).alias("attempts"), F.count_if(F.col("status")).alias("approved"))
+        .withColumn("approval_rate", F.col("approved") / F.col("attempts"))
+    )

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderpay.functions.columns import calendar_year, month_start
+from orderpay.functions.columns import calendar_year, method_key, month_start
 from orderpay.operators.aggregates import customer_spend, sort_status_pairs, status_pairs
 from orderpay.operators.filters import created_in_year, declined_legitimate
 from orderpay.operators.joins import join_payments
@@ -107,6 +107,15 @@ def report_by_state_method(report: DataFrame) -> DataFrame:
     )
 
 
+def report_by_method_key(report: DataFrame) -> DataFrame:
+    """Report rows, distinct orders and value per canonical payment method (spellings folded)."""
+    return report.groupBy(method_key().alias("method_key")).agg(
+        F.count(F.lit(1)).alias("report_rows"),
+        F.count_distinct("id_pedido").alias("orders"),
+        F.sum("valor_total").cast("decimal(38,2)").alias("valor_total"),
+    )
+
+
 def report_by_month(pairs: DataFrame, tz: str = "UTC") -> DataFrame:
     """Report rows, distinct orders and value per calendar month of order creation."""
     return (

@@ -55,9 +55,10 @@ def _files_in_name_order(path):
     return rows
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("flag_key", ["status_fraude", "fraude"])
-def test_report_job_matches_brute_force_and_is_sorted_by_file_name(spark, data_dir, scratch_dir, flag_key):
-    tables = f"{data_dir}/sf0.01"
+def test_report_job_matches_brute_force_and_is_sorted_by_file_name(spark, data_dir, scratch_dir, flag_key, scale):
+    tables = f"{data_dir}/{scale}"
     out = os.path.join(scratch_dir, "report")
     jobs.run_report(spark, read_order_lines(spark, tables), read_payment_lines(spark, tables), out,
                     year=2025, tz="UTC", fraud_flag_key=flag_key)
