@@ -111,6 +111,11 @@ def fit_fraud_model(payments: DataFrame, seed: int = 42, model_path: str | None
     return FraudModelResult(score_unassessed(model, features), auc, model)
 
 
+def score_later_payments(model_path: str, payments: DataFrame) -> DataFrame:
+    """Score the unassessed payments of a new batch with a model saved by :func:`fit_fraud_model`."""
+    return score_unassessed(PipelineModel.load(model_path), payment_features(payments))
+
+
 def score_unassessed(model: PipelineModel, features: DataFrame) -> DataFrame:
     """Fraud probability for every payment row whose flag (or whole assessment) is NULL."""
     scored = model.transform(features.where(F.col("label").isNull()))

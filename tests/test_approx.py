@@ -148,3 +148,12 @@ def test_fraud_model_quality_and_output(spark, data_dir):
     assert preds.where("fraud_probability < 0 OR fraud_probability > 1 OR fraud_probability IS NULL").count() == 0
     again = model.fit_fraud_model(payments, seed=42)
     assert again.holdout_auc == pytest.approx(result.holdout_auc)
+
+
+def test_saved_fraud_model_scores_later_payments(spark, data_dir, scratch_dir):
+    path = f"{scratch_dir}/fraud-model"
+    model.fit_fraud_model(read_payments_table(spark, f"{data_dir}/sf0.01"), seed=42, model_path=path)
+    later = read_payments_table(spark, f"{data_dir}/sf0.001")
+    scored = model.score_later_payments(path, later)
+    assert scored.count() == later.where("avaliacao_fraude.status_fraude IS NULL").count()
+    assert scored.where("fraud_probability BETWEEN 0 AND 1").count() == scored.count()
