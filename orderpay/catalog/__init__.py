@@ -291,15 +291,22 @@ def ingest_payments_dated(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def ingest_orders_quarantine(spark: SparkSession, tables: str) -> DataFrame:
-    """Order data lines that do not fit the order schema, with the first reason."""
-    _, bad = orders_feed.split_order_lines(read_order_lines(spark, tables))
-    return bad
+    """Order lines validated into a typed table and a quarantine table; returns the quarantine.
+
+    Each bad data line comes with the first reason it does not fit the order schema.
+    """
+    _, quarantine = jobs.validate_order_feed(
+        spark, read_order_lines(spark, tables), work_path(spark, "orders_good"), work_path(spark, "orders_bad")
+    )
+    return spark.read.parquet(quarantine)
 
 
 def ingest_payments_quarantine(spark: SparkSession, tables: str) -> DataFrame:
-    """Payment lines that do not fit the payment schema, with the first reason."""
-    _, bad = payments_feed.split_payment_lines(read_payment_lines(spark, tables))
-    return bad
+    """Payment lines validated into a typed table and a quarantine table; returns the quarantine."""
+    _, quarantine = jobs.validate_payment_feed(
+        spark, read_payment_lines(spark, tables), work_path(spark, "payments_good"), work_path(spark, "payments_bad")
+    )
+    return spark.read.parquet(quarantine)
 
 
 def file_inventory(spark: SparkSession, tables: str) -> DataFrame:

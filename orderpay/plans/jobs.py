@@ -24,8 +24,8 @@ from orderpay.plans.reports import (
 )
 from orderpay.sinks import publish_table, write_table
 from orderpay.sources.landed import read_landed_files
-from orderpay.sources.orders_feed import parse_order_lines
-from orderpay.sources.payments_feed import parse_payment_lines
+from orderpay.sources.orders_feed import parse_order_lines, split_order_lines
+from orderpay.sources.payments_feed import parse_payment_lines, split_payment_lines
 
 log = logging.getLogger(__name__)
 
@@ -102,6 +102,36 @@ def run_report(
     return output
 
 
+def validate_order_feed(
+    spark: SparkSession,
+    orders: Source,
+    good_output: str,
+    quarantine_output: str,
+    sep: str = ";",
+    header: bool = True,
+) -> tuple[str, str]:
+    """Write the order lines that fit the schema as typed orders, and the rest with a reason.
+
+    Every data line lands in exactly one of the two tables (each replaced).
+    The lines are parsed once per table: two passes over the input instead of
+    a cache that would need as much disk as the feed.
+    """
+    good, bad = split_order_lines(landed_lines(spark, orders), sep, header)
+    write_table(good, good_output)
+    write_table(bad, quarantine_output)
+    return good_output, quarantine_output
+
+
+def validate_payment_feed(
+    spark: SparkSession, payments: Source, good_output: str, quarantine_output: str
+) -> tuple[str, str]:
+    """Write the payment lines that fit the schema as typed payments, and the rest with a reason."""
+    good, bad = split_payment_lines(landed_lines(spark, payments))
+    write_table(good, good_output)
+    write_table(bad, quarantine_output)
+    return good_output, quarantine_output
+
+
 def write_priced_orders(orders: DataFrame, output: str) -> str:
     """Write every order row with its exact value, replacing ``output``."""
     write_table(with_order_total(orders), output)

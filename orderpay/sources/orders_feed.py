@@ -114,12 +114,12 @@ def order_line_problems(lines: DataFrame, sep: str = ";", header: bool = True) -
     return data.withColumn("reason", reason).drop("_text", "_fields")
 
 
-def split_order_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_order_lines(lines: DataFrame, sep: str = ";", header: bool = True) -> tuple[DataFrame, DataFrame]:
     """Good lines as typed orders, and bad lines as ``file_path, line_number, line, reason``.
 
     Every data line lands in exactly one of the two.
     """
-    judged = order_line_problems(lines)
+    judged = order_line_problems(lines, sep, header)
     good = judged.where(F.col("reason").isNull()).select(*ORDER_COLUMNS)
     bad = judged.where(F.col("reason").isNotNull()).select("file_path", "line_number", "line", "reason")
     return good, bad

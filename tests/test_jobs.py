@@ -145,3 +145,24 @@ def test_publish_keeps_previous_version_complete(spark, scratch_dir):
     assert current_version(spark, base) == os.path.basename(second)
     assert read_published(spark, base).count() == 5
     assert spark.read.parquet(first).count() == 3
+
+
+@pytest.mark.parametrize("feed", ["orders", "payments"])
+def test_validation_writes_every_data_line_to_one_table(spark, data_dir, scratch_dir, feed):
+    tables = f"{data_dir}/odd"
+    good, bad = os.path.join(scratch_dir, "good"), os.path.join(scratch_dir, "bad")
+    if feed == "orders":
+        lines = read_order_lines(spark, tables)
+        jobs.validate_order_feed(spark, lines, good, bad)
+        data_lines = len(list(feed_rules.order_rows(_lines(lines))))
+        typed = catalog.ingest_orders(spark, tables)
+    else:
+        lines = read_payment_lines(spark, tables)
+        jobs.validate_payment_feed(spark, lines, good, bad)
+        data_lines = len(list(feed_rules.payment_rows(_lines(lines))))
+        typed = catalog.ingest_payments(spark, tables)
+    good_df, bad_df = spark.read.parquet(good), spark.read.parquet(bad)
+    assert good_df.columns == typed.columns
+    assert bad_df.columns == ["file_path", "line_number", "line", "reason"]
+    assert good_df.count() + bad_df.count() == data_lines
+    assert good_df.exceptAll(typed).count() == 0
