@@ -1,7 +1,7 @@
 """Fixed schemas of the two feeds and of the report.
 
 Column names follow the feeds' own (Portuguese) field names, because they are
-the contract of the files we read and of the tables we write.
+the interface of the files we read and of the tables we write.
 """
 
 ORDER_COLUMNS = (
