@@ -157,3 +157,10 @@ def test_saved_fraud_model_scores_later_payments(spark, data_dir, scratch_dir):
     scored = model.score_later_payments(path, later)
     assert scored.count() == later.where("avaliacao_fraude.status_fraude IS NULL").count()
     assert scored.where("fraud_probability BETWEEN 0 AND 1").count() == scored.count()
+
+
+def test_group_of_only_null_customers_estimates_zero(spark):
+    from orderpay.operators.sketches import approx_distinct
+
+    df = spark.createDataFrame([("XX", None), ("XX", None), ("SP", 1), (None, 2)], "uf string, id_cliente bigint")
+    assert _by_key(approx_distinct(df, "uf", "id_cliente", "e"), "uf", "e") == {"XX": 0.0, "SP": 1.0, None: 1.0}
