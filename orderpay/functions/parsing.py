@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A decimal with an optional sign and a '.' point.
@@ -70,3 +70,14 @@ def split_outside_quotes(text: Column, sep: str = ";") -> Column:
         F.split(text, re.escape(sep) + OUTSIDE_QUOTES, -1), lambda f: F.regexp_replace(f, '"', "")
     )
     return F.when(F.instr(text, '"') == 0, plain).otherwise(quoted)
+
+
+def evaluated_once(df: DataFrame, *columns: Column) -> DataFrame:
+    """Add ``columns`` so that each is computed once per row, even under later filters.
+
+    The columns come out of a one-element generator: Spark does not push a
+    filter that refers to a generator's output below it, so a filter on a
+    value derived from them (such as a line's quarantine reason) does not
+    re-run the parse inside the filter.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*columns))))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderpay.functions.parsing import (
+    evaluated_once,
     parse_integer_text,
     parse_money_text,
     parse_timestamp_text,
@@ -31,11 +32,8 @@ def order_data_lines(lines: DataFrame, sep: str = ";", header: bool = True) -> D
     """
     text = without_trailing_cr(F.col("line"))
     kept = lines.where(F.col("line_number") > 1) if header else lines
-    return (
-        kept.withColumn("_text", text)
-        .where(F.col("_text") != "")
-        .withColumn("_fields", split_outside_quotes(F.col("_text"), sep))
-    )
+    texts = kept.withColumn("_text", text).where(F.col("_text") != "")
+    return evaluated_once(texts, split_outside_quotes(F.col("_text"), sep).alias("_fields"))
 
 
 def _raw_field(i: int):

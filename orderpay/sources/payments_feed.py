@@ -11,7 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderpay.functions.parsing import money_from_number, parse_timestamp_text, without_trailing_cr
+from orderpay.functions.parsing import (
+    evaluated_once,
+    money_from_number,
+    parse_timestamp_text,
+    without_trailing_cr,
+)
 from orderpay.schemas import PAYMENT_COLUMNS
 from orderpay.sources.landed import dated_files_only, read_landed_files
 from orderpay.sources.orders_feed import fail_on_reason
@@ -92,12 +97,14 @@ def payment_line_problems(lines: DataFrame) -> DataFrame:
     """
     text_schema = ", ".join(f"`{k}` STRING" for k in TOP_KEYS)
     fraud_text_schema = ", ".join(f"`{k}` STRING" for k in FRAUD_KEYS)
-    data = (
-        with_parsed_json(payment_data_lines(lines))
-        .select("*", *typed_payment_columns())
-        .withColumn("_raw", F.from_json(F.col("_text"), text_schema))
-        .withColumn("_raw_fraud", F.from_json(F.col("_raw").getField("avaliacao_fraude"), fraud_text_schema))
-        .withColumn("_keys", F.json_object_keys(F.col("_text")))
+    parsed = evaluated_once(
+        payment_data_lines(lines),
+        F.from_json(F.col("_text"), _wire_schema("status_fraude", "score_fraude")).alias("_json"),
+        F.from_json(F.col("_text"), text_schema).alias("_raw"),
+        F.json_object_keys(F.col("_text")).alias("_keys"),
+    )
+    data = parsed.select("*", *typed_payment_columns()).withColumn(
+        "_raw_fraud", F.from_json(F.col("_raw").getField("avaliacao_fraude"), fraud_text_schema)
     )
     raw = F.col("_raw")
     raw_fraud_text = raw.getField("avaliacao_fraude")
