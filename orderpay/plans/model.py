@@ -7,7 +7,9 @@ aggregated per order first so a hot order is one row before the join). A
 seeded hash of each row puts 20% of the training rows aside, so the split does
 not depend on partitioning; the area under the ROC curve on that held-out part
 is the model's reported quality. The model is logistic regression over these
-features, which trains in a few passes of distributed gradient steps.
+features, which trains in a few passes of distributed gradient steps; the
+features are written once to the checkpoint folder, since fitting, evaluation
+and scoring each read them.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 from orderpay.functions.columns import fraud_flag, fraud_score, method_key, wall_clock
 from orderpay.operators.filters import with_id
 from orderpay.operators.skew import SALT, salted_join
+from orderpay.storage import checkpoint_root
 
 HOLDOUT_PERCENT = 20
 SCORE_SPLITS = [-2.0, -0.5, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 2.0]
@@ -99,7 +102,10 @@ def fit_fraud_model(payments: DataFrame, seed: int = 42, model_path: str | None
 
     ``model_path`` saves the fitted pipeline for scoring later payments.
     """
-    features = payment_features(payments)
+    # training, evaluation and scoring each read the features; writing them
+    # once to the checkpoint folder cuts the lineage of the history join
+    checkpoint_root(payments.sparkSession)
+    features = payment_features(payments).checkpoint()
     held_out = F.pmod(F.xxhash64(F.lit(seed), F.col("_row_hash")), F.lit(100)) < HOLDOUT_PERCENT
     assessed = features.where(F.col("label").isNotNull())
     train = assessed.where(~held_out)

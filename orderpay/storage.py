@@ -16,24 +16,25 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder (``spark.checkpoint.dir``).
+    """The session's checkpoint folder, registered with the SparkContext.
 
-    Raises when it is unset on a cluster; in local mode an unset folder is
-    replaced by a fresh temporary one.
+    Taken from the context when it already has one, else from
+    ``spark.checkpoint.dir``. Raises when neither is set on a cluster; a
+    local-mode session without one gets a fresh temporary folder.
     """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a shared folder; jobs write their work tables there"
-        )
-    root = tempfile.mkdtemp(prefix="orderpay-")
-    spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a shared folder; jobs write their work tables there"
+            )
+        root = tempfile.mkdtemp(prefix="orderpay-")
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def work_path(spark: SparkSession, name: str) -> str:
