@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderpay.storage import checkpoint_root
+
 _UNIT = float(2**63)
 BUCKET_ROWS = 4096
 
@@ -39,7 +41,10 @@ def stratified_sample(
     does not change the sample. A NULL group is a group of its own.
     """
     cols = df.columns
-    keyed = df.withColumn("_u", uniform_key(hash_cols or [F.col(c) for c in cols], seed))
+    # the keyed rows are read three times (sizes, region counts, selection);
+    # writing them once to the checkpoint folder cuts the input's lineage
+    checkpoint_root(df.sparkSession)
+    keyed = df.withColumn("_u", uniform_key(hash_cols or [F.col(c) for c in cols], seed)).checkpoint()
 
     def per_group(rows: DataFrame, *aggs) -> DataFrame:
         return rows.groupBy(F.col(group).alias("_g")).agg(*aggs)
