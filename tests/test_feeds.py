@@ -204,3 +204,20 @@ def test_reader_options_sep_header_mode_recursive(spark, scratch_dir):
     assert payments_feed.read_payments(spark, f"{scratch_dir}/pay", mode="DROPMALFORMED").count() == 1
     with pytest.raises(Exception, match="malformed"):
         payments_feed.read_payments(spark, f"{scratch_dir}/pay", mode="FAILFAST").collect()
+
+
+@pytest.mark.parametrize("feed", ["pedidos", "pagamentos"])
+def test_dated_ingest_matches_rules(spark, data_dir, feed):
+    import re
+
+    tables = f"{data_dir}/sf0.01"
+    pattern = re.compile({"pedidos": r"pedidos-[0-9-]*\.csv\.gz", "pagamentos": r"pagamentos-[0-9-]*\.json\.gz"}[feed])
+    if feed == "pedidos":
+        lines = [ln for ln in _lines(read_order_lines(spark, tables)) if pattern.fullmatch(ln[0].rsplit("/", 1)[-1])]
+        want = _norm(typed for typed, _, _ in feed_rules.order_rows(lines))
+        got = _norm(tuple(r) for r in catalog.ingest_orders_dated(spark, tables).collect())
+    else:
+        lines = [ln for ln in _lines(read_payment_lines(spark, tables)) if pattern.fullmatch(ln[0].rsplit("/", 1)[-1])]
+        want = _norm(row for row, _, _ in feed_rules.payment_rows(lines))
+        got = _norm(tuple(r) for r in catalog.ingest_payments_dated(spark, tables).collect())
+    assert got == want and sum(want.values()) > 0

@@ -166,3 +166,13 @@ def test_validation_writes_every_data_line_to_one_table(spark, data_dir, scratch
     assert bad_df.columns == ["file_path", "line_number", "line", "reason"]
     assert good_df.count() + bad_df.count() == data_lines
     assert good_df.exceptAll(typed).count() == 0
+
+
+def test_current_year_job_equals_current_year_report_over_the_feeds(spark, data_dir):
+    from orderpay.plans.reports import declined_legitimate_report
+
+    tables = f"{data_dir}/sf0.01"
+    got = catalog.report_job_current_year(spark, tables)
+    want = declined_legitimate_report(catalog.ingest_orders(spark, tables), catalog.ingest_payments(spark, tables),
+                                      year=None, tz="UTC")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
