@@ -91,5 +91,5 @@ def salted_join(
     if how == "large_left":
         return salted.join(replicated, [key, SALT], "left")
     if how == "large_anti":
-        return salted.join(replicated.select(key, SALT).distinct(), [key, SALT], "left_anti").drop(SALT)
+        return salted.join(replicated.select(key, SALT), [key, SALT], "left_anti").drop(SALT)
     raise ValueError(f"unsupported join type {how}")
