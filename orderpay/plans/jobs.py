@@ -32,14 +32,20 @@ log = logging.getLogger(__name__)
 Source = str | DataFrame
 
 
-def landed_lines(spark: SparkSession, source: Source, arrived_by: dt.datetime | None = None) -> DataFrame:
+def landed_lines(
+    spark: SparkSession, source: Source, arrived_by: dt.datetime | None = None, whole_files: bool = True
+) -> DataFrame:
     """Landed lines of a feed from a folder or a DataFrame of lines.
 
     ``arrived_by`` keeps only the files that had landed by that instant (their
     ``arrived_at``, the file's modification time for folders), which replays
-    the job as it would have run then.
+    the job as it would have run then. ``whole_files=False`` reads folders
+    line by line (for very large files).
     """
-    lines = read_landed_files(spark, source) if isinstance(source, str) else source
+    if isinstance(source, str):
+        lines = read_landed_files(spark, source, whole_files=whole_files)
+    else:
+        lines = source
     if arrived_by is not None:
         lines = lines.where(F.col("arrived_at") <= F.lit(arrived_by))
     return lines
@@ -54,11 +60,12 @@ def feed_tables(
     arrived_by: dt.datetime | None = None,
     sep: str = ";",
     header: bool = True,
+    whole_files: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
     """Typed orders and payments parsed from both landed feeds."""
-    order_rows = parse_order_lines(landed_lines(spark, orders, arrived_by), sep=sep, header=header)
+    order_rows = parse_order_lines(landed_lines(spark, orders, arrived_by, whole_files), sep=sep, header=header)
     payment_rows = parse_payment_lines(
-        landed_lines(spark, payments, arrived_by), fraud_flag_key, fraud_score_key
+        landed_lines(spark, payments, arrived_by, whole_files), fraud_flag_key, fraud_score_key
     )
     return order_rows, payment_rows
 
@@ -77,6 +84,7 @@ def run_report(
     publish: bool = False,
     sep: str = ";",
     header: bool = True,
+    whole_files: bool = True,
 ) -> str:
     """Read both feeds, price the orders, report the year's declined-but-legitimate orders.
 
@@ -85,11 +93,11 @@ def run_report(
     (reading its files in name order gives the report order); with
     ``publish=True`` it becomes a new version under ``output`` instead, so
     readers never see a partial folder. ``year=None`` uses the calendar year
-    in which the job runs. ``sep`` and ``header`` describe the order files.
-    Returns the folder written.
+    in which the job runs. ``sep`` and ``header`` describe the order files;
+    ``whole_files=False`` reads folders line by line. Returns the folder written.
     """
     order_rows, payment_rows = feed_tables(
-        spark, orders, payments, fraud_flag_key, fraud_score_key, arrived_by, sep, header
+        spark, orders, payments, fraud_flag_key, fraud_score_key, arrived_by, sep, header, whole_files
     )
     priced = with_order_total(order_rows)
     profile = payment_status_profile(payment_rows)

@@ -12,7 +12,7 @@ needs anyway since it cannot be split; lines are then numbered with
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderpay.schemas import FEED_FILE_PATTERNS
@@ -45,13 +45,19 @@ def numbered_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def read_landed_files(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
+def read_landed_files(
+    spark: SparkSession, path: str, recursive: bool = True, whole_files: bool = True
+) -> DataFrame:
     """Every file under ``path`` (any depth) as numbered lines, with the file's modification time.
 
     ``recursive=False`` reads only the files directly under ``path`` and keeps
-    Spark's partition discovery (``name=value`` folders). A missing path
-    raises at once, before any job runs.
+    Spark's partition discovery (``name=value`` folders). ``whole_files=False``
+    streams lines instead of holding each file in one row (see
+    :func:`read_landed_lines`), for files too large for one task's memory. A
+    missing path raises at once, before any job runs.
     """
+    if not whole_files:
+        return read_landed_lines(spark, path, recursive)
     files = _landed_reader(spark.read, path, recursive).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
@@ -60,6 +66,45 @@ def read_landed_files(spark: SparkSession, path: str, recursive: bool = True) ->
     return numbered_lines(files).select(*LINE_COLUMNS, "arrived_at")
 
 
+def read_landed_lines(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
+    """Numbered lines of every file under ``path``, read line by line (files may be split).
+
+    Each line keeps its file, the offset of the file split it was read from,
+    and its position in the scan task (``monotonically_increasing_id`` counts
+    rows of a task in read order). A small table with one row per split holds
+    the split's first position and line count, and the lines of the earlier
+    splits of the same file; joining it back gives every line its number
+    without holding a file in memory. Spark broadcasts that table when its
+    measured size is small and otherwise shuffles it with the lines by split.
+    Lines end at '\n' only, so a carriage return stays on its line.
+    """
+    reader = (
+        spark.read.format("text")
+        .option("lineSep", "\n")
+        .option("recursiveFileLookup", "true" if recursive else "false")
+    )
+    lines = reader.load(path).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.monotonically_increasing_id().alias("_pos"),
+        F.col("value").alias("line"),
+    )
+    earlier = Window.partitionBy("file_path").orderBy("_split").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    splits = (
+        lines.groupBy("file_path", "_split")
+        .agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+        .withColumn("_before", F.sum("_lines").over(earlier) - F.col("_lines"))
+        .select("file_path", "_split", "_first", "_before")
+    )
+    number = F.col("_before") + (F.col("_pos") - F.col("_first")) + 1
+    return lines.join(splits, ["file_path", "_split"]).select(
+        "file_path", number.cast("bigint").alias("line_number"), "line", "arrived_at"
+    )
+
+
 def stream_landed_files(
     spark: SparkSession, path: str, max_files_per_trigger: int | None = None, max_file_age: str = "3650d"
 ) -> DataFrame:

@@ -131,6 +131,7 @@ def read_orders(
     mode: str = "PERMISSIVE",
     dated_only: bool = False,
     recursive: bool = True,
+    whole_files: bool = True,
 ) -> DataFrame:
     """Typed orders from every order file under ``path`` (gzip or plain).
 
@@ -139,9 +140,11 @@ def read_orders(
     ``PERMISSIVE``, ``DROPMALFORMED`` or ``FAILFAST`` (see
     :func:`parse_order_lines`). ``dated_only`` keeps only files named like
     ``pedidos-2025-03-14.csv.gz``; ``recursive=False`` reads only the files
-    directly under ``path``. A missing path raises before any job runs.
+    directly under ``path``; ``whole_files=False`` reads line by line, for
+    files too large for one task's memory. A missing path raises before any
+    job runs.
     """
-    lines = read_landed_files(spark, path, recursive=recursive)
+    lines = read_landed_files(spark, path, recursive=recursive, whole_files=whole_files)
     if dated_only:
         lines = dated_files_only(lines, "pedidos")
     return parse_order_lines(lines, sep=sep, header=header, mode=mode)

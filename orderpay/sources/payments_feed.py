@@ -161,15 +161,17 @@ def read_payments(
     mode: str = "PERMISSIVE",
     dated_only: bool = False,
     recursive: bool = True,
+    whole_files: bool = True,
 ) -> DataFrame:
     """Typed payments from every payment file under ``path`` (gzip or plain).
 
     ``mode`` says what happens to a line that does not fit the schema:
     ``PERMISSIVE`` keeps it (NULL fields, or all NULL when it is not JSON),
-    ``DROPMALFORMED`` drops it, ``FAILFAST`` fails the query. A missing path
-    raises before any job runs.
+    ``DROPMALFORMED`` drops it, ``FAILFAST`` fails the query.
+    ``whole_files=False`` reads line by line, for files too large for one
+    task's memory. A missing path raises before any job runs.
     """
-    lines = read_landed_files(spark, path, recursive=recursive)
+    lines = read_landed_files(spark, path, recursive=recursive, whole_files=whole_files)
     if dated_only:
         lines = dated_files_only(lines, "pagamentos")
     if mode == "PERMISSIVE":

@@ -221,3 +221,23 @@ def test_dated_ingest_matches_rules(spark, data_dir, feed):
         want = _norm(row for row, _, _ in feed_rules.payment_rows(lines))
         got = _norm(tuple(r) for r in catalog.ingest_payments_dated(spark, tables).collect())
     assert got == want and sum(want.values()) > 0
+
+
+def test_line_by_line_reading_numbers_lines_like_whole_files(spark, scratch_dir):
+    from orderpay.sources.landed import read_landed_files
+
+    # made-up files: gzip, plain with CRLF, an empty line, no final line break, an empty file
+    _write_gz(f"{scratch_dir}/a/f1.csv.gz", [f"g{i};x" for i in range(500)])
+    os.makedirs(f"{scratch_dir}/b", exist_ok=True)
+    with open(f"{scratch_dir}/b/f2.csv", "w", newline="") as f:
+        f.write("".join(f"p{i};{'y' * 40}\r\n" for i in range(3000)) + "\nlast")
+    open(f"{scratch_dir}/b/empty.csv", "w").close()
+    whole = read_landed_files(spark, scratch_dir).drop("arrived_at")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        by_line = read_landed_files(spark, scratch_dir, whole_files=False).drop("arrived_at")
+        assert by_line.rdd.getNumPartitions() > 2
+        assert whole.count() == 500 + 3002
+        assert whole.exceptAll(by_line).count() == 0 and by_line.exceptAll(whole).count() == 0
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")

@@ -96,6 +96,8 @@ def test_report_job_from_files_rerun_replaces_and_missing_input_keeps_output(spa
     first = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     assert [r[0] for r in first] == ["a", "a", "b"]
     assert str(first[0][3]) == "20.00"
+    jobs.run_report(spark, f"{land}/pedidos", f"{land}/pagamentos", out, whole_files=False)
+    assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == first
     _stage_feeds(land, ["a;Mesa;10.00;2;2025-06-01 10:00:00;SP;1"], [_payment("a", "false", "true")])
     jobs.run_report(spark, f"{land}/pedidos", f"{land}/pagamentos", out)
     second = spark.read.parquet(out)
