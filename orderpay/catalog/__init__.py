@@ -448,12 +448,17 @@ def declined_legitimate_all_years(spark: SparkSession, tables: str) -> DataFrame
 def reference_sql(name: str) -> str:
     """Reference SQL of a named query, written for DuckDB over the same tables.
 
-    Each ``<name>.sql`` file beside this module states what the query returns
-    in plain SQL over views named ``pedidos``, ``pagamentos``, ``pedidos_raw``
-    and ``pagamentos_raw``; the tests compare the Spark plan with it.
+    Each ``<name>.sql`` file beside this module, and each statement of
+    :mod:`orderpay.catalog.feed_sql`, states what the query returns in plain
+    SQL over views named ``pedidos``, ``pagamentos``, ``pedidos_raw`` and
+    ``pagamentos_raw``; the tests compare the Spark plan with it.
     """
     from pathlib import Path
 
+    from orderpay.catalog.feed_sql import FEED_SQL
+
+    if name in FEED_SQL:
+        return FEED_SQL[name]
     return (Path(__file__).with_name(f"{name}.sql")).read_text()
 
 
@@ -461,4 +466,6 @@ def reference_sql_names() -> list[str]:
     """Names of the queries that have reference SQL."""
     from pathlib import Path
 
-    return sorted(p.stem for p in Path(__file__).parent.glob("*.sql"))
+    from orderpay.catalog.feed_sql import FEED_SQL
+
+    return sorted({p.stem for p in Path(__file__).parent.glob("*.sql")} | set(FEED_SQL))

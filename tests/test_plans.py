@@ -70,8 +70,12 @@ def test_decline_rate_pre_aggregates_payments(spark, data_dir, capsys):
 PYTHON_NODES = re.compile(r"BatchEvalPython|ArrowEvalPython|MapInPandas|FlatMapGroupsInPandas|PythonUDF")
 
 
-@pytest.mark.parametrize("name", [n for n in catalog.reference_sql_names()
-                                  if n not in ("priced_orders_table", "dedup_payments", "declined_legitimate_all_years")])
+WRITING = {"priced_orders_table", "dedup_payments", "declined_legitimate_all_years", "report_job",
+           "report_job_rerun", "report_publish_atomic", "report_job_fraud_key", "report_job_current_year",
+           "ingest_orders_quarantine", "ingest_payments_quarantine"}
+
+
+@pytest.mark.parametrize("name", [n for n in catalog.reference_sql_names() if n not in WRITING])
 def test_no_python_evaluation(spark, data_dir, capsys, name):
     plan = _plan(getattr(catalog, name)(spark, f"{data_dir}/sf0.01"), capsys, "simple")
     assert not PYTHON_NODES.search(plan)
