@@ -10,9 +10,10 @@ hot keys are found explicitly and salted:
    a frequent-items sketch (``approx_top_k``, kept per task and merged, so no
    rows are shuffled). A key is hot when its estimated rows exceed one task's
    fair share (all rows divided by ``partitions``); it gets as many salts as
-   fair shares it holds. At most ``top`` (1000) keys come back, so the table is small
-   by construction and is broadcast. It is written once to the checkpoint
-   folder, so both sides of the join see exactly the same keys and salts.
+   fair shares it holds. At most ``top`` (1000) keys come back, so the
+   table is small by construction and is broadcast. It is written once to
+   the checkpoint folder, so both sides of the join see exactly the same
+   keys and salts.
 2. ``salted_join`` gives each large-side row of a hot key a salt from a hash of
    its columns and replicates the small side's rows of that key once per salt,
    then joins on (key, salt). Other keys keep salt 0 and are not replicated.
@@ -33,9 +34,9 @@ from orderpay.storage import checkpoint_root
 SALT = "_salt"
 SALTS = "_salts"
 
-# Salting is skipped when the large side reads fewer than this many files
-# holding less than ``orderpay.skew.minInputBytes`` (default 1 GiB) in all:
-# such an input spans only a few tasks, so no key can overload one.
+# Salting is skipped when the large side reads fewer than SMALL_INPUT_FILES
+# files holding less than the session setting MIN_INPUT_CONF (default 1 GiB)
+# in all: such an input spans only a few tasks, so no key can overload one.
 MIN_INPUT_CONF = "orderpay.skew.minInputBytes"
 DEFAULT_MIN_INPUT = 1 << 30
 SMALL_INPUT_FILES = 200
