@@ -23,6 +23,15 @@ def _time(text: str) -> str:
     )
 
 
+def _text(path: str) -> str:
+    """A text field: a JSON string as its value, another scalar as its JSON text, null as NULL."""
+    return (
+        f"CASE WHEN json_type(j, '{path}') = 'VARCHAR' THEN json_extract_string(j, '{path}') "
+        f"WHEN json_type(j, '{path}') IN ('BOOLEAN', 'UBIGINT', 'BIGINT', 'DOUBLE') "
+        f"THEN CAST(json_extract(j, '{path}') AS VARCHAR) END"
+    )
+
+
 def order_ctes(dated_only: bool = False) -> str:
     """CTEs ending in ``parsed_orders``: every order data line, its raw fields and typed columns."""
     dated = f" AND regexp_full_match(regexp_extract(file_path, '[^/]*$'), '{ORDER_FILE}')" if dated_only else ""
@@ -96,9 +105,8 @@ def payment_ctes(flag_key: str = "status_fraude", dated_only: bool = False) -> s
   FROM pay_obj
 ), parsed_payments AS (
   SELECT file_path, line_number, line, j, fraud_type,
-    CASE WHEN json_type(j, '$.id_pedido') = 'VARCHAR' THEN json_extract_string(j, '$.id_pedido') END AS id_pedido,
-    CASE WHEN json_type(j, '$.forma_pagamento') = 'VARCHAR'
-         THEN json_extract_string(j, '$.forma_pagamento') END AS forma_pagamento,
+    {_text('$.id_pedido')} AS id_pedido,
+    {_text('$.forma_pagamento')} AS forma_pagamento,
     CASE WHEN abs(amount) < 10000000000 THEN CAST(amount AS DECIMAL(12,2)) END AS valor_pagamento,
     CASE WHEN json_type(j, '$.status') = 'BOOLEAN' THEN CAST(json_extract(j, '$.status') AS BOOLEAN) END AS status,
     CASE WHEN json_type(j, '$.data_processamento') = 'VARCHAR' THEN {_time('ts_text')} END AS data_processamento,

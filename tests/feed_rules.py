@@ -98,12 +98,17 @@ def parse_payment_line(text: str, flag_key: str = "status_fraude"):
     bad = False
 
     def text_of(key):
-        nonlocal bad
+        # a JSON scalar other than a string keeps its JSON text
         v = obj.get(key)
         if v is None or isinstance(v, str):
             return v
-        bad = True
-        return None
+        if isinstance(v, bool):
+            return "true" if v else "false"
+        if isinstance(v, int):
+            return str(v)
+        if isinstance(v, Decimal):
+            return str(float(v))
+        return json.dumps(v, separators=(",", ":"))
 
     def boolean(container, key):
         nonlocal bad
