@@ -14,34 +14,39 @@ from pyspark.sql import functions as F
 
 from orderpay.llm.tables import once, saved
 
-WINDOW = 8
+WINDOW = 8  # template_windows doubles its reach three times
 MOST_SLOTS = 4
 LEAST_SHARE = 0.5
 BROADCAST_WINDOWS = 2_000_000
-UNITS = "km|m|cm|mm|miles|mile|feet|ft|inches|kg|g|mg|lbs|pounds|tons|l|ml|litres|liters|gallons|s|min|minutes|hours|days|weeks|months|years|%|percent|dollars|euros|cents"
+UNITS = "km|m|cm|mm|miles|mile|feet|ft|inches|kg|g|mg|lbs|pounds|tons|l|ml|litres|liters|gallons|s|min|minutes|hours|days|weeks|months|years|percent|dollars|euros|cents"
 NUMBER, NAME, UNIT = "\u0001", "\u0002", "\u0003"
 
 
 def template_words(text: Column) -> Column:
     """Lower-case words without punctuation. The value of a slot keeps its text behind a mark for its type."""
-    marked = F.regexp_replace(text, "[\u0001-\u0003]", " ")
-    marked = F.regexp_replace(marked, r"(?<=[\p{L}\p{N},;:]\s)(?=\p{Lu})", NAME)
-    marked = F.regexp_replace(marked, r"(?<![\p{L}\p{N}.,])(?=\p{N})", NUMBER)
-    marked = F.regexp_replace(marked, rf"({NUMBER}[\p{{N}}.,]*\p{{N}}) ?(?=(?:{UNITS})(?![\p{{L}}\p{{N}}]))", f"$1 {UNIT}")
-    plain = F.regexp_replace(F.lower(marked), "[^\\p{L}\\p{N}\\s\u0001-\u0003]+", "")
-    return F.split(F.trim(F.regexp_replace(plain, r"\s+", " ")), " ")
+    marks = [text.contains(m) for m in (NUMBER, NAME, UNIT)]
+    clean = F.when(marks[0] | marks[1] | marks[2], F.translate(text, NUMBER + NAME + UNIT, "   ")).otherwise(text)
+    named = F.regexp_replace(clean, r"([\p{L}\p{N},;:]\s)(?=\p{Lu})", f"$1{NAME}")
+    counted = F.regexp_replace(named, r"(?<=\p{N})[.,](?=\p{N})", "")
+    counted = F.regexp_replace(counted, r"(?<![\p{L}\p{N}])(?=\p{N})", NUMBER)
+    counted = F.regexp_replace(counted, rf"({NUMBER}\p{{N}}+) ?(?=(?:{UNITS})(?![\p{{L}}\p{{N}}]))", f"$1 {UNIT}")
+    return F.split(F.lower(F.when(text.rlike(r"\p{N}"), counted).otherwise(named)), "[^\\p{L}\\p{N}\u0001-\u0003]+")
+
+
+def _joined(hashes: Column, reach: int) -> Column:
+    """Hashes of runs of ``2 * reach`` words from those of ``reach`` words."""
+    return F.zip_with(hashes, F.slice(hashes, reach + 1, F.size(hashes)), lambda a, b: F.xxhash64(a, b))
 
 
 def template_windows(words: Column) -> Column:
-    """The hash of every window of the template, in order: slots count by their type, other words as they are."""
-    hashes = F.transform(words, lambda w: F.when(F.ascii(w) < 4, F.ascii(w).cast("long")).otherwise(F.xxhash64(w)))
-    starts = F.sequence(F.lit(1), F.size(words) - WINDOW + 1)
-    windows = once(hashes, lambda h: F.transform(starts, lambda i: F.xxhash64(F.slice(h, i, F.lit(WINDOW)))))
-    return F.when(F.size(words) >= WINDOW, windows)
+    """The hash of every window of eight words, in order: slots count by their type, other words as they are."""
+    one = F.transform(words, lambda w: F.when(w < "\u0004", F.ascii(w).cast("long")).otherwise(F.xxhash64(w)))
+    eight = once(one, lambda h: once(_joined(h, 1), lambda two: once(_joined(two, 2), lambda four: _joined(four, 4))))
+    return F.when(F.size(words) >= WINDOW, F.slice(eight, F.lit(1), F.size(words) - WINDOW + 1))
 
 
 def _slots(words: Column) -> Column:
-    return F.filter(words, lambda w: F.ascii(w) < 4)
+    return F.filter(words, lambda w: w < "\u0004")
 
 
 def slots_fit(question: Column, document: Column) -> Column:

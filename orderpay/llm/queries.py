@@ -11,7 +11,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderpay.llm import decontaminate, edit_fingerprint, language, mixing, order_minhash, pseudonyms, quality, sharding, url_filter
+from orderpay.llm import (
+    decontaminate,
+    edit_fingerprint,
+    language,
+    mixing,
+    order_minhash,
+    pseudonyms,
+    quality,
+    repeats,
+    sharding,
+    url_filter,
+)
 from orderpay.sources.tables import read_table
 
 URL_RULES = [
@@ -84,3 +95,8 @@ def training_mixture(spark: SparkSession, tables: str) -> DataFrame:
     """All documents in a training order that keeps every source at its target weight."""
     docs = read_table(spark, tables, "documents").select("doc_id", "source", F.xxhash64("text").alias("text"))
     return mixing.mix(docs).drop("text")
+
+
+def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes or more that occur earlier."""
+    return repeats.remove_repeats(read_table(spark, tables, "documents"))
