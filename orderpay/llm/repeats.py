@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from orderpay.llm.suffix_array import Hashes, repeats_before, suffix_array
-from orderpay.llm.tables import in_bucket
+from orderpay.llm.tables import in_bucket, stored
 
 LENGTH = 100
 ANCHOR = 32
@@ -67,26 +67,23 @@ def segments(texts: list[bytes]) -> pd.DataFrame:
     places, hashes = anchors(data)
     lengths = np.array([len(t) for t in texts])
     ends = np.cumsum(lengths)
-    owner = np.repeat(np.arange(len(texts), dtype=np.int32), lengths)[: len(places)]
-    whole = np.zeros(len(data) + 1, np.int8)  # strings that don't run over the end of their text
-    np.add.at(whole, (ends - lengths)[lengths >= LENGTH], 1)
-    np.add.at(whole, (ends - LENGTH + 1)[lengths >= LENGTH], -1)
-    whole = np.cumsum(whole[: len(places)], dtype=np.int8).astype(bool)
-    cuts = np.flatnonzero((np.diff(places, prepend=-1) != 0) | (np.diff(owner, prepend=-1) != 0) | np.diff(whole, prepend=False))
-    firsts, sizes = cuts, np.diff(cuts, append=len(places)) - 1 + LENGTH
-    firsts, sizes = firsts[whole[cuts]], sizes[whole[cuts]]
-    # Running sums give the hash of any part; the inverse power brings it back to the same scale everywhere.
-    powers = np.full(len(data), FACTOR, np.uint64)
-    powers[0] = 1
-    np.multiply.accumulate(powers, out=powers)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(LETTERS[data] * powers)])
-    inverse = np.full(len(data), pow(FACTOR, -1, 2**64), np.uint64)
-    inverse[0] = 1
-    np.multiply.accumulate(inverse, out=inverse)
-    content = (sums[firsts + sizes] - sums[firsts]) * inverse[firsts] + sizes.astype(np.uint64)
+    begins = ends - lengths
+    fits = lengths >= LENGTH
+    # A segment ends where the anchor changes, and where strings would run over the end of their text.
+    turns = np.flatnonzero(places[1:] != places[:-1]) + 1
+    cuts = np.unique(np.concatenate([turns, begins[fits], (ends - LENGTH + 1)[fits]]))
+    cuts = cuts[cuts <= len(places)]
+    owner = np.searchsorted(ends, cuts, side="right")
+    whole = (cuts < len(places)) & (cuts + LENGTH <= ends[np.minimum(owner, len(texts) - 1)])
+    firsts, owner = cuts[whole], owner[whole]
+    sizes = np.diff(cuts, append=len(places))[whole] - 1 + LENGTH
+    content = sizes.astype(np.uint64)
+    for reach in range(0, 2 * LENGTH - ANCHOR, ANCHOR):  # parts of the segment, the last ones flush with its end
+        content = (content ^ hashes[firsts + np.minimum(reach, sizes - ANCHOR)]) * np.uint64(FACTOR)
+        content ^= content >> np.uint64(29)
     return pd.DataFrame({
-        "text": owner[firsts], "anchor": hashes[places[firsts]].view(np.int64), "content": content.view(np.int64),
-        "start": firsts - (ends - lengths)[owner[firsts]], "size": sizes,
+        "text": owner, "anchor": hashes[places[firsts]].view(np.int64), "content": content.view(np.int64),
+        "start": firsts - begins[owner], "size": sizes,
     })
 
 
@@ -134,7 +131,7 @@ def repeated_strings(rows: pd.DataFrame) -> pd.DataFrame:
     rows = rows.sort_values(["doc_id", "version", "start"], ignore_index=True)
     document = rows[["doc_id", "version"]].diff().ne(0).any(axis=1).cumsum().to_numpy(np.int64)
     sizes = rows["piece"].map(len).to_numpy(np.int64) + 1
-    text = np.frombuffer(b"\0".join([*rows["piece"], b"\0"]), np.uint8).astype(np.int64) + 2
+    text = np.frombuffer(b"\0".join([*rows["piece"], b"\0"]), np.uint8).astype(np.uint16) + np.uint16(2)
     ends = np.cumsum(sizes) - 1
     text[ends], text[-1] = 1, 0
     source = np.append(np.repeat(np.arange(len(rows)), sizes), len(rows) - 1)
@@ -172,7 +169,7 @@ def repeated_ranges(docs: DataFrame, rows: int) -> DataFrame:
     each = ["doc_id", "version"]
     cut = docs.mapInArrow(text_segments, "doc_id long, version int, anchor long, content long, start int, size int")
     often = cut.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    shared = cut.join(often, "anchor")
+    shared = stored(cut.join(often, "anchor"), "shared-segments")
     firsts = shared.groupBy("anchor", "content").agg(F.min(F.struct(*each, "start")).alias("first"), F.max("size").alias("size"))
     copies = shared.join(firsts.drop("size"), ["anchor", "content"]).where(F.struct(*each, "start") != F.col("first"))
     copies = copies.select(*each, "start", (F.col("start") + F.col("size")).alias("end"))

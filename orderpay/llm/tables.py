@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderpay.storage import checkpoint_root
+from orderpay.storage import checkpoint_root, work_path
 
 ROWS_PER_TASK = 20_000
 
@@ -18,6 +18,13 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Like :func:`saved`, as a compressed table, for what is large."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once a row, even where ``use`` needs it for every element of an array."""
     return F.transform(F.array(value), use)[0]
