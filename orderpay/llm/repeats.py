@@ -28,9 +28,9 @@ from orderpay.llm.tables import in_bucket, stored
 
 LENGTH = 100
 ANCHOR = 32
-BYTES_AT_ONCE = 2_000_000
+BYTES_AT_ONCE = 1_000_000
 PLACE_BITS = 24
-SEGMENTS_PER_SHARD = 5_000
+DOCUMENTS_PER_SHARD = 1_500
 LAST_ID = 2**63 - 1
 FACTOR = 0x9E3779B97F4A7C15
 LETTERS = np.random.default_rng(11).integers(0, 2**64, 256, dtype=np.uint64)
@@ -177,7 +177,7 @@ def repeated_ranges(docs: DataFrame, rows: int) -> DataFrame:
     several = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
     wanted = firsts.join(several, "anchor").select("anchor", "first.*", "size")
     piece = F.substring(F.col("text").cast("binary"), F.col("start") + 1, F.col("size")).alias("piece")
-    shard = in_bucket(rows // SEGMENTS_PER_SHARD + 1, "anchor").alias("shard")
+    shard = in_bucket(rows // DOCUMENTS_PER_SHARD + 1, "anchor").alias("shard")
     pieces = docs.join(wanted, each).select(shard, *each, "start", piece)
     partly = pieces.groupBy("shard").applyInPandas(repeated_strings, "doc_id long, version int, start int, end int")
     return copies.union(partly)
