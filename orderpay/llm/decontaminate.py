@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderpay.llm.tables import once, saved
+from orderpay.llm.tables import once, packed, saved
 
 WINDOW = 8  # template_windows doubles its reach three times
 MOST_SLOTS = 4
@@ -30,7 +30,13 @@ def template_words(text: Column) -> Column:
     counted = F.regexp_replace(named, r"(?<=\p{N})[.,](?=\p{N})", "")
     counted = F.regexp_replace(counted, r"(?<![\p{L}\p{N}])(?=\p{N})", NUMBER)
     counted = F.regexp_replace(counted, rf"({NUMBER}\p{{N}}+) ?(?=(?:{UNITS})(?![\p{{L}}\p{{N}}]))", f"$1 {UNIT}")
-    return F.split(F.lower(F.when(text.rlike(r"\p{N}"), counted).otherwise(named)), "[^\\p{L}\\p{N}\u0001-\u0003]+")
+    words = F.split(F.lower(F.when(text.rlike(r"\p{N}"), counted).otherwise(named)), "[^\\p{L}\\p{N}\u0001-\u0003]+")
+
+    def within(w: Column) -> Column:  # punctuation at either end leaves an empty word there
+        first = (w[0] == "").cast("int") + 1
+        return F.slice(w, first, F.greatest(F.size(w) - first + 1 - (F.element_at(w, -1) == "").cast("int"), F.lit(0)))
+
+    return once(words, within)
 
 
 def _joined(hashes: Column, reach: int) -> Column:
@@ -89,6 +95,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHAR
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
-    leaking = leaks(docs, benchmark).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    return docs.join(leaking, same, "left_anti")
+    leaking = leaks(docs, benchmark).select(F.col("doc_id").alias("leaking_id"), "text_hash").distinct()
+    keyed = packed(docs, doc_id=F.col("doc_id"), hash=F.xxhash64("text"))
+    same = F.col("doc_id").eqNullSafe(F.col("leaking_id")) & (F.col("hash") == F.col("text_hash"))
+    return keyed.join(leaking, same, "left_anti").select("row.*")

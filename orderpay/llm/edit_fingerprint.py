@@ -25,7 +25,7 @@ from pyspark.sql.types import DoubleType, StringType
 from orderpay.llm.near_groups import near_groups, text_keys
 
 SLOTS = 128
-BAND = 8
+BAND = 4  # near_duplicates reads a band as one 32-bit number
 LONGEST_WALK = 1 << 40
 CHARS_AT_ONCE = 2_000_000
 END = 63
@@ -177,11 +177,14 @@ def edit_round_trip(docs: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group documents whose fingerprints agree in a band of slots and whose texts then prove alike.
 
+    Finds copies with few edits: after an edit, the walks of two texts may
+    stay out of step for long, so some copies with several edits are missed.
+
     Returns what :func:`orderpay.llm.near_groups.near_groups` returns.
     """
     @F.pandas_udf("array<bigint>")
     def bands(fingerprints: pd.Series) -> pd.Series:
-        slots = np.frombuffer(bytes.fromhex("".join(fingerprints)), "<i8").reshape(-1, SLOTS // BAND)
+        slots = np.frombuffer(bytes.fromhex("".join(fingerprints)), "<i4").astype(np.int64).reshape(-1, SLOTS // BAND)
         places = np.arange(SLOTS // BAND, dtype=np.int64) * np.int64(0x1E3779B97F4A7C15)
         return pd.Series(list(slots ^ places))
 

@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderpay.llm.tables import with_fields
+
 WORD = re.compile(r"[^\W\d_]+")
 UNDECIDED = "und"
 WORDS_AT_ONCE = 200_000
@@ -113,13 +115,13 @@ def fit(docs: DataFrame, sample: int = 10_000, words: int = 10_000, grams: int =
 
 
 def predictor(docs: DataFrame, model: LanguageModel) -> Callable[[str], Column]:
-    """A column function from a text to ``struct<lang, score>``. Every executor gets the model once."""
+    """A column function from a text to ``struct<lang_pred, score>``. Every executor gets the model once."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("struct<lang string, score double>")
+    @F.pandas_udf("struct<lang_pred string, score double>")
     def predict(text: pd.Series) -> pd.DataFrame:
         found = [shared.value.predict(t) for t in text]
-        return pd.DataFrame(found, columns=["lang", "score"])
+        return pd.DataFrame(found, columns=["lang_pred", "score"])
 
     return predict
 
@@ -129,5 +131,10 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``lang_pred`` is ``und`` and ``score`` 0 if the text is NULL or has no letter.
     """
-    found = docs.withColumn("_found", predictor(docs, model)("text"))
-    return found.withColumn("lang_pred", F.col("_found.lang")).withColumn("score", F.col("_found.score")).drop("_found")
+    return with_fields(docs, predictor(docs, model)("text"), ["lang_pred", "score"])
+
+
+def in_known_languages(docs: DataFrame, model: LanguageModel, least_score: float) -> DataFrame:
+    """The documents with letters whose language scores ``least_score`` or more, with all their columns."""
+    found = predictor(docs, model)("text")
+    return docs.where((found.getField("lang_pred") != UNDECIDED) & (found.getField("score") >= least_score))

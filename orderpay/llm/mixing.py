@@ -13,10 +13,10 @@ from __future__ import annotations
 
 import heapq
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderpay.llm.tables import numbered
+from orderpay.llm.tables import numbered, packed
 
 PERIOD = 1000
 BLOCK = 16
@@ -53,10 +53,6 @@ def one_period(slots: dict[str, int]) -> dict[str, list[int]]:
     return moments
 
 
-def _source() -> Column:
-    return F.coalesce(F.concat(F.lit("="), "source"), F.lit("no source"))
-
-
 def mix(docs: DataFrame, weights: dict[str | None, float] | None = None, flatten: float = 0.9, most_epochs: int = 4) -> DataFrame:
     """Place every document in the mixture, and some again, so that sources meet their weights.
 
@@ -66,12 +62,14 @@ def mix(docs: DataFrame, weights: dict[str | None, float] | None = None, flatten
     document is placed at least once. Sources that would run out before the
     last one start again, up to ``most_epochs`` times in all.
 
-    Returns ``docs`` with ``epoch`` (from 0), ``block`` (the moment, counted
-    over all sources) and ``place`` in the block; sorting by the last two
-    gives the training order. No documents give no rows.
+    Returns ``row`` (a document with all its columns), ``epoch`` (from 0),
+    ``block`` (the moment, counted over all sources) and ``place`` in the
+    block; sorting by the last two gives the training order. No documents
+    give no rows.
     """
-    keyed = docs.withColumn("_source", _source())
-    sizes = {r["_source"]: r["count"] for r in keyed.groupBy("_source").count().limit(PERIOD + 1).collect()}
+    source = F.coalesce(F.concat(F.lit("="), "source"), F.lit("no source"))
+    keyed = packed(docs, source=source, key=F.xxhash64("doc_id", "text"))
+    sizes = {r["source"]: r["count"] for r in keyed.groupBy("source").count().limit(PERIOD + 1).collect()}
     if weights is None:
         targets = {s: n**flatten for s, n in sizes.items()}
     else:
@@ -84,17 +82,21 @@ def mix(docs: DataFrame, weights: dict[str | None, float] | None = None, flatten
     end = max((turn * PERIOD + moments[s][k] for s, (turn, k) in zip(sizes, ends, strict=True)), default=0)
 
     plan = [(s, blocks[s], slots[s], moments[s]) for s in sizes]
-    plan = F.broadcast(docs.sparkSession.createDataFrame(plan, "_source string, _blocks long, _slots long, _moments array<int>"))
+    plan = F.broadcast(docs.sparkSession.createDataFrame(plan, "source string, blocks long, slots long, moments array<int>"))
     rows = sum(sizes.values())
-    key = F.xxhash64(F.col("doc_id"), F.col("text"))
-    placed = numbered(keyed.withColumn("_key", key), "_source", ["_key"], rows, "_number").join(plan, "_source")
-    own = F.floor(F.col("_number") / BLOCK)
-    last = F.least(F.floor((end // PERIOD + 1) * F.col("_slots") / F.col("_blocks")), F.lit(most_epochs - 1))
+    placed = numbered(keyed, "source", ["key"], rows, "number").join(plan, "source")
+    own = F.floor(F.col("number") / BLOCK)
+    last = F.least(F.floor((end // PERIOD + 1) * F.col("slots") / F.col("blocks")), F.lit(most_epochs - 1))
     times = placed.withColumn("epoch", F.explode(F.sequence(F.lit(0), last.cast("int"))))
-    turn = own + F.col("epoch") * F.col("_blocks")
-    moment = F.element_at("_moments", (turn % F.col("_slots") + 1).cast("int"))
+    turn = own + F.col("epoch") * F.col("blocks")
+    moment = F.element_at("moments", (turn % F.col("slots") + 1).cast("int"))
     return times.select(
-        *(F.col(c) for c in docs.columns), "epoch",
-        (F.floor(turn / F.col("_slots")) * PERIOD + moment).alias("block"),
-        (F.col("_number") % BLOCK).cast("int").alias("place"),
+        "row", "epoch",
+        (F.floor(turn / F.col("slots")) * PERIOD + moment).alias("block"),
+        (F.col("number") % BLOCK).cast("int").alias("place"),
     ).where(F.col("block") <= end)
+
+
+def in_training_order(docs: DataFrame) -> DataFrame:
+    """The mixture as documents with all their columns, sorted so that files hold them in training order."""
+    return mix(docs).orderBy("block", "place").select("row.*")

@@ -19,6 +19,7 @@ from pyspark.sql.types import ArrayType, LongType
 
 from orderpay.llm.alignment import labelled_shingles
 from orderpay.llm.near_groups import NO_ID, near_groups, text_keys
+from orderpay.llm.tables import packed
 
 SKETCHES = 16
 KEPT = 3
@@ -80,8 +81,7 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     Of rows that repeat both id and text, one stays.
     """
     keepers = near_duplicates(docs).groupBy("class_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("kept")).select("kept.*")
-    keepers = keepers.toDF("_id", "_hash")
-    keyed = docs.withColumn("_id", F.coalesce("doc_id", F.lit(NO_ID))).withColumn("_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
-    same = Window.partitionBy("_id", "_hash").orderBy(F.lit(0))
-    kept = keyed.join(keepers, ["_id", "_hash"]).withColumn("_copy", F.row_number().over(same)).where("_copy = 1")
-    return kept.select(docs.columns)
+    same = Window.partitionBy("doc_id", "text_hash").orderBy(F.lit(0))
+    keyed = packed(docs, doc_id=F.coalesce("doc_id", F.lit(NO_ID)), text_hash=F.xxhash64(F.coalesce("text", F.lit(""))))
+    kept = keyed.join(keepers, ["doc_id", "text_hash"]).withColumn("copy", F.row_number().over(same)).where("copy = 1")
+    return kept.select("row.*")

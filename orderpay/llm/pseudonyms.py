@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderpay.llm.tables import with_fields
+
 ROUNDS = 8
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
 
@@ -188,5 +190,4 @@ def without_personal_data(docs: DataFrame, key: str) -> DataFrame:
     def replace(text: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([(None, 0) if t is None else pseudonymise(t, secret) for t in text], columns=["text", "replaced"])
 
-    done = docs.withColumn("_done", replace("text"))
-    return done.withColumn("text", F.col("_done.text")).withColumn("replaced", F.col("_done.replaced")).drop("_done")
+    return with_fields(docs, replace("text"), ["text", "replaced"])

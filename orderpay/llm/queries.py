@@ -94,7 +94,7 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
 def training_mixture(spark: SparkSession, tables: str) -> DataFrame:
     """All documents in a training order that keeps every source at its target weight."""
     docs = read_table(spark, tables, "documents").select("doc_id", "source", F.xxhash64("text").alias("text"))
-    return mixing.mix(docs).drop("text")
+    return mixing.mix(docs).select("row.doc_id", "row.source", "epoch", "block", "place")
 
 
 def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:

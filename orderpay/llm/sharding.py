@@ -64,7 +64,7 @@ def _round(items: DataFrame, rows: int, shards: int) -> tuple[DataFrame, int]:
     return moved.drop("_queue", "_place"), sum(came)
 
 
-def linked_shards(items: DataFrame, shards: int, order: list[str], rounds: int = 4) -> DataFrame:
+def linked_shards(items: DataFrame, shards: int, order: list[str], rounds: int = 8) -> DataFrame:
     """Give every row a ``shard`` and a ``slot`` in it, so that equal values of ``link`` meet.
 
     The numbers of rows of any two shards differ by one at most, and slots

@@ -25,6 +25,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def packed(df: DataFrame, **extra: Column) -> DataFrame:
+    """All columns of ``df`` inside one, ``row``, beside ``extra``, so that no name can clash with theirs."""
+    return df.select(F.struct("*").alias("row"), *(c.alias(name) for name, c in extra.items()))
+
+
+def with_fields(df: DataFrame, result: Column, names: list[str]) -> DataFrame:
+    """``df`` with the named fields of the struct ``result``, in place of columns of the same names or behind the others."""
+    both = packed(df, result=result)
+    columns = [*df.columns, *(n for n in names if n not in df.columns)]
+    return both.select(*(F.col("result" if c in names else "row").getField(c).alias(c) for c in columns))
+
+
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once a row, even where ``use`` needs it for every element of an array."""
     return F.transform(F.array(value), use)[0]
