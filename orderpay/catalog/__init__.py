@@ -65,21 +65,21 @@ def declined_legitimate_orders_current_year(spark: SparkSession, tables: str) ->
 def declined_legitimate_by_state_method(spark: SparkSession, tables: str) -> DataFrame:
     """Report rows, distinct orders and value per state and payment method (2025)."""
     orders, payments = _tables(spark, tables)
-    pairs = reports.declined_legitimate_pairs(orders, payments, REPORT_YEAR, TZ)
+    pairs = reports.declined_legitimate_counts(orders, payments, REPORT_YEAR, TZ)
     return reports.report_by_state_method(pairs)
 
 
 def declined_legitimate_by_method_key(spark: SparkSession, tables: str) -> DataFrame:
     """The 2025 report per canonical payment method, whatever its spelling."""
     orders, payments = _tables(spark, tables)
-    pairs = reports.declined_legitimate_pairs(orders, payments, REPORT_YEAR, TZ)
+    pairs = reports.declined_legitimate_counts(orders, payments, REPORT_YEAR, TZ)
     return reports.report_by_method_key(pairs)
 
 
 def declined_legitimate_by_month(spark: SparkSession, tables: str) -> DataFrame:
     """Monthly trend of the report over all years."""
     orders, payments = _tables(spark, tables)
-    pairs = reports.declined_legitimate_pairs(orders, payments, reports.ALL_YEARS, TZ)
+    pairs = reports.declined_legitimate_counts(orders, payments, reports.ALL_YEARS, TZ)
     return reports.report_by_month(pairs, TZ)
 
 
@@ -202,6 +202,17 @@ def processing_lag_by_method(spark: SparkSession, tables: str) -> DataFrame:
     return pay.processing_lag_by_method(orders, payments)
 
 
+def repeat_declines_by_customer(spark: SparkSession, tables: str) -> DataFrame:
+    """Churn-risk candidates: customers with unflagged declines in several distinct months."""
+    orders, payments = _tables(spark, tables)
+    return pay.repeat_declines_by_customer(orders, payments, TZ)
+
+
+def next_method_after_decline(spark: SparkSession, tables: str) -> DataFrame:
+    """Which payment method follows an unflagged decline, and how often it is approved."""
+    return pay.next_method_after_decline(read_payments_table(spark, tables))
+
+
 def late_payments(spark: SparkSession, tables: str) -> DataFrame:
     """Attempts processed in a later calendar year than their order."""
     orders, payments = _tables(spark, tables)
@@ -278,6 +289,11 @@ def ingest_payments_fraud_key(spark: SparkSession, tables: str) -> DataFrame:
     return payments_feed.parse_payment_lines(read_payment_lines(spark, tables), fraud_flag_key="fraude")
 
 
+def ingest_payments_drop_malformed(spark: SparkSession, tables: str) -> DataFrame:
+    """Landed payments with the flag under ``fraude``, without the lines that lose data in parsing."""
+    return payments_feed.parse_in_mode(read_payment_lines(spark, tables), "DROPMALFORMED", fraud_flag_key="fraude")
+
+
 def ingest_orders_dated(spark: SparkSession, tables: str) -> DataFrame:
     """Landed order lines of dated feed files only."""
     return orders_feed.parse_order_lines(dated_files_only(read_order_lines(spark, tables), "pedidos"))

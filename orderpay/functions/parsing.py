@@ -18,8 +18,9 @@ DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # ISO date and time, ' ' or 'T' between them, optional fraction, optional zone.
 TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
-# Split on the separator only where an even number of double quotes follows.
-OUTSIDE_QUOTES = r'(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+
+# A noncharacter, which no text may contain, stands for separators outside quotes.
+BETWEEN_FIELDS = "\uffff"
 
 MONEY = "decimal(12,2)"
 
@@ -66,10 +67,11 @@ def split_outside_quotes(text: Column, sep: str = ";") -> Column:
     if len(sep) != 1 or sep == '"':
         raise ValueError("the separator must be one character other than a double quote")
     plain = F.split(text, re.escape(sep), -1)
-    quoted = F.transform(
-        F.split(text, re.escape(sep) + OUTSIDE_QUOTES, -1), lambda f: F.regexp_replace(f, '"', "")
+    # Every second piece between double quotes lies inside them; a last quote without a partner opens one more.
+    pieces = F.transform(
+        F.split(text, '"', -1), lambda piece, i: F.when(i % 2 == 0, F.translate(piece, sep, BETWEEN_FIELDS)).otherwise(piece)
     )
-    return F.when(F.instr(text, '"') == 0, plain).otherwise(quoted)
+    return F.when(F.instr(text, '"') == 0, plain).otherwise(F.split(F.array_join(pieces, ""), BETWEEN_FIELDS, -1))
 
 
 def evaluated_once(df: DataFrame, *columns: Column) -> DataFrame:

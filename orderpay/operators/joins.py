@@ -14,7 +14,7 @@ is one row before any join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderpay.operators.filters import with_id
@@ -67,19 +67,15 @@ def explode_attribute(df: DataFrame, attribute: str) -> DataFrame:
     return df.select(*rest, values).select(*rest, F.col("_item.v").alias(attribute))
 
 
+def order_value() -> Column:
+    """Exact value of an order over its rows, to be used in a group of distinct ones; NULL if any factor is."""
+    total = F.col("valor_unitario") * F.col("quantidade")
+    return F.when(F.count_if(total.isNull()) == 0, F.sum(total)).cast("decimal(38,2)")
+
+
 def order_value_per_id(orders: DataFrame) -> DataFrame:
     """Exact value per order id over its distinct rows (exact repeats count once).
 
     NULL when any distinct row of the order has a NULL factor.
     """
-    total = F.col("valor_unitario") * F.col("quantidade")
-    return (
-        with_id(orders)
-        .distinct()
-        .groupBy("id_pedido")
-        .agg(
-            F.when(F.count_if(total.isNull()) == 0, F.sum(total))
-            .cast("decimal(38,2)")
-            .alias("order_value")
-        )
-    )
+    return with_id(orders).distinct().groupBy("id_pedido").agg(order_value().alias("order_value"))

@@ -10,8 +10,8 @@ hot keys are found explicitly and salted:
    a frequent-items sketch (``approx_top_k``, kept per task and merged, so no
    rows are shuffled). A key is hot when its estimated rows exceed one task's
    fair share (all rows divided by ``partitions``); it gets as many salts as
-   fair shares it holds. At most ``top`` (1000) keys come back, so the
-   table is small by construction and is broadcast. It is written once to
+   fair shares it holds. No more keys than tasks can exceed a fair share, so
+   the table is small by construction and is broadcast. It is written once to
    the checkpoint folder, so both sides of the join see exactly the same
    keys and salts.
 2. ``salted_join`` gives each large-side row of a hot key a salt from a hash of
@@ -33,45 +33,22 @@ from orderpay.storage import checkpoint_root
 
 SALT = "_salt"
 SALTS = "_salts"
-
-# Salting is skipped when the large side reads fewer than SMALL_INPUT_FILES
-# files holding less than the session setting MIN_INPUT_CONF (default 1 GiB)
-# in all: such an input spans only a few tasks, so no key can overload one.
-MIN_INPUT_CONF = "orderpay.skew.minInputBytes"
-DEFAULT_MIN_INPUT = 1 << 30
-SMALL_INPUT_FILES = 200
-
-
-def small_input(df: DataFrame) -> bool:
-    """Whether ``df`` reads fewer than 200 files with less than the configured bytes in all."""
-    limit = int(df.sparkSession.conf.get(MIN_INPUT_CONF, str(DEFAULT_MIN_INPUT)))
-    files = df.inputFiles()
-    if limit <= 0 or not files or len(files) >= SMALL_INPUT_FILES:
-        return False
-    jvm = df.sparkSession.sparkContext._jvm
-    conf = df.sparkSession.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for name in files:
-        path = jvm.org.apache.hadoop.fs.Path(name)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-        if total >= limit:
-            return False
-    return True
-
+MOST_TRACKED = 1_000_000  # the most that approx_top_k accepts
 
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(
-    df: DataFrame, key: str, partitions: int | None = None, top: int = 1000, tracked: int = 65_536
-) -> DataFrame:
+def hot_keys(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
     """Keys of ``df`` holding more than one task's fair share of rows, with their salt counts.
 
-    Returns ``key, _salts`` for at most ``top`` keys (NULL excluded).
+    Returns ``key, _salts`` (NULL excluded). No more keys than partitions can
+    exceed a fair share, so the sketch reports that many and tracks enough
+    items to place each of them.
     """
     parts = partitions or _partitions(df)
-    sketch = F.call_function("approx_top_k", F.col(key), F.lit(top), F.lit(tracked))
+    tracked = min(MOST_TRACKED, max(10_000, 20 * parts))
+    sketch = F.call_function("approx_top_k", F.col(key), F.lit(min(parts, tracked)), F.lit(tracked))
     stats = df.agg(F.count(F.lit(1)).alias("_n"), sketch.alias("_top"))
     items = stats.select("_n", F.explode("_top").alias("_t")).select(
         F.col("_t.item").alias(key), F.col("_t.count").alias("_est"), "_n"
@@ -88,7 +65,7 @@ def fixed(hot: DataFrame) -> DataFrame:
     Both sides of a salted join must see the same keys and salt counts. The
     sketch's estimates can differ between two computations (partial sketches
     merge in arrival order), so the table is materialized once rather than
-    trusted to be computed once. It holds at most ``top`` rows.
+    trusted to be computed once. It holds at most one row for each partition.
     """
     checkpoint_root(hot.sparkSession)
     return hot.checkpoint()
@@ -107,20 +84,6 @@ def _replicate_small(small: DataFrame, key: str, hot: DataFrame) -> DataFrame:
     return tagged.withColumn(SALT, F.explode(salts)).drop(SALTS)
 
 
-def _plain_join(small: DataFrame, large: DataFrame, key: str, how: str) -> DataFrame:
-    """The join without salts, with the columns (and a zero ``_salt``) of the salted one."""
-    small_cols = [c for c in small.columns if c != key]
-    large_cols = [c for c in large.columns if c != key]
-    zero = F.lit(0).alias(SALT)
-    if how == "inner":
-        return small.join(large, key).select(key, zero, *small_cols, *large_cols)
-    if how == "large_left":
-        return large.join(small, key, "left").select(key, zero, *large_cols, *small_cols)
-    if how == "large_anti":
-        return large.join(small.select(key), key, "left_anti").select(*large.columns)
-    raise ValueError(f"unsupported join type {how}")
-
-
 def salted_join(
     small: DataFrame,
     large: DataFrame,
@@ -135,12 +98,8 @@ def salted_join(
     ``large_left`` (every large row, with small's columns where the key
     matches, and ``_salt``) or ``large_anti`` (large rows whose key is absent
     from small, large's columns only). ``salt_from`` are the large-side columns hashed into the salt (all
-    by default). NULL keys never match and should be removed before. When
-    ``hot`` is not given and the large side's input is small (see
-    :func:`small_input`), the join runs without salts.
+    by default). NULL keys never match and should be removed before.
     """
-    if hot is None and small_input(large):
-        return _plain_join(small, large, key, how)
     hot = fixed(hot_keys(large, key) if hot is None else hot)
     salted = _salt_large(large, key, hot, salt_from)
     replicated = _replicate_small(small, key, hot)

@@ -21,15 +21,14 @@ def file_inventory(order_lines: DataFrame, payment_lines: DataFrame) -> DataFram
     """
 
     def per_file(lines: DataFrame, feed: str) -> DataFrame:
-        first = F.max(F.when(F.col("line_number") == 1, F.col("line")))
+        header = without_trailing_cr(F.regexp_replace(F.col("line"), "^" + BYTE_ORDER_MARK, "")) == F.lit(ORDER_HEADER)
         files = lines.groupBy("file_path").agg(
             F.count(F.lit(1)).alias("lines"),
-            first.alias("_first"),
+            F.max(F.when(F.col("line_number") == 1, header)).alias("_header_ok"),
             F.max("arrived_at").alias("arrived_at"),
         )
         if feed == "pedidos":
-            header = without_trailing_cr(F.regexp_replace(F.col("_first"), "^" + BYTE_ORDER_MARK, ""))
-            header_ok = F.coalesce(header == F.lit(ORDER_HEADER), F.lit(False))
+            header_ok = F.coalesce("_header_ok", F.lit(False))
         else:
             header_ok = F.lit(None).cast("boolean")
         day_text = F.regexp_extract(file_name(F.col("file_path")), r"([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)

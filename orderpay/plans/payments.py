@@ -8,7 +8,7 @@ needed, payments are aggregated per order before the join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderpay.functions.columns import (
@@ -30,6 +30,7 @@ from orderpay.operators.joins import (
     join_payments,
     order_attribute_sets,
     order_ids,
+    order_value,
     order_value_per_id,
     payments_without_order,
 )
@@ -82,22 +83,71 @@ def never_approved_legitimate(
 ) -> DataFrame:
     """Lost sales: report orders of ``year`` with no approved payment at all.
 
-    Everything is reduced to one row per order id before it is joined.
+    One aggregate per order id over the payments finds the candidates, and
+    only their order rows are compared and priced.
     """
-    legit = (
-        with_id(payments)
-        .where(declined() & not_flagged())
-        .groupBy("id_pedido")
-        .agg(F.count(F.lit(1)).alias("declined_attempts"))
+    attempts = with_id(payments).groupBy("id_pedido").agg(
+        F.count_if(declined() & not_flagged()).alias("declined_attempts"),
+        F.count_if(F.col("status")).alias("approved"),
+    )
+    lost = attempts.where("declined_attempts > 0 AND approved = 0").drop("approved")
+    theirs = with_id(orders).join(lost, "id_pedido")
+    in_year = F.count_if(year_range("data_criacao", year, tz)) > 0
+    priced = theirs.distinct().groupBy("id_pedido", "declined_attempts").agg(order_value().alias("order_value"), in_year.alias("_in_year"))
+    return priced.where("_in_year").drop("_in_year")
+
+
+def repeat_declines_by_customer(orders: DataFrame, payments: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Customers whose orders were declined without a fraud flag in two or more distinct months.
+
+    Declines of an order are first reduced to one row a month, so repeats
+    change nothing and a burst of attempts stays small.
+    """
+    timed = with_id(payments).where(declined() & not_flagged() & F.col("data_processamento").isNotNull())
+    monthly = timed.groupBy("id_pedido", month_start("data_processamento", tz).alias("month")).agg(
+        F.min("data_processamento").alias("first"), F.max("data_processamento").alias("last")
     )
-    in_year = order_ids(orders.where(year_range("data_criacao", year, tz)))
-    approved = order_ids(payments.where(F.col("status")))
+    owners = with_id(orders).where("id_cliente IS NOT NULL").select("id_pedido", "id_cliente").distinct()
     return (
-        legit.join(in_year, "id_pedido", "left_semi")
-        .join(approved, "id_pedido", "left_anti")
-        .join(order_value_per_id(orders), "id_pedido", "left")
-        .select("id_pedido", "declined_attempts", "order_value")
+        monthly.join(owners, "id_pedido")
+        .groupBy("id_cliente")
+        .agg(
+            F.count_distinct("month").alias("months"),
+            F.count_distinct("id_pedido").alias("orders"),
+            F.min("first").alias("first_declined"),
+            F.max("last").alias("last_declined"),
+        )
+        .where("months >= 2")
+    )
+
+
+def next_method_after_decline(payments: DataFrame) -> DataFrame:
+    """How often each payment method follows an unflagged decline on the same order, and is approved.
+
+    The next attempts are those at the earliest later time. An order may
+    have very many attempts, so times are put in order hour by hour; the last
+    time of an hour is followed by the first of the next hour that has any.
+    """
+    each = with_id(payments).where(F.col("data_processamento").isNotNull()).distinct()
+    each = each.withColumnRenamed("data_processamento", "time").withColumn("hour", F.date_trunc("hour", "time"))
+    times = each.select("id_pedido", "hour", "time").distinct()
+    hours = times.groupBy("id_pedido", "hour").agg(F.min("time").alias("first"))
+    hours = hours.withColumn("then", F.lead("first").over(Window.partitionBy("id_pedido").orderBy("hour"))).drop("first")
+    within = F.lead("time").over(Window.partitionBy("id_pedido", "hour").orderBy("time"))
+    follows = times.join(hours, ["id_pedido", "hour"]).select("id_pedido", "time", F.coalesce(within, "then").alias("next_time"))
+
+    declines = each.where(declined() & not_flagged()).groupBy("id_pedido", "time", F.col("forma_pagamento").alias("declined_method")).agg(
+        F.count(F.lit(1)).alias("declines")
+    )
+    attempts = each.groupBy("id_pedido", F.col("time").alias("next_time"), F.col("forma_pagamento").alias("next_method")).agg(
+        F.count(F.lit(1)).alias("attempts"), F.count("status").alias("decided"), F.count_if(F.col("status")).alias("approved")
+    )
+    pairs = declines.join(follows, ["id_pedido", "time"]).join(attempts, ["id_pedido", "next_time"])
+    sums = pairs.groupBy("declined_method", "next_method").agg(
+        F.sum(F.col("declines") * F.col("attempts")).alias("pairs"),
+        *(F.sum(F.col("declines") * F.col(c)).alias(c) for c in ("decided", "approved")),
     )
+    return sums.withColumn("approval_rate", F.try_divide(F.col("approved").cast("double"), F.col("decided")))
 
 
 def _timed_pairs(orders: DataFrame, payments: DataFrame) -> DataFrame:

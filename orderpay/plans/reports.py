@@ -12,12 +12,12 @@ rows that can end up in the report.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderpay.functions.columns import calendar_year, method_key, month_start
 from orderpay.operators.aggregates import customer_spend, sort_status_pairs, status_pairs
-from orderpay.operators.filters import created_in_year, declined_legitimate
+from orderpay.operators.filters import created_in_year, declined_legitimate, with_id
 from orderpay.operators.joins import join_payments
 from orderpay.operators.projections import with_order_total
 from orderpay.operators.ranking import top_k
@@ -32,6 +32,12 @@ def _unique(names: tuple[str, ...]) -> list[str]:
     return list(dict.fromkeys(names))
 
 
+def _in_year(orders: DataFrame, year: int | str | None, tz: str | None) -> DataFrame:
+    if year == ALL_YEARS:
+        return orders.where(F.col("data_criacao").isNotNull())
+    return created_in_year(orders, year, tz)
+
+
 def declined_legitimate_pairs(
     orders: DataFrame,
     payments: DataFrame,
@@ -52,10 +58,7 @@ def declined_legitimate_pairs(
     salt drawn from their method, time and amount; ``keep_salt`` keeps it as
     ``_salt`` for tie-breaking in a sort.
     """
-    if year == ALL_YEARS:
-        kept = orders.where(F.col("data_criacao").isNotNull())
-    else:
-        kept = created_in_year(orders, year, tz)
+    kept = _in_year(orders, year, tz)
     if "valor_total" not in kept.columns:
         kept = with_order_total(kept)
     kept = kept.select(*_unique(("id_pedido", "uf", "valor_total", "data_criacao", *extra)))
@@ -98,33 +101,57 @@ def declined_legitimate_all_years(orders: DataFrame, payments: DataFrame, tz: st
     )
 
 
-def report_by_state_method(report: DataFrame) -> DataFrame:
-    """Report rows, distinct orders and value per state and method, both as given."""
-    return report.groupBy("uf", "forma_pagamento").agg(
-        F.count(F.lit(1)).alias("report_rows"),
+def declined_legitimate_counts(
+    orders: DataFrame,
+    payments: DataFrame,
+    year: int | str | None = 2025,
+    tz: str | None = "UTC",
+    extra: tuple[str, ...] = (),
+) -> DataFrame:
+    """Report rows counted instead of listed: one row per order row and method, with ``attempts``.
+
+    Summaries need no pairs. Payments are counted per order and method before
+    the join, so an order with very many attempts is a few rows.
+    """
+    kept = with_order_total(_in_year(orders, year, tz)).select(
+        *_unique(("id_pedido", "uf", "valor_total", "data_criacao", *extra))
+    )
+    attempts = with_id(declined_legitimate(payments)).groupBy("id_pedido", "forma_pagamento").agg(
+        F.count(F.lit(1)).alias("attempts")
+    )
+    return with_id(kept).join(attempts, "id_pedido")
+
+
+def _summary() -> list[Column]:
+    """Report rows, distinct orders and exact value of rows that stand for ``attempts`` report rows each."""
+    return [
+        F.sum("attempts").alias("report_rows"),
         F.count_distinct("id_pedido").alias("orders"),
-        F.sum("valor_total").cast("decimal(38,2)").alias("valor_total"),
+        F.sum(F.col("valor_total") * F.col("attempts")).cast("decimal(38,2)").alias("valor_total"),
+    ]
+
+
+def report_by_state_method(counts: DataFrame) -> DataFrame:
+    """Report rows, distinct orders and value per state and method, both as given."""
+    return counts.groupBy("uf", "forma_pagamento").agg(
+        *_summary()
     )
 
 
-def report_by_method_key(report: DataFrame) -> DataFrame:
+def report_by_method_key(counts: DataFrame) -> DataFrame:
     """Report rows, distinct orders and value per canonical payment method (spellings folded)."""
-    return report.groupBy(method_key().alias("method_key")).agg(
-        F.count(F.lit(1)).alias("report_rows"),
-        F.count_distinct("id_pedido").alias("orders"),
-        F.sum("valor_total").cast("decimal(38,2)").alias("valor_total"),
+    return counts.groupBy(method_key().alias("method_key")).agg(
+        *_summary()
     )
 
 
-def report_by_month(pairs: DataFrame, tz: str = "UTC") -> DataFrame:
+def report_by_month(counts: DataFrame, tz: str = "UTC") -> DataFrame:
     """Report rows, distinct orders and value per calendar month of order creation."""
     return (
-        pairs.withColumn("mes", month_start("data_criacao", tz))
+        counts.withColumn("mes", month_start("data_criacao", tz))
         .groupBy("mes")
         .agg(
-            F.count(F.lit(1)).alias("report_rows"),
-            F.count_distinct("id_pedido").alias("orders"),
-            F.sum("valor_total").cast("decimal(38,2)").alias("valor_total"),
+            *_summary(),
         )
     )
 
@@ -132,10 +159,8 @@ def report_by_month(pairs: DataFrame, tz: str = "UTC") -> DataFrame:
 def top_report_customers(orders: DataFrame, payments: DataFrame, year: int = 2025, k: int = 10,
                          tz: str = "UTC") -> DataFrame:
     """The k customers with the most report value; each report row counts once."""
-    pairs = declined_legitimate_pairs(orders, payments, year, tz, extra=("id_cliente",))
-    spend = pairs.groupBy("id_cliente").agg(
-        F.sum("valor_total").cast("decimal(38,2)").alias("valor_total")
-    )
+    pairs = declined_legitimate_counts(orders, payments, year, tz, extra=("id_cliente",))
+    spend = pairs.groupBy("id_cliente").agg(_summary()[-1])
     return top_k(spend, k=k)
 
 

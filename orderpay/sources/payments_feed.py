@@ -2,13 +2,13 @@
 
 Keys bind by exact name to the fixed nested payment schema (never inferred).
 ``from_json`` keeps the fields that parse when another field has the wrong
-JSON type, so a bad value costs only its own field; a line that is not a
-JSON object gives a row of NULLs.
+JSON type, so a bad value costs only its own field; a line that is not exactly
+one valid JSON object gives a row of NULLs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderpay.functions.parsing import (
@@ -22,7 +22,9 @@ from orderpay.sources.landed import dated_files_only, read_landed_files
 from orderpay.sources.orders_feed import fail_on_reason
 
 TOP_KEYS = PAYMENT_COLUMNS
-FRAUD_KEYS = ("status_fraude", "score_fraude")
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Reasons for which a line loses data; a key that isn't read loses none.
+LOSING = ("malformed", "bad_type")
 
 
 def _wire_schema(fraud_flag_key: str, fraud_score_key: str) -> str:
@@ -39,6 +41,16 @@ def payment_data_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_text", without_trailing_cr(F.col("line"))).where(F.col("_text") != "")
 
 
+def _one_object(text: Column, schema: str) -> Column:
+    """The text as one JSON object under ``schema``, NULL if it isn't exactly one.
+
+    The parser stops after the first value of a text. As an element of an
+    array with a null behind it, a line shows whether it is one value or more.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"ARRAY<STRUCT<{schema}>>", STRICT_JSON)
+    return F.transform(F.array(parsed), lambda a: F.when((F.size(a) == 2) & a[1].isNull(), a[0]))[0]
+
+
 def with_parsed_json(data: DataFrame, fraud_flag_key: str = "status_fraude",
                      fraud_score_key: str = "score_fraude") -> DataFrame:
     """Add ``_json``, the line parsed once under the wire schema.
@@ -47,7 +59,7 @@ def with_parsed_json(data: DataFrame, fraud_flag_key: str = "status_fraude",
     fields are taken from it (Spark does not inline an expensive expression
     into several references).
     """
-    return data.withColumn("_json", F.from_json(F.col("_text"), _wire_schema(fraud_flag_key, fraud_score_key)))
+    return data.withColumn("_json", _one_object(F.col("_text"), _wire_schema(fraud_flag_key, fraud_score_key)))
 
 
 def typed_payment_columns(fraud_flag_key: str = "status_fraude", fraud_score_key: str = "score_fraude") -> list:
@@ -87,23 +99,26 @@ def parse_payment_lines(
     return parsed.select(*keep, *typed_payment_columns(fraud_flag_key, fraud_score_key))
 
 
-def payment_line_problems(lines: DataFrame) -> DataFrame:
+def payment_line_problems(lines: DataFrame, fraud_flag_key: str = "status_fraude",
+                          fraud_score_key: str = "score_fraude") -> DataFrame:
     """Every data line with its typed columns and ``reason``: NULL when the line is good.
 
     The first reason that applies wins: ``malformed`` (not one JSON object),
     ``bad_type`` (a schema key whose value the parser turns into NULL although
     it is not JSON null), ``unknown_key`` (a key outside the schema at the top
-    level or inside ``avaliacao_fraude``). Missing keys are not errors.
+    level or inside ``avaliacao_fraude``, where the given names of flag and
+    score are the schema). Missing keys are not errors.
     """
+    known_fraud_keys = (fraud_flag_key, fraud_score_key)
     text_schema = ", ".join(f"`{k}` STRING" for k in TOP_KEYS)
-    fraud_text_schema = ", ".join(f"`{k}` STRING" for k in FRAUD_KEYS)
+    fraud_text_schema = ", ".join(f"`{k}` STRING" for k in known_fraud_keys)
     parsed = evaluated_once(
         payment_data_lines(lines),
-        F.from_json(F.col("_text"), _wire_schema("status_fraude", "score_fraude")).alias("_json"),
+        _one_object(F.col("_text"), _wire_schema(*known_fraud_keys)).alias("_json"),
         F.from_json(F.col("_text"), text_schema).alias("_raw"),
         F.json_object_keys(F.col("_text")).alias("_keys"),
     )
-    data = parsed.select("*", *typed_payment_columns()).withColumn(
+    data = parsed.select("*", *typed_payment_columns(*known_fraud_keys)).withColumn(
         "_raw_fraud", F.from_json(F.col("_raw").getField("avaliacao_fraude"), fraud_text_schema)
     )
     raw = F.col("_raw")
@@ -126,19 +141,19 @@ def payment_line_problems(lines: DataFrame) -> DataFrame:
         | (
             typed_fraud.isNotNull()
             & (
-                lost(raw_fraud.getField("status_fraude"), typed_fraud.getField("status_fraude"))
-                | lost(raw_fraud.getField("score_fraude"), typed_fraud.getField("score_fraude"))
+                lost(raw_fraud.getField(fraud_flag_key), typed_fraud.getField("status_fraude"))
+                | lost(raw_fraud.getField(fraud_score_key), typed_fraud.getField("score_fraude"))
             )
         )
     )
     top_allowed = F.array(*[F.lit(k) for k in TOP_KEYS])
-    fraud_allowed = F.array(*[F.lit(k) for k in FRAUD_KEYS])
+    fraud_allowed = F.array(*[F.lit(k) for k in known_fraud_keys])
     unknown = (F.size(F.array_except(keys, top_allowed)) > 0) | (
         typed_fraud.isNotNull()
         & F.coalesce(F.size(F.array_except(fraud_keys, fraud_allowed)) > 0, F.lit(False))
     )
     reason = (
-        F.when(keys.isNull(), F.lit("malformed"))
+        F.when(F.col("_json").isNull(), F.lit("malformed"))
         .when(bad_type, F.lit("bad_type"))
         .when(unknown, F.lit("unknown_key"))
     )
@@ -167,7 +182,8 @@ def read_payments(
 
     ``mode`` says what happens to a line that does not fit the schema:
     ``PERMISSIVE`` keeps it (NULL fields, or all NULL when it is not JSON),
-    ``DROPMALFORMED`` drops it, ``FAILFAST`` fails the query.
+    ``DROPMALFORMED`` drops it, ``FAILFAST`` fails the query. A key that isn't
+    read never makes a line unfit.
     ``whole_files=False`` reads line by line, for files too large for one
     task's memory. A missing path raises before any job runs.
     """
@@ -176,7 +192,14 @@ def read_payments(
         lines = dated_files_only(lines, "pagamentos")
     if mode == "PERMISSIVE":
         return parse_payment_lines(lines, fraud_flag_key, fraud_score_key)
-    judged = payment_line_problems(lines)
+    return parse_in_mode(lines, mode, fraud_flag_key, fraud_score_key)
+
+
+def parse_in_mode(lines: DataFrame, mode: str, fraud_flag_key: str = "status_fraude",
+                  fraud_score_key: str = "score_fraude") -> DataFrame:
+    """Typed payments of the lines that fit; others are dropped or fail the query (see :func:`read_payments`)."""
+    judged = payment_line_problems(lines, fraud_flag_key, fraud_score_key)
+    judged = judged.withColumn("reason", F.when(F.col("reason").isin(*LOSING), F.col("reason")))
     if mode == "DROPMALFORMED":
         return judged.where(F.col("reason").isNull()).select(*PAYMENT_COLUMNS)
     if mode == "FAILFAST":

@@ -26,7 +26,6 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
-        .config("orderpay.skew.minInputBytes", "0")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -38,34 +38,32 @@ def _report(spark, orders, payments, year=2025, tz="UTC"):
     return reports.declined_legitimate_report(_orders(spark, orders), _payments(spark, payments), year, tz)
 
 
-def test_order_total_is_exact(spark):
-    rows = [_order("a", "10.00", 2), _order("b", "5.50", 3), _order("c", "100.00", 1), _order("d", "19.99", 3),
-            _order("e", "1.00", None), _order("f", None, 4)]
-    df = projections.with_order_total(_orders(spark, rows))
+@pytest.mark.parametrize("price,quantity,total", [
+    ("0.07", 3, "0.21"),  # no binary fractions
+    ("99999999.99", 500, "49999999995.00"),  # larger than the price column holds
+    ("-12.34", 2, "-24.68"),  # a refund
+    ("8.15", 0, "0.00"),
+    ("8.15", None, None),
+    (None, 7, None),
+])
+def test_order_total_is_exact(spark, price, quantity, total):
+    df = projections.with_order_total(_orders(spark, [_order(price=price, qty=quantity)]))
     assert df.schema["valor_total"].dataType.simpleString() == "decimal(33,2)"
-    got = {r.id_pedido: r.valor_total for r in df.collect()}
-    assert got == {"a": Decimal("20.00"), "b": Decimal("16.50"), "c": Decimal("100.00"),
-                   "d": Decimal("59.97"), "e": None, "f": None}
-
-
-def test_report_example_in_report_order(spark):
-    march = dt.datetime(2025, 3, 10, 9, 0, tzinfo=UTC)
-    cases = [  # uf, method, price, status, flag-or-None (struct kept, flag NULL when None)
-        ("RJ", "CARTAO_CREDITO", "5000.00", False, None), ("MA", "PIX", "500.00", False, None),
-        ("GO", "CARTAO_CREDITO", "2200.00", False, None), ("RS", "CARTAO_CREDITO", "2000.00", False, None),
-        ("RJ", "PIX", "700.00", False, None), ("SP", "BOLETO", "900.00", False, True),
-        ("BA", "PIX", "300.00", False, True), ("SP", "PIX", "150.00", True, None),
-        ("MG", "BOLETO", "80.00", True, None), ("PR", "CARTAO_CREDITO", "60.00", True, None),
+    assert df.first().valor_total == (None if total is None else Decimal(total))
+
+
+def test_report_order_puts_nulls_first_and_compares_code_points(spark):
+    """State, then method, then order time, then id, each ascending; lower case follows upper case."""
+    noon, later = dt.datetime(2025, 8, 2, 12, tzinfo=UTC), dt.datetime(2025, 8, 2, 12, 0, 1, tzinfo=UTC)
+    orders = [
+        _order("z", when=noon, uf="AC"), _order("y", when=later, uf="AC"), _order("x", when=noon, uf="AC"),
+        _order("w", when=noon, uf=None), _order("v", when=noon, uf="ac"), _order("u", when=noon, uf=" AC"),
+    ]
+    payments = [_payment(o[0]) for o in orders] + [_payment("y", method=None), _payment("y", method="BOLETO")]
+    got = [(r.id_pedido, r.forma_pagamento) for r in _report(spark, orders, payments).collect()]
+    assert got == [
+        ("w", "PIX"), ("u", "PIX"), ("y", None), ("y", "BOLETO"), ("x", "PIX"), ("z", "PIX"), ("y", "PIX"), ("v", "PIX"),
     ]
-    orders, payments = [], []
-    for i, (uf, method, price, status, flag) in enumerate(cases):
-        oid = f"00000000-0000-0000-0000-00000000000{i}"
-        orders.append(_order(oid, price, 1, march + dt.timedelta(days=i), uf, 100 + i))
-        payments.append((oid, method, Decimal(price), status, march, (flag, None)))
-    got = [(r.uf, r.forma_pagamento, r.valor_total) for r in _report(spark, orders, payments).collect()]
-    assert got == [("GO", "CARTAO_CREDITO", Decimal("2200.00")), ("MA", "PIX", Decimal("500.00")),
-                   ("RJ", "CARTAO_CREDITO", Decimal("5000.00")), ("RJ", "PIX", Decimal("700.00")),
-                   ("RS", "CARTAO_CREDITO", Decimal("2000.00"))]
 
 
 @pytest.mark.parametrize("payment,expected", [

@@ -59,33 +59,3 @@ def test_hot_order_rows_spread_over_tasks(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     # 20,000 joined rows of the hot key (10,000 rows x 2 matches) would sit in one task without salts
     assert sizes[-1] < 12_000
-
-
-def test_small_inputs_skip_salting_with_the_same_rows(spark, data_dir):
-    from orderpay import catalog
-
-    tables = f"{data_dir}/sf0.01"
-    salted = catalog.declined_legitimate_orders(spark, tables)
-    spark.conf.set("orderpay.skew.minInputBytes", str(1 << 30))
-    try:
-        plain = catalog.declined_legitimate_orders(spark, tables)
-        assert "approx_top_k" not in plain._jdf.queryExecution().toString()
-        _same(plain, salted)
-        assert [tuple(r) for r in plain.collect()] == [tuple(r) for r in salted.collect()]
-    finally:
-        spark.conf.set("orderpay.skew.minInputBytes", "0")
-
-
-def test_small_input_rule(spark, data_dir):
-    from orderpay.operators.skew import small_input
-
-    payments = spark.read.parquet(f"{data_dir}/sf0.01/pagamentos.parquet")
-    assert small_input(payments) is False  # the test session sets the threshold to 0
-    spark.conf.set("orderpay.skew.minInputBytes", str(1 << 30))
-    try:
-        assert small_input(payments) is True
-        spark.conf.set("orderpay.skew.minInputBytes", "1024")
-        assert small_input(payments) is False
-        assert small_input(spark.range(10)) is False  # no files: size unknown, so salting stays on
-    finally:
-        spark.conf.set("orderpay.skew.minInputBytes", "0")
