@@ -35,10 +35,12 @@ def near_groups(docs: DataFrame, keyed: DataFrame) -> DataFrame:
 
     ``keyed`` holds ``doc_id`` and ``text_hash`` as :func:`text_keys` gives
     them, and ``keys``: near copies are expected to share one of these
-    numbers. All texts with a key are compared with one of them, the least
-    by hash, so a key of many documents costs as many comparisons, not their
-    square; texts that share several keys meet several such centres. What
-    the comparison confirms is linked, and linked texts form a class.
+    numbers. All texts with a key are compared with one of them, so a key of
+    many documents costs as many comparisons, not their square. That centre
+    is the text that meets most others over all its keys: an original shares
+    more keys with each of its copies than they share with each other. Texts
+    with several keys meet several centres. What the comparison confirms is
+    linked, and linked texts form a class.
 
     Returns ``doc_id``, ``text_hash`` and ``class_id`` (the least id of the
     class), one row for each row of ``keyed``. Texts without words are only
@@ -47,8 +49,12 @@ def near_groups(docs: DataFrame, keyed: DataFrame) -> DataFrame:
     keyed = saved(keyed)
     first = keyed.groupBy("text_hash").agg(F.min("doc_id").alias("doc_id"))
     members = keyed.select("text_hash", F.explode("keys").alias("key")).distinct()
-    centres = members.groupBy("key").agg(F.min("text_hash").alias("centre"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    pairs = members.join(centres, "key").where("text_hash != centre").select("text_hash", "centre").distinct()
+    shared = members.join(members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "key")
+    meets = shared.groupBy("text_hash").agg(F.sum("n").alias("meets"))
+    shared = saved(shared.join(meets, "text_hash").select("key", "text_hash", "meets"))
+    centres = shared.groupBy("key").agg(F.max(F.struct("meets", "text_hash")).alias("most"))
+    pairs = shared.join(centres, "key").select("text_hash", F.col("most.text_hash").alias("centre"))
+    pairs = pairs.where("text_hash != centre").distinct()
 
     texts = text_keys(docs)
     pairs = pairs.join(first, "text_hash").join(texts, ["doc_id", "text_hash"])
