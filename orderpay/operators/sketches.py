@@ -19,9 +19,13 @@ from pyspark.sql import functions as F
 
 
 def approx_distinct(df: DataFrame, group: str, value: str, alias: str, lg_k: int = 14) -> DataFrame:
-    """Estimated number of distinct non-NULL ``value`` per ``group`` (NULL group kept), as DOUBLE."""
+    """Estimated number of distinct non-NULL ``value`` per ``group`` (NULL group kept), as DOUBLE.
+
+    The sketch would skip empty text, so it gets hashes of the values.
+    """
+    hashed = F.when(F.col(value).isNotNull(), F.xxhash64(value))
     return df.groupBy(group).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col(value), lg_k)).cast("double").alias(alias)
+        F.hll_sketch_estimate(F.hll_sketch_agg(hashed, lg_k)).cast("double").alias(alias)
     )
 
 
@@ -46,7 +50,7 @@ def approx_quantiles(
 
 
 def heavy_hitters(
-    df: DataFrame, key: str, report_share: float = 0.0075, top: int = 200, tracked: int = 65_536
+    df: DataFrame, key: str, report_share: float = 0.0075, tracked: int = 65_536
 ) -> DataFrame:
     """Keys holding a large share of all rows, found in one pass over ``key``.
 
@@ -57,6 +61,7 @@ def heavy_hitters(
     returned as ``key, estimate, share, total_rows``; with the defaults every
     key holding 1% of the rows is returned and none holding less than 0.75%.
     """
+    top = min(tracked, int(1 / report_share) + 1)  # no more keys can hold that share
     sketch = F.call_function("approx_top_k", F.col(key), F.lit(top), F.lit(tracked))
     stats = df.agg(F.count(F.lit(1)).alias("total_rows"), sketch.alias("_top"))
     items = stats.select("total_rows", F.explode("_top").alias("_t")).select(

@@ -74,7 +74,9 @@ def fixed(hot: DataFrame) -> DataFrame:
 def _salt_large(large: DataFrame, key: str, hot: DataFrame, salt_from: list[Column] | None) -> DataFrame:
     cols = salt_from or [F.col(c) for c in large.columns]
     tagged = large.join(F.broadcast(hot), key, "left")
-    salt = F.when(F.col(SALTS).isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(*cols), F.col(SALTS)))
+    # Rows without a key match nothing and may go anywhere, so they are spread over all tasks.
+    salts = F.when(F.col(key).isNull(), F.lit(_partitions(large))).otherwise(F.coalesce(SALTS, F.lit(1)))
+    salt = F.pmod(F.xxhash64(*cols), salts)
     return tagged.withColumn(SALT, salt.cast("int")).drop(SALTS)
 
 

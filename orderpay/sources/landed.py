@@ -106,7 +106,7 @@ def read_landed_lines(spark: SparkSession, path: str, recursive: bool = True) ->
 
 
 def stream_landed_files(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, max_file_age: str = "3650d"
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, max_file_age: str = "36500000d"
 ) -> DataFrame:
     """A stream of the files landing under ``path``, as numbered lines.
 

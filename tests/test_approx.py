@@ -164,3 +164,10 @@ def test_group_of_only_null_customers_estimates_zero(spark):
 
     df = spark.createDataFrame([("XX", None), ("XX", None), ("SP", 1), (None, 2)], "uf string, id_cliente bigint")
     assert _by_key(approx_distinct(df, "uf", "id_cliente", "e"), "uf", "e") == {"XX": 0.0, "SP": 1.0, None: 1.0}
+
+
+def test_empty_text_counts_as_a_distinct_value(spark):
+    from orderpay.operators.sketches import approx_distinct
+
+    df = spark.createDataFrame([("g", ""), ("g", "a"), ("g", None), ("h", None)], "g string, v string")
+    assert {r.g: r.n for r in approx_distinct(df, "g", "v", "n").collect()} == {"g": pytest.approx(2), "h": 0}

@@ -59,3 +59,11 @@ def test_hot_order_rows_spread_over_tasks(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     # 20,000 joined rows of the hot key (10,000 rows x 2 matches) would sit in one task without salts
     assert sizes[-1] < 12_000
+
+
+def test_rows_without_a_key_are_spread_and_kept(spark):
+    large = spark.range(800).selectExpr("cast(null as string) AS key", "id AS v")
+    small = spark.createDataFrame([("a", 1), (None, 2)], "key string, s int")
+    joined = salted_join(small, large, "key", how="large_left").collect()
+    assert len(joined) == 800 and {r.s for r in joined} == {None}
+    assert len({r[SALT] for r in joined}) == int(spark.conf.get("spark.sql.shuffle.partitions"))
