@@ -349,8 +349,8 @@ def approx_order_value_quantiles(spark: SparkSession, tables: str) -> DataFrame:
 def approx_report_orders_by_state(spark: SparkSession, tables: str) -> DataFrame:
     """Estimated distinct orders per state in the 2025 report."""
     orders, payments = _tables(spark, tables)
-    pairs = reports.declined_legitimate_pairs(orders, payments, REPORT_YEAR, TZ)
-    return sketches.approx_distinct(pairs, "uf", "id_pedido", "orders_est")
+    counts = reports.declined_legitimate_counts(orders, payments, REPORT_YEAR, TZ)
+    return sketches.approx_distinct(counts, "uf", "id_pedido", "orders_est")
 
 
 def approx_hot_orders(spark: SparkSession, tables: str) -> DataFrame:

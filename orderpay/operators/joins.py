@@ -47,24 +47,9 @@ def orders_without_payments(orders: DataFrame, payments: DataFrame) -> DataFrame
     return with_id(orders).join(order_ids(payments), "id_pedido", "left_anti")
 
 
-def order_attribute_sets(orders: DataFrame, attribute: str) -> DataFrame:
-    """Per non-NULL order id, the set of distinct values of ``attribute`` (NULL kept as a value).
-
-    Grouping by the id alone leaves the result hash-partitioned on
-    ``id_pedido``, so a join with another per-order table or with payments
-    needs no further shuffle of this side; :func:`explode_attribute` turns the
-    set back into distinct ``(id_pedido, attribute)`` pairs after the join.
-    """
-    return with_id(orders).groupBy("id_pedido").agg(
-        F.collect_set(F.struct(F.col(attribute).alias("v"))).alias(f"_{attribute}_set")
-    )
-
-
-def explode_attribute(df: DataFrame, attribute: str) -> DataFrame:
-    """One row per value of the set made by :func:`order_attribute_sets`."""
-    values = F.explode(F.col(f"_{attribute}_set")).alias("_item")
-    rest = [c for c in df.columns if c != f"_{attribute}_set"]
-    return df.select(*rest, values).select(*rest, F.col("_item.v").alias(attribute))
+def order_attributes(orders: DataFrame, attribute: str) -> DataFrame:
+    """Distinct ``(id_pedido, attribute)`` pairs of the orders with an id (NULL kept as a value)."""
+    return with_id(orders).select("id_pedido", attribute).distinct()
 
 
 def order_value() -> Column:

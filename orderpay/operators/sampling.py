@@ -1,13 +1,11 @@
-"""Exact-size stratified random samples without a per-group sort of the whole group.
+"""Exact-size stratified random samples without sorting whole groups.
 
 Every row gets a pseudo-random key from a seeded hash of its content, so the
 sample depends only on the data and the seed, not on how Spark partitioned
 it. Choosing the ``k`` smallest keys of a group is a uniform sample without
-replacement. To find them without sorting a large group in one task, the
-rows are first narrowed to a region that holds slightly more than ``k`` keys
-(checked, and widened to the whole group when it falls short), the region is
-cut into buckets of a few thousand rows, a small per-bucket histogram locates
-the bucket where the ``k``-th key lies, and only that bucket is ranked.
+replacement. Where the ``k``-th key lies is found by counting: first in 1,024
+equal ranges of keys, then in 1,024 parts of the one range that holds it.
+Only the rows of that part, about a millionth of the group, are ranked.
 """
 
 from __future__ import annotations
@@ -15,10 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderpay.storage import checkpoint_root
+from orderpay.operators.skew import SALT, salted_join
+from orderpay.storage import written_once
 
 _UNIT = float(2**63)
-BUCKET_ROWS = 4096
+RANGE_BITS = 10
+MOST_BROADCAST_GROUPS = 100_000
 
 
 def uniform_key(cols: list[Column], seed: int) -> Column:
@@ -27,6 +27,23 @@ def uniform_key(cols: list[Column], seed: int) -> Column:
     return (F.abs(h.cast("double")) / F.lit(_UNIT)).alias("_u")
 
 
+def _cuts(counts: DataFrame, wanted: Column) -> DataFrame:
+    """Per group, the part in which its ``wanted``-th key lies and how many keys of that part are needed."""
+    before = F.sum("_n").over(Window.partitionBy("_g").orderBy("_part")) - F.col("_n")
+    placed = counts.withColumn("_wanted", wanted).withColumn("_before", before)
+    return placed.where("_before < _wanted AND _wanted <= _before + _n").select(
+        "_g", F.col("_part").alias("_cut"), (F.col("_wanted") - F.col("_before")).alias("_need")
+    )
+
+
+def _attach(rows: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Join each row with its group's cut: a few groups are broadcast, more are dealt with hot groups salted."""
+    cuts = written_once(cuts, "sample-cuts")
+    if cuts.count() <= MOST_BROADCAST_GROUPS:
+        return rows.join(F.broadcast(cuts), "_g")
+    return salted_join(cuts, rows, "_g").drop(SALT)
+
+
 def stratified_sample(
     df: DataFrame,
     group: str,
@@ -41,55 +58,25 @@ def stratified_sample(
     does not change the sample. A NULL group is a group of its own.
     """
     cols = df.columns
-    # the keyed rows are read three times (sizes, region counts, selection);
-    # writing them once to the checkpoint folder cuts the input's lineage
-    checkpoint_root(df.sparkSession)
-    keyed = df.withColumn("_u", uniform_key(hash_cols or [F.col(c) for c in cols], seed)).checkpoint()
-
-    def per_group(rows: DataFrame, *aggs) -> DataFrame:
-        return rows.groupBy(F.col(group).alias("_g")).agg(*aggs)
-
-    def attach(rows: DataFrame, groups: DataFrame, how: str = "inner") -> DataFrame:
-        return rows.join(groups, rows[group].eqNullSafe(groups["_g"]), how).drop("_g")
-
-    margin = F.sqrt("_k") * 10 + 64
-    sizes = (
-        per_group(keyed, F.count(F.lit(1)).alias("_n"))
-        .withColumn("_k", F.ceil(F.col("_n") * F.lit(fraction)).cast("bigint"))
-        .withColumn("_f", F.least(F.lit(1.0), (F.col("_k") + margin) / F.col("_n")))
+    parts = 1 << (2 * RANGE_BITS)
+    keyed = df.withColumn("_u", uniform_key(hash_cols or [F.col(c) for c in cols], seed)).select(
+        "*",
+        F.least(F.floor(F.col("_u") * parts), F.lit(parts - 1)).alias("_part"),
+        F.to_json(F.struct(F.col(group).alias("g"))).alias("_g"),  # never NULL
     )
-    reached = per_group(attach(keyed, sizes).where(F.col("_u") < F.col("_f")), F.count(F.lit(1)).alias("_m"))
-    plan = (
-        sizes.join(reached.withColumnRenamed("_g", "_g2"), sizes["_g"].eqNullSafe(F.col("_g2")), "left")
-        .drop("_g2")
-        .withColumn("_enough", F.coalesce(F.col("_m"), F.lit(0)) >= F.col("_k"))
-        .select(
-            "_g",
-            "_k",
-            F.when(F.col("_enough"), F.col("_f")).otherwise(F.lit(1.0)).alias("_f"),
-            F.greatest(
-                F.lit(1),
-                F.ceil(F.when(F.col("_enough"), F.col("_m")).otherwise(F.col("_n")) / F.lit(BUCKET_ROWS)),
-            ).cast("bigint").alias("_buckets"),
-        )
-    )
-    rows = attach(keyed, plan).where(F.col("_u") < F.col("_f"))
-    rows = rows.withColumn(
-        "_b",
-        F.least(F.floor(F.col("_u") / F.col("_f") * F.col("_buckets")), F.col("_buckets") - 1).cast("bigint"),
-    )
-    hist = rows.groupBy(F.col(group).alias("_g"), "_b", "_k").agg(F.count(F.lit(1)).alias("_c"))
-    running = Window.partitionBy("_g").orderBy("_b")
-    bounds = (
-        hist.withColumn("_before", F.sum("_c").over(running) - F.col("_c"))
-        .where((F.col("_before") < F.col("_k")) & (F.col("_before") + F.col("_c") >= F.col("_k")))
-        .select("_g", F.col("_b").alias("_cut"), (F.col("_k") - F.col("_before")).alias("_need"))
-    )
-    tagged = attach(rows, bounds)
-    below = tagged.where(F.col("_b") < F.col("_cut")).select(*cols)
-    edge = tagged.where(F.col("_b") == F.col("_cut"))
+    keyed = written_once(keyed, "sample-rows")
+
+    in_range = F.shiftright("_part", RANGE_BITS)
+    ranges = keyed.groupBy("_g", in_range.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    size = F.sum("_n").over(Window.partitionBy("_g"))
+    coarse = _attach(keyed.select("_g", "_part"), _cuts(ranges, F.ceil(size * F.lit(fraction)).cast("bigint")))
+    fine = coarse.where(in_range == F.col("_cut")).groupBy("_g", "_part", "_need").agg(F.count(F.lit(1)).alias("_n"))
+    tagged = _attach(keyed, _cuts(fine, F.col("_need")))
+
+    below = tagged.where(F.col("_part") < F.col("_cut")).select(*cols)
     order = [F.col("_u")] + [F.col(c).asc_nulls_first() for c in cols if _orderable(df, c)]
-    edge = edge.withColumn("_r", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
+    edge = tagged.where(F.col("_part") == F.col("_cut"))
+    edge = edge.withColumn("_r", F.row_number().over(Window.partitionBy("_g").orderBy(*order)))
     return below.unionByName(edge.where(F.col("_r") <= F.col("_need")).select(*cols))
 
 

@@ -23,9 +23,10 @@ from orderpay.plans.reports import (
     payment_status_profile,
 )
 from orderpay.sinks import publish_table, write_table
-from orderpay.sources.landed import read_landed_files
+from orderpay.sources.landed import read_landed_files, unnumbered_lines
 from orderpay.sources.orders_feed import parse_order_lines, split_order_lines
 from orderpay.sources.payments_feed import parse_payment_lines, split_payment_lines
+from orderpay.storage import written_once
 
 log = logging.getLogger(__name__)
 
@@ -64,9 +65,9 @@ def feed_tables(
 ) -> tuple[DataFrame, DataFrame]:
     """Typed orders and payments parsed from both landed feeds."""
     order_rows = parse_order_lines(landed_lines(spark, orders, arrived_by, whole_files), sep=sep, header=header)
-    payment_rows = parse_payment_lines(
-        landed_lines(spark, payments, arrived_by, whole_files), fraud_flag_key, fraud_score_key
-    )
+    if isinstance(payments, str):
+        payments = unnumbered_lines(spark.read, payments)
+    payment_rows = parse_payment_lines(landed_lines(spark, payments, arrived_by), fraud_flag_key, fraud_score_key)
     return order_rows, payment_rows
 
 
@@ -94,12 +95,14 @@ def run_report(
     ``publish=True`` it becomes a new version under ``output`` instead, so
     readers never see a partial folder. ``year=None`` uses the calendar year
     in which the job runs. ``sep`` and ``header`` describe the order files;
-    ``whole_files=False`` reads folders line by line. Returns the folder written.
+    ``whole_files=False`` reads the order files line by line too. Each feed is parsed once,
+    into a typed table in the checkpoint folder. Returns the folder written.
     """
     order_rows, payment_rows = feed_tables(
         spark, orders, payments, fraud_flag_key, fraud_score_key, arrived_by, sep, header, whole_files
     )
-    priced = with_order_total(order_rows)
+    priced = with_order_total(written_once(order_rows, "report-orders"))
+    payment_rows = written_once(payment_rows, "report-payments")
     profile = payment_status_profile(payment_rows)
     log.info("payment status pairs before writing the report")
     profile.show(profile_rows, truncate=False)

@@ -26,9 +26,8 @@ from orderpay.functions.columns import (
 from orderpay.operators.aggregates import payment_outcomes_per_order
 from orderpay.operators.filters import with_id
 from orderpay.operators.joins import (
-    explode_attribute,
     join_payments,
-    order_attribute_sets,
+    order_attributes,
     order_ids,
     order_value,
     order_value_per_id,
@@ -41,9 +40,9 @@ from orderpay.schemas import ORDER_COLUMNS
 def decline_rate_by_state(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Share of payment attempts declined, per state of the order (as given)."""
     outcomes = payment_outcomes_per_order(payments)
-    states = order_attribute_sets(orders, "uf")
     return (
-        explode_attribute(states.join(outcomes, "id_pedido"), "uf")
+        order_attributes(orders, "uf")
+        .join(outcomes, "id_pedido")
         .groupBy("uf")
         .agg(
             F.sum("attempts").cast("bigint").alias("attempts"),
@@ -152,8 +151,8 @@ def next_method_after_decline(payments: DataFrame) -> DataFrame:
 
 def _timed_pairs(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Payments paired once with each distinct non-NULL creation time of their order."""
-    created = order_attribute_sets(orders.where(F.col("data_criacao").isNotNull()), "data_criacao")
-    return explode_attribute(salted_join(created, with_id(payments), "id_pedido"), "data_criacao")
+    created = order_attributes(orders.where(F.col("data_criacao").isNotNull()), "data_criacao")
+    return salted_join(created, with_id(payments), "id_pedido")
 
 
 def processing_lag_by_method(orders: DataFrame, payments: DataFrame) -> DataFrame:

@@ -105,6 +105,32 @@ def read_landed_lines(spark: SparkSession, path: str, recursive: bool = True) ->
     )
 
 
+def unnumbered_lines(reader, path: str, recursive: bool = True) -> DataFrame:
+    """Lines of every file under ``path`` without their numbers, for feeds in which every line stands alone.
+
+    No file is held in memory, so files may have any size. ``reader`` is
+    ``spark.read`` or ``spark.readStream``.
+    """
+    files = reader.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true" if recursive else "false")
+    return files.load(path).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("value").alias("line"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+    )
+
+
+def _stream_reader(spark: SparkSession, max_files_per_trigger: int | None, max_file_age: str):
+    reader = spark.readStream.option("maxFileAge", max_file_age)
+    return reader.option("maxFilesPerTrigger", str(max_files_per_trigger)) if max_files_per_trigger else reader
+
+
+def stream_landed_lines(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, max_file_age: str = "36500000d"
+) -> DataFrame:
+    """Like :func:`stream_landed_files` for files of any size, without line numbers."""
+    return unnumbered_lines(_stream_reader(spark, max_files_per_trigger, max_file_age), path)
+
+
 def stream_landed_files(
     spark: SparkSession, path: str, max_files_per_trigger: int | None = None, max_file_age: str = "36500000d"
 ) -> DataFrame:
@@ -115,10 +141,7 @@ def stream_landed_files(
     restarted query neither loses nor repeats a file. ``max_file_age`` bounds
     how far behind the newest file a late file may be and still be taken.
     """
-    reader = spark.readStream.option("maxFileAge", max_file_age)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = _landed_reader(reader, path).select(
+    files = _landed_reader(_stream_reader(spark, max_files_per_trigger, max_file_age), path).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
         "value",

@@ -18,7 +18,7 @@ from orderpay.functions.parsing import (
     without_trailing_cr,
 )
 from orderpay.schemas import PAYMENT_COLUMNS
-from orderpay.sources.landed import dated_files_only, read_landed_files
+from orderpay.sources.landed import dated_files_only, read_landed_files, unnumbered_lines
 from orderpay.sources.orders_feed import fail_on_reason
 
 TOP_KEYS = PAYMENT_COLUMNS
@@ -184,10 +184,14 @@ def read_payments(
     ``PERMISSIVE`` keeps it (NULL fields, or all NULL when it is not JSON),
     ``DROPMALFORMED`` drops it, ``FAILFAST`` fails the query. A key that isn't
     read never makes a line unfit.
-    ``whole_files=False`` reads line by line, for files too large for one
-    task's memory. A missing path raises before any job runs.
+    Lines are read one by one; only ``FAILFAST`` numbers them, to name the bad
+    one, and holds whole files in memory unless ``whole_files`` is False. A
+    missing path raises before any job runs.
     """
-    lines = read_landed_files(spark, path, recursive=recursive, whole_files=whole_files)
+    if mode == "FAILFAST":
+        lines = read_landed_files(spark, path, recursive=recursive, whole_files=whole_files)
+    else:
+        lines = unnumbered_lines(spark.read, path, recursive)
     if dated_only:
         lines = dated_files_only(lines, "pagamentos")
     if mode == "PERMISSIVE":

@@ -20,19 +20,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderpay.functions.columns import calendar_date, declined, fraud_flag, not_flagged, order_total
+from orderpay.operators.filters import created_in_year
 from orderpay.plans.reports import declined_legitimate_pairs
 from orderpay.schemas import PAYMENT_COLUMNS
-from orderpay.sources.landed import stream_landed_files
+from orderpay.sources.landed import stream_landed_files, stream_landed_lines
 from orderpay.sources.orders_feed import parse_order_lines
 from orderpay.sources.payments_feed import parse_payment_lines
+from orderpay.storage import written_once
 
 BATCH = "batch_id"
 
 
-def _landed(spark: SparkSession, landing: str, max_files: int | None) -> DataFrame:
-    return stream_landed_files(spark, landing, max_files)
-
-
 def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
@@ -67,7 +65,7 @@ def ingest_orders(spark: SparkSession, landing: str, table: str, checkpoint: str
                   available_now: bool = True, interval: str = "1 minute",
                   max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append the typed rows of every order file landing under ``landing`` to the Parquet ``table``."""
-    rows = parse_order_lines(_landed(spark, landing, max_files_per_trigger))
+    rows = parse_order_lines(stream_landed_files(spark, landing, max_files_per_trigger))
     return _append(rows, table, checkpoint, available_now, interval, "ingest_orders")
 
 
@@ -76,7 +74,7 @@ def ingest_payments(spark: SparkSession, landing: str, table: str, checkpoint: s
                     max_files_per_trigger: int | None = None,
                     fraud_flag_key: str = "status_fraude") -> StreamingQuery:
     """Append the typed rows of every payment file landing under ``landing`` to the Parquet ``table``."""
-    rows = parse_payment_lines(_landed(spark, landing, max_files_per_trigger), fraud_flag_key)
+    rows = parse_payment_lines(stream_landed_lines(spark, landing, max_files_per_trigger), fraud_flag_key)
     return _append(rows, table, checkpoint, available_now, interval, "ingest_payments")
 
 
@@ -88,7 +86,7 @@ def dedup_payments(spark: SparkSession, landing: str, table: str, checkpoint: st
     The rows already delivered are the query's state; it grows with the
     number of distinct rows.
     """
-    rows = parse_payment_lines(_landed(spark, landing, max_files_per_trigger))
+    rows = parse_payment_lines(stream_landed_lines(spark, landing, max_files_per_trigger))
     return _append(rows.dropDuplicates(list(PAYMENT_COLUMNS)), table, checkpoint, available_now, interval,
                    "dedup_payments")
 
@@ -98,16 +96,18 @@ def report(spark: SparkSession, orders: DataFrame, landing: str, table: str, che
            max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Add the report rows of each micro-batch of landed payment files to ``table``.
 
-    ``orders`` is a fixed table of typed orders. Each micro-batch is joined as
+    ``orders`` is a fixed table of typed orders; those of the year are written
+    to the checkpoint folder once, before the stream starts. Each micro-batch is joined as
     a batch (so a hot order inside it is salted like in the batch report) and
     written to its own folder ``batch_id=<n>`` under ``table``; a re-run
     micro-batch overwrites its folder, so every landed payment counts once,
     however late. Read the table with :func:`report_rows`.
     """
-    payments = parse_payment_lines(_landed(spark, landing, max_files_per_trigger))
+    payments = parse_payment_lines(stream_landed_lines(spark, landing, max_files_per_trigger))
+    of_year = written_once(created_in_year(orders, year, tz), "report-orders")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = declined_legitimate_pairs(orders, batch, year, tz)
+        rows = declined_legitimate_pairs(of_year, batch, year, tz)
         rows.write.mode("overwrite").parquet(f"{table.rstrip('/')}/{BATCH}={batch_id}")
 
     writer = (
@@ -127,7 +127,7 @@ def status_profile(spark: SparkSession, landing: str, changes: str, checkpoint:
                    available_now: bool = True, interval: str = "1 minute",
                    max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running payment counts per (status, fraud flag), NULL a value of its own."""
-    payments = parse_payment_lines(_landed(spark, landing, max_files_per_trigger))
+    payments = parse_payment_lines(stream_landed_lines(spark, landing, max_files_per_trigger))
     counts = (
         payments.select("status", fraud_flag().alias("status_fraude"))
         .groupBy("status", "status_fraude")
@@ -140,7 +140,7 @@ def customer_spend(spark: SparkSession, landing: str, changes: str, checkpoint:
                    available_now: bool = True, interval: str = "1 minute",
                    max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running exact order value per customer as order files land."""
-    orders = parse_order_lines(_landed(spark, landing, max_files_per_trigger))
+    orders = parse_order_lines(stream_landed_files(spark, landing, max_files_per_trigger))
     spend = orders.groupBy("id_cliente").agg(F.sum(order_total()).cast("decimal(38,2)").alias("valor_total"))
     return _changes(spend, changes, checkpoint, available_now, interval, "customer_spend")
 
@@ -152,7 +152,7 @@ def declined_by_day(spark: SparkSession, landing: str, changes: str, checkpoint:
 
     No watermark: a file that lands months late still updates its day.
     """
-    payments = parse_payment_lines(_landed(spark, landing, max_files_per_trigger))
+    payments = parse_payment_lines(stream_landed_lines(spark, landing, max_files_per_trigger))
     counted = payments.where(declined() & not_flagged() & F.col("data_processamento").isNotNull())
     daily = (
         counted.select(calendar_date("data_processamento", tz).alias("dia"), "forma_pagamento")

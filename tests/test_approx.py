@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderpay import catalog
+from orderpay.operators import sampling
 from orderpay.operators.sampling import stratified_sample
 from orderpay.plans import model
 from orderpay.sources.tables import read_orders_table, read_payments_table
@@ -118,8 +119,8 @@ def test_sample_sizes_and_sub_multiset(spark, data_dir, scale):
 
 
 def test_sampler_is_roughly_uniform_and_exact(spark):
-    # 400 groups of the same 10 values; a 20% sample takes 2 of each group
-    df = spark.range(0, 4000).select((F.col("id") % 400).alias("g"), (F.col("id") % 10).alias("v"))
+    # 400 groups that hold each of 10 values once; a 20% sample takes 2 of each group
+    df = spark.range(0, 4000).select(F.floor(F.col("id") / 10).alias("g"), (F.col("id") % 10).alias("v"))
     drawn = stratified_sample(df, "g", 0.2, seed=7).collect()
     per_group = Counter(r.g for r in drawn)
     assert set(per_group.values()) == {2} and len(per_group) == 400
@@ -127,6 +128,17 @@ def test_sampler_is_roughly_uniform_and_exact(spark):
     assert all(50 <= per_value[v] <= 110 for v in range(10)), per_value
 
 
+def test_sampler_takes_the_smallest_keys_however_many_groups(spark, monkeypatch):
+    df = spark.range(0, 30_000).select(F.when(F.col("id") % 3 > 0, F.col("id") % 7).alias("g"), F.col("id").alias("v"))
+    keys = {}
+    for r in df.select("g", "v", sampling.uniform_key([F.col("g"), F.col("v")], 5)).collect():
+        keys.setdefault(r.g, []).append((r._u, r.v))
+    want = sorted(v for rows in keys.values() for _, v in sorted(rows)[: math.ceil(0.03 * len(rows))])
+    for most in (100_000, 0):
+        monkeypatch.setattr(sampling, "MOST_BROADCAST_GROUPS", most)
+        assert sorted(r.v for r in stratified_sample(df, "g", 0.03, seed=5).collect()) == want
+
+
 def test_sampler_handles_null_group_and_large_fraction(spark):
     rows = [(None if i % 5 == 0 else f"g{i % 3}", i) for i in range(100)]
     df = spark.createDataFrame(rows, "g string, v int")

@@ -9,6 +9,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from orderpay import catalog
 from orderpay.plans import jobs
@@ -178,3 +179,19 @@ def test_current_year_job_equals_current_year_report_over_the_feeds(spark, data_
     want = declined_legitimate_report(catalog.ingest_orders(spark, tables), catalog.ingest_payments(spark, tables),
                                       year=None, tz="UTC")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_report_run_reads_each_feed_once(spark, data_dir, scratch_dir):
+    tables = f"{data_dir}/sf0.001"
+
+    def counted(lines, seen):
+        def passed(line):
+            seen.add(1)
+            return line
+
+        return lines.withColumn("line", F.udf(passed).asNondeterministic()("line"))
+
+    feeds = [read_order_lines(spark, tables), read_payment_lines(spark, tables)]
+    seen = [spark.sparkContext.accumulator(0) for _ in feeds]
+    jobs.run_report(spark, *map(counted, feeds, seen), os.path.join(scratch_dir, "report"))
+    assert all(0 < s.value <= f.count() for s, f in zip(seen, feeds, strict=True))

@@ -62,11 +62,17 @@ def test_decline_rate_pre_aggregates_payments(spark, data_dir, capsys):
         plan = _plan(catalog.decline_rate_by_state(spark, f"{data_dir}/sf0.01"), capsys, "simple")
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    # one exchange per side before the join, one for the final aggregate
-    assert plan.count("Exchange hashpartitioning") == 3
+    # distinct (order, state) pairs, one exchange per side of the join, and the final aggregate
+    assert plan.count("Exchange hashpartitioning") == 4
     assert "SortMergeJoin" in plan
 
 
+def test_sample_does_not_shuffle_the_report_by_state(spark, data_dir, capsys):
+    plan = _plan(catalog.sample_report_by_state(spark, f"{data_dir}/sf0.01"), capsys, "simple")
+    # the one exchange is for ranking the rows next to the cut
+    assert "SortMergeJoin" not in plan and plan.count("Exchange hashpartitioning") == 1
+
+
 PYTHON_NODES = re.compile(r"BatchEvalPython|ArrowEvalPython|MapInPandas|FlatMapGroupsInPandas|PythonUDF")
 
 
