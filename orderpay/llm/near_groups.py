@@ -42,12 +42,16 @@ def near_groups(docs: DataFrame, keyed: DataFrame) -> DataFrame:
     with several keys meet several centres. What the comparison confirms is
     linked, and linked texts form a class.
 
-    Returns ``doc_id``, ``text_hash`` and ``class_id`` (the least id of the
-    class), one row for each row of ``keyed``. Texts without words are only
+    Returns ``doc_id``, ``text_hash`` and ``class_id``, one row for each row
+    of ``keyed``. Only members of one class share its ``class_id``: the least
+    id of the class or, if no member has an id or other classes have the same
+    least id, the least text hash of the class. Texts without words are only
     put together with equal ones.
     """
     keyed = saved(keyed)
-    first = keyed.groupBy("text_hash").agg(F.min("doc_id").alias("doc_id"))
+    own_id = F.when(F.col("doc_id") != NO_ID, F.col("doc_id"))
+    least_ids = keyed.groupBy("text_hash").agg(F.min("doc_id").alias("doc_id"), F.min(own_id).alias("least_id"))
+    first = least_ids.drop("least_id")
     members = keyed.select("text_hash", F.explode("keys").alias("key")).distinct()
     shared = members.join(members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "key")
     meets = shared.groupBy("text_hash").agg(F.sum("n").alias("meets"))
@@ -63,8 +67,10 @@ def near_groups(docs: DataFrame, keyed: DataFrame) -> DataFrame:
     links = pairs.where(alike("a_text", "text")).select("a", F.col("text_hash").alias("b"))
 
     groups = linked_groups(links)
-    classed = first.join(groups, F.col("text_hash") == F.col("node"), "left")
-    classed = classed.select("text_hash", F.col("doc_id").alias("first_id"), F.coalesce("least", "text_hash").alias("class"))
-    ids = classed.groupBy("class").agg(F.min("first_id").alias("class_id"))
-    classed = classed.join(ids, "class").select("text_hash", "class_id")
+    classed = least_ids.join(groups, F.col("text_hash") == F.col("node"), "left")
+    classed = classed.select("text_hash", "least_id", F.coalesce("least", "text_hash").alias("class"))
+    ids = classed.groupBy("class").agg(F.min("least_id").alias("least_id"))
+    unique = ids.where("least_id IS NOT NULL").groupBy("least_id").agg(F.min("class").alias("class"), F.count(F.lit(1)).alias("n")).where("n = 1")
+    classed = classed.drop("least_id").join(unique.select("class", "least_id"), "class", "left")
+    classed = classed.select("text_hash", F.coalesce("least_id", "class").alias("class_id"))
     return keyed.select("doc_id", "text_hash").join(classed, "text_hash").select("doc_id", "text_hash", "class_id")

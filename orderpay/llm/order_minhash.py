@@ -69,10 +69,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def duplicate_classes(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``class_id``, the least id among its exact and near copies, for every document."""
-    return near_duplicates(docs).select(
-        *(F.when(F.col(c) != NO_ID, F.col(c)).alias(c) for c in ("doc_id", "class_id"))
-    )
+    """``doc_id`` and ``class_id`` for every document; exact and near copies share a ``class_id``, other documents don't.
+
+    It is the least id among the copies, or a hash if none has an id or unrelated documents repeat that id.
+    """
+    return near_duplicates(docs).select(F.when(F.col("doc_id") != NO_ID, F.col("doc_id")).alias("doc_id"), "class_id")
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:

@@ -144,6 +144,15 @@ def test_one_document_of_each_class_stays_with_its_columns(documents):
     assert order_minhash.one_of_each(docs.limit(0)).count() == 0
 
 
+def test_unrelated_documents_with_one_id_or_none_are_no_copies(documents):
+    texts = [prose(60) for _ in range(5)]
+    docs = documents([(9, texts[0]), (9, texts[1]), (None, texts[2]), (None, texts[3]), (None, texts[4]), (4, texts[4])])
+    assert sorted(r.text for r in order_minhash.one_of_each(docs).collect()) == sorted(texts)
+    classes = order_minhash.duplicate_classes(docs).collect()
+    assert len({r.class_id for r in classes}) == 5 and None not in {r.class_id for r in classes}
+    assert [r.class_id for r in classes].count(4) == 2
+
+
 def test_edit_fingerprints_follow_edits(documents):
     rows = [(k, prose(RANDOM.randint(100, 400))) for k in range(40)] + [(50, None), (51, ""), (52, "é"), (60, "same text"), (61, "same text")]
     got = {r.doc_id: r for r in edit_fingerprint.edit_round_trip(documents(rows)).collect()}
