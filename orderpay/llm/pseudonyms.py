@@ -26,8 +26,16 @@ from orderpay.llm.tables import with_fields
 ROUNDS = 8
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
 
-CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])"
-PHONE = r"(?<![\w.])(?:\+?1[ .-]?)?(?:\([2-9]\d\d\)[ ]?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}(?!\w)"
+CARD = r"(?:(?<![\w.-])|(?<=\d-))\d(?:[ -]?\d){12}"
+OTHER_NUMBER = r"[ ](?:\d{1,3}(?:\.\d{1,3}){3}|\d{4}-\d\d-\d\d|\d\d[/.]\d\d[/.]\d{4}|\d{3}-\d{2,3}-\d{4})(?!\w)"
+DIGITS = re.compile(r"\d+")
+DIGIT_GROUPS = re.compile(rf"\d+(?:(?!{OTHER_NUMBER})[ -]\d+){{0,37}}(?!\w|-(?!\d))")
+CARD_LAYOUTS = {(4, 4, 4, 4), (4, 4, 4, 4, 3), (4, 6, 5), (4, 6, 4)}
+COUNTRY = r"(?:\+|00)(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d\d)(?:[ ]?\(0\))?"
+PHONE = (
+    r"(?<![\w.])(?:\+?1[ .-]?(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4}|\(\d{3}\)[ ]?\d{3}[ .-]\d{4}|\d{3}-\d{3}-\d{4}"
+    rf"|[2-9]\d\d[ .-][2-9]\d\d[ .-]\d{{4}}|{COUNTRY}(?:(?!{OTHER_NUMBER})[ ./-]?\(?\d\)?){{6,12}})(?!\w)"
+)
 ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)"
 DATE = r"(?<![\w/.-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![\w/-])"
 SOCIAL = r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])"
@@ -36,6 +44,7 @@ MAIL = r"[\w.%+-]+@[\w-]+(?:\.[\w-]+)+"
 NUMBERS = re.compile("|".join(f"(?P<{k}>{v})" for k, v in (
     ("secret", SECRET), ("date", DATE), ("address", ADDRESS), ("social", SOCIAL), ("phone", PHONE), ("card", CARD))))
 MAILS = re.compile(MAIL)
+COUNTRY_CODE = re.compile(COUNTRY)
 MAY_HOLD_NUMBERS = re.compile(r"\d|AKIA|(?i:password|token|secret|api_key)")
 
 
@@ -96,18 +105,49 @@ def _numeric(digits: str, key: bytes, valid: Callable[[str], bool]) -> str:
             return digits
 
 
-def _card(text: str, key: bytes) -> str | None:
+def card_end(text: str, start: int) -> int | None:
+    """Where the card number ends that begins at ``start``, or None if none does.
+
+    Other digits may stand around a card, such as its expiry date, so every
+    run of whole digit groups is tried. Usual layouts come first, then longer
+    runs; a run gives way to a better one that overlaps it.
+    """
+    whole = DIGIT_GROUPS.match(text, start)
+    groups = [(start + m.start(), start + m.end()) for m in DIGITS.finditer(whole[0])] if whole else []
+    best: tuple | None = None
+    for first, (begin, _) in enumerate(groups):
+        if first and (best is None or begin >= best[-1]):
+            break
+        digits = ""
+        for last in range(first, len(groups)):
+            digits += text[slice(*groups[last])]
+            if len(digits) > 19:
+                break
+            if len(digits) < 13 or check_digit(digits[:-1]) != digits[-1]:
+                continue
+            sizes = tuple(b - a for a, b in groups[first : last + 1])
+            rank = (len(sizes) > 1 and sizes not in CARD_LAYOUTS, -len(digits))
+            if best is None or rank < best[0]:
+                if first:
+                    return None
+                best = (rank, groups[last][1])
+    return best and best[1]
+
+
+def _card(text: str, key: bytes) -> str:
     digits = re.sub(r"\D", "", text)
-    if check_digit(digits[:-1]) != digits[-1]:
-        return None
     body = _numeric(digits[:-1], key, lambda d: d[0] != "0")
     return refilled(text, body + check_digit(body))
 
 
 def _phone(text: str, key: bytes) -> str:
+    def shape(d: str) -> tuple[str, bool]:
+        return min(d[0], "2"), d[3] > "1"
+
     digits = re.sub(r"\D", "", text)
-    own = _numeric(digits[-10:], key, lambda d: d[0] > "1" and d[3] > "1")
-    return refilled(text, digits[:-10] + own)
+    country = COUNTRY_CODE.match(text)
+    own = len(re.sub(r"\D", "", country[0])) if country else len(digits) - 10
+    return refilled(text, digits[:own] + _numeric(digits[own:], key, lambda d: shape(d) == shape(digits[own:])))
 
 
 def _social(text: str, key: bytes) -> str | None:
@@ -164,24 +204,36 @@ def pseudonymise(text: str, key: bytes) -> tuple[str, int]:
     """The text with all personal values replaced, and how many there were."""
     found = 0
 
-    def replaced(match: re.Match, kind: str = "") -> str:
+    def replaced(kind: str, value: str) -> str:
         nonlocal found
-        fresh = pseudonym(kind or match.lastgroup, match[0], key)
+        fresh = pseudonym(kind, value, key)
         found += fresh is not None
-        return match[0] if fresh is None else fresh
+        return value if fresh is None else fresh
 
     if "@" in text:
-        text = MAILS.sub(lambda m: replaced(m, "mail"), text)
-    if MAY_HOLD_NUMBERS.search(text):
-        text = NUMBERS.sub(replaced, text)
-    return text, found
+        text = MAILS.sub(lambda m: replaced("mail", m[0]), text)
+    if not MAY_HOLD_NUMBERS.search(text):
+        return text, found
+    parts, done = [], 0
+    match = NUMBERS.search(text)
+    while match:
+        kind, start, end = match.lastgroup, match.start(), match.end()
+        if kind == "card":
+            end = card_end(text, start)
+        if end is None:  # no card begins here, but one may begin at the next group of digits
+            end = DIGITS.match(text, start).end()
+        else:
+            parts += text[done:start], replaced(kind, text[start:end])
+            done = end
+        match = NUMBERS.search(text, end)
+    return "".join([*parts, text[done:]]), found
 
 
 def without_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal values in ``text`` replaced by pseudonyms, and their number in ``replaced``.
 
-    Covers payment cards, phone and social security numbers, IPv4 addresses,
-    dates, e-mail addresses, and access keys, tokens and passwords. All
+    Covers payment cards, phone numbers (North American, and those of all
+    countries with their country code), social security numbers, IPv4 addresses, dates, e-mail addresses, and access keys, tokens and passwords. All
     other columns and rows stay as they are; a NULL text stays NULL.
     """
     secret = hashlib.blake2b(key.encode(), digest_size=32).digest()
