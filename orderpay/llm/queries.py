@@ -2,8 +2,9 @@
 
 Each takes a session and the folder that holds ``documents.parquet``
 (``doc_id, text, lang, source, n_chars``), ``pages.parquet`` (``page_id, url,
-html``), ``labels.parquet`` (``doc_id, quality, toxic``) and
-``benchmark.parquet`` (``item_id, text``), and returns a DataFrame.
+html``), ``labels.parquet`` (``doc_id, quality, toxic``),
+``benchmark.parquet`` (``item_id, text``) and ``embeddings.parquet``
+(``vec_id, embedding, label``), and returns a DataFrame.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from orderpay.llm import (
     edit_fingerprint,
     language,
     mixing,
+    nearest_vectors,
     order_minhash,
     pseudonyms,
     quality,
@@ -100,3 +102,9 @@ def training_mixture(spark: SparkSession, tables: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of every document without passages of 100 bytes or more that occur earlier."""
     return repeats.remove_repeats(read_table(spark, tables, "documents"))
+
+
+def nearest_vectors_of_each_hundredth(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten nearest neighbours of every vector whose id is divisible by 100, among all vectors."""
+    vectors = read_table(spark, tables, "embeddings")
+    return nearest_vectors.nearest(vectors, vectors.where("vec_id % 100 = 0"))
