@@ -23,6 +23,11 @@ from orderpay.sources.orders_feed import fail_on_reason
 
 TOP_KEYS = PAYMENT_COLUMNS
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+CHECKSUM = "\uffff"  # a key that no line has
+NUMBER_MARK = "\uffff"
+TEXT_KEYS = ("id_pedido", "forma_pagamento")
+# A text key with another value than a string, or an escape, which may hide such a key.
+MAYBE_NO_STRING = rf'\\|"({"|".join(TEXT_KEYS)})"\s*:\s*[-0-9\[{{]'
 # Reasons for which a line loses data; a key that isn't read loses none.
 LOSING = ("malformed", "bad_type")
 
@@ -44,11 +49,50 @@ def payment_data_lines(lines: DataFrame) -> DataFrame:
 def _one_object(text: Column, schema: str) -> Column:
     """The text as one JSON object under ``schema``, NULL if it isn't exactly one.
 
-    The parser stops after the first value of a text. As an element of an
-    array with a null behind it, a line shows whether it is one value or more.
+    The parser stops after the first value of a text. As the first element of
+    an array that ends with a checksum of the line, it shows whether it is one
+    value: a line can't hold its own checksum.
     """
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"ARRAY<STRUCT<{schema}>>", STRICT_JSON)
-    return F.transform(F.array(parsed), lambda a: F.when((F.size(a) == 2) & a[1].isNull(), a[0]))[0]
+    checksum = F.hex(F.xxhash64(text))
+    array = F.concat(F.lit("["), text, F.lit(f',{{"{CHECKSUM}":"'), checksum, F.lit('"}]'))
+    parsed = F.from_json(array, f"ARRAY<STRUCT<{schema}, `{CHECKSUM}`: STRING>>", STRICT_JSON)
+    return F.transform(F.array(parsed), lambda a: F.when((F.size(a) == 2) & (a[1][CHECKSUM] == checksum), a[0]))[0]
+
+
+def _with_quoted_numbers(text: Column) -> Column:
+    """The JSON text with every number as a marked string, so that the parser keeps its digits."""
+    # Control characters, which JSON text may not hold, stand for escaped backslashes and quotes meanwhile.
+    plain = F.replace(F.replace(text, F.lit("\\\\"), F.lit("\u0001")), F.lit('\\"'), F.lit("\u0002"))
+    pieces = F.transform(
+        F.split(plain, '"', -1),
+        lambda piece, i: F.when(i % 2 == 0, F.regexp_replace(piece, "-?[0-9][0-9.eE+-]*", f'"{NUMBER_MARK}$0"')).otherwise(piece),
+    )
+    joined = F.array_join(pieces, '"')
+    return F.replace(F.replace(joined, F.lit("\u0002"), F.lit('\\"')), F.lit("\u0001"), F.lit("\\\\"))
+
+
+def _with_exact_texts(parsed: Column, text: Column) -> Column:
+    """``parsed`` with values that aren't strings as they stand in ``text``, where the schema asks for text.
+
+    The parser reads numbers before it writes them as text, so 1.10 would
+    become 1.1, and long ids would become equal. Only lines in which an id or
+    a method may be something else than a string are looked at again.
+    """
+    again = F.when(text.rlike(MAYBE_NO_STRING), F.from_json(_with_quoted_numbers(text), ", ".join(f"{k} STRING" for k in TEXT_KEYS), STRICT_JSON))
+
+    def exact(pair: Column) -> Column:
+        fields = {k: F.regexp_replace(pair["again"][k], f'"{NUMBER_MARK}([^"]*)"|{NUMBER_MARK}', "$1") for k in TEXT_KEYS}
+        changed = pair["parsed"]
+        for key, value in fields.items():
+            changed = changed.withField(key, value)
+        return F.when(pair["parsed"].isNull() | pair["again"].isNull(), pair["parsed"]).otherwise(changed)
+
+    return F.transform(F.array(F.struct(parsed.alias("parsed"), again.alias("again"))), exact)[0]
+
+
+def parsed_line(text: Column, fraud_flag_key: str, fraud_score_key: str) -> Column:
+    """The line under the wire schema, NULL if it isn't exactly one JSON object."""
+    return _with_exact_texts(_one_object(text, _wire_schema(fraud_flag_key, fraud_score_key)), text)
 
 
 def with_parsed_json(data: DataFrame, fraud_flag_key: str = "status_fraude",
@@ -59,7 +103,7 @@ def with_parsed_json(data: DataFrame, fraud_flag_key: str = "status_fraude",
     fields are taken from it (Spark does not inline an expensive expression
     into several references).
     """
-    return data.withColumn("_json", _one_object(F.col("_text"), _wire_schema(fraud_flag_key, fraud_score_key)))
+    return data.withColumn("_json", parsed_line(F.col("_text"), fraud_flag_key, fraud_score_key))
 
 
 def typed_payment_columns(fraud_flag_key: str = "status_fraude", fraud_score_key: str = "score_fraude") -> list:
@@ -114,7 +158,7 @@ def payment_line_problems(lines: DataFrame, fraud_flag_key: str = "status_fraude
     fraud_text_schema = ", ".join(f"`{k}` STRING" for k in known_fraud_keys)
     parsed = evaluated_once(
         payment_data_lines(lines),
-        _one_object(F.col("_text"), _wire_schema(*known_fraud_keys)).alias("_json"),
+        parsed_line(F.col("_text"), *known_fraud_keys).alias("_json"),
         F.from_json(F.col("_text"), text_schema).alias("_raw"),
         F.json_object_keys(F.col("_text")).alias("_keys"),
     )

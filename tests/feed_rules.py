@@ -107,7 +107,7 @@ def parse_payment_line(text: str, flag_key: str = "status_fraude"):
         if isinstance(v, int):
             return str(v)
         if isinstance(v, Decimal):
-            return str(float(v))
+            return str(v)
         return json.dumps(v, separators=(",", ":"))
 
     def boolean(container, key):

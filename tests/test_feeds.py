@@ -250,7 +250,7 @@ def test_scalar_in_a_text_field_keeps_its_json_text(spark):
     lines = spark.createDataFrame([("p.json", i + 1, t) for i, t in enumerate(texts)],
                                   "file_path string, line_number bigint, line string")
     got = [(r.id_pedido, r.forma_pagamento) for r in payments_feed.parse_payment_lines(lines).collect()]
-    assert sorted(got, key=str) == sorted([("5", "true"), ("12.5", None)], key=str)
+    assert sorted(got, key=str) == sorted([("5", "true"), ("12.50", None)], key=str)
     assert payments_feed.split_payment_lines(lines)[1].count() == 0
     want = [row[:2] for row, _, _ in feed_rules.payment_rows([("p.json", i + 1, t) for i, t in enumerate(texts)])]
     assert sorted(want, key=str) == sorted(got, key=str)

@@ -10,6 +10,13 @@ from tests.feed_rules import split_fields
 NOT_ONE_OBJECT = [
     '{"id_pedido":"a","status":false} xyz', '{"id_pedido":"a"}{"id_pedido":"b"}', '{"id_pedido":"a"},{"id_pedido":"b"}',
     "{'id_pedido':'a'}", '{"id_pedido":"a","valor_pagamento":NaN}', '{"id_pedido":"a"', "[1]", "5", "null",
+    '{"id_pedido":"a","valor_pagamento":1}, null ] x', '{"id_pedido":"a"}, null',
+]
+# A value of id_pedido as it stands in a line, and the text that it gives.
+ID_VALUES = [
+    ("1.10", "1.10"), ("12345678901234567890.55", "12345678901234567890.55"), ("1E5", "1E5"), ("-0", "-0"), ("7", "7"), ("true", "true"),
+    ('{"a": 1.10, "b": "2.20 and \\"3\\""}', '{"a":1.10,"b":"2.20 and \\"3\\""}'), ("[1.50, null]", "[1.50,null]"), ("null", None),
+    ('"1.10"', "1.10"), ('"a\\\\"', "a\\"), ('"a\\"1: 2"', 'a"1: 2'), ('"\\u00e9 1"', "\u00e9 1"), ('""', ""),
 ]
 
 
@@ -27,6 +34,13 @@ def test_line_that_is_not_one_valid_object_is_malformed(spark, text):
         payments_feed.parse_in_mode(lines, "FAILFAST").collect()
 
 
+def test_ids_that_are_no_strings_keep_their_text(spark):
+    lines = _lines(spark, [f'{{"x":"id_pedido\\\\","id_pedido": {value},"valor_pagamento":1.10}}' for value, _ in ID_VALUES])
+    got = payments_feed.parse_payment_lines(lines, keep=("line_number",)).orderBy("line_number").collect()
+    assert [r.id_pedido for r in got] == [text for _, text in ID_VALUES]
+    assert {str(r.valor_pagamento) for r in got} == {"1.10"}
+
+
 def test_text_is_no_number(spark):
     lines = _lines(spark, ['{"id_pedido":"a","avaliacao_fraude":{"score_fraude":"NaN"}}'])
     assert payments_feed.parse_payment_lines(lines).first().avaliacao_fraude.score_fraude is None
