@@ -202,6 +202,11 @@ def processing_lag_by_method(spark: SparkSession, tables: str) -> DataFrame:
     return pay.processing_lag_by_method(orders, payments)
 
 
+def recovered_lost_sales(spark: SparkSession, tables: str) -> DataFrame:
+    """Every lost sale of 2025 with its customer's next paid order, to tell lost sales from postponed ones."""
+    return pay.recovered_lost_sales(*_tables(spark, tables), REPORT_YEAR, TZ)
+
+
 def repeat_declines_by_customer(spark: SparkSession, tables: str) -> DataFrame:
     """Churn-risk candidates: customers with unflagged declines in several distinct months."""
     orders, payments = _tables(spark, tables)
@@ -330,6 +335,21 @@ def file_inventory(spark: SparkSession, tables: str) -> DataFrame:
     return feeds.file_inventory(read_order_lines(spark, tables), read_payment_lines(spark, tables))
 
 
+def feed_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    """Days without a properly named file, for each feed and source."""
+    return feeds.feed_gaps(file_inventory(spark, tables))
+
+
+def payment_feed_keys(spark: SparkSession, tables: str) -> DataFrame:
+    """Every key and JSON type in the landed payment files, and when it was first and last seen."""
+    return feeds.payment_feed_keys(read_payment_lines(spark, tables))
+
+
+def report_restatement(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows and value of the 2025 report per order month, as known when the month was closed and now."""
+    return jobs.report_restatement(read_order_lines(spark, tables), read_payment_lines(spark, tables), REPORT_YEAR, TZ)
+
+
 # --- approximate summaries and samples --------------------------------------
 
 SAMPLE_SEED = 20250101
@@ -439,6 +459,13 @@ def report_publish_atomic(spark: SparkSession, tables: str) -> DataFrame:
     return read_published(spark, base)
 
 
+def order_ledger_job(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per order with its value, payment attempts and outcome, from both feeds without repeats."""
+    output, orders, payments = (work_path(spark, name) for name in ("ledger", "ledger-orders", "ledger-payments"))
+    jobs.run_ledger(spark, read_order_lines(spark, tables), read_payment_lines(spark, tables), output, orders, payments)
+    return spark.read.parquet(output)
+
+
 def priced_orders_table(spark: SparkSession, tables: str) -> DataFrame:
     """Every order row with its exact value, written as Parquet and read back."""
     output = jobs.write_priced_orders(read_orders_table(spark, tables), work_path(spark, "priced_orders"))

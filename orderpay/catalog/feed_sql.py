@@ -190,4 +190,38 @@ WHERE reason IS NOT NULL
     "report_publish_atomic": report(),
     "report_job_fraud_key": report("fraude"),
     "report_job_current_year": report(year_test=CURRENT_YEAR),
+    "order_ledger_job": f"""WITH {order_ctes()}, {payment_ctes()}, o AS (
+  SELECT DISTINCT {ORDER_COLUMNS} FROM parsed_orders WHERE id_pedido IS NOT NULL
+), p AS (
+  SELECT DISTINCT {PAYMENT_COLUMNS} FROM parsed_payments
+), per_order AS (
+  SELECT id_pedido, min(data_criacao) AS data_criacao, max(uf) AS uf, max(id_cliente) AS id_cliente,
+         CASE WHEN bool_and(valor_unitario IS NOT NULL AND quantidade IS NOT NULL)
+              THEN CAST(sum(valor_unitario * quantidade) AS DECIMAL(38,2)) END AS order_value
+  FROM o GROUP BY id_pedido
+), outcomes AS (
+  SELECT id_pedido, count(*) AS attempts, count(*) FILTER (status = false) AS declined, count(*) FILTER (status) AS approved,
+         count(*) FILTER (status = false AND coalesce(avaliacao_fraude.status_fraude, false) = false) AS legitimate
+  FROM p GROUP BY id_pedido
+)
+SELECT o.*, coalesce(attempts, 0) AS attempts, coalesce(declined, 0) AS declined, coalesce(approved, 0) AS approved,
+       CASE WHEN approved > 0 THEN 'paid' WHEN legitimate > 0 THEN 'declined_legitimate'
+            WHEN declined > 0 THEN 'declined_fraud' ELSE 'unpaid' END AS outcome
+FROM per_order o LEFT JOIN outcomes USING (id_pedido)
+""",
+    "report_restatement": f"""WITH {order_ctes()}, {payment_ctes()}, pairs AS (
+  SELECT CAST(date_trunc('month', o.data_criacao AT TIME ZONE 'UTC') AS DATE) AS mes,
+         o.valor_unitario * o.quantidade AS value, greatest(ol.arrived_at, pl.arrived_at) AS known
+  FROM parsed_orders o JOIN pedidos_raw ol USING (file_path, line_number)
+  JOIN parsed_payments p ON p.id_pedido = o.id_pedido
+  JOIN pagamentos_raw pl ON pl.file_path = p.file_path AND pl.line_number = p.line_number
+  WHERE p.status = false AND coalesce(p.avaliacao_fraude.status_fraude, false) = false
+    AND year(o.data_criacao AT TIME ZONE 'UTC') = 2025
+), timed AS (
+  SELECT *, CAST(known AS TIMESTAMPTZ) < CAST(mes + INTERVAL 2 MONTH AS TIMESTAMP) AT TIME ZONE 'UTC' AS in_time FROM pairs
+)
+SELECT mes, count(*) FILTER (in_time) AS rows_at_close, CAST(sum(value) FILTER (in_time) AS DECIMAL(38,2)) AS value_at_close,
+       count(*) AS rows_now, CAST(sum(value) AS DECIMAL(38,2)) AS value_now
+FROM timed GROUP BY mes
+""",
 }

@@ -15,6 +15,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderpay.functions.columns import declined, month_start, not_flagged, wall_clock_expr
+from orderpay.operators.filters import created_in_year, declined_legitimate, with_id
+from orderpay.operators.joins import order_value
 from orderpay.operators.projections import with_order_total
 from orderpay.operators.quality import distinct_rows
 from orderpay.plans.reports import (
@@ -163,3 +166,61 @@ def write_report_by_year(orders: DataFrame, payments: DataFrame, output: str, tz
     """
     write_table(declined_legitimate_all_years(orders, payments, tz), output, partition_by=("ano",))
     return output
+
+
+def order_ledger(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """One row per order: its value, its payment attempts and how it ended. Neither table may hold repeated rows.
+
+    An order with an approved attempt is ``paid``. Any other is
+    ``declined_legitimate`` if a declined attempt wasn't flagged as fraud,
+    ``declined_fraud`` if all were, and ``unpaid`` without declined attempts.
+    """
+    per_order = with_id(orders).groupBy("id_pedido").agg(
+        F.min("data_criacao").alias("data_criacao"), F.max("uf").alias("uf"), F.max("id_cliente").alias("id_cliente"), order_value().alias("order_value")
+    )
+    outcomes = with_id(payments).groupBy("id_pedido").agg(
+        F.count(F.lit(1)).alias("attempts"), F.count_if(declined()).alias("declined"), F.count_if(F.col("status")).alias("approved"),
+        F.count_if(declined() & not_flagged()).alias("_legitimate"),
+    )
+    joined = per_order.join(outcomes, "id_pedido", "left").fillna(0, ["attempts", "declined", "approved", "_legitimate"])
+    outcome = (
+        F.when(F.col("approved") > 0, "paid").when(F.col("_legitimate") > 0, "declined_legitimate").when(F.col("declined") > 0, "declined_fraud")
+    ).otherwise("unpaid")
+    return joined.withColumn("outcome", outcome).drop("_legitimate")
+
+
+def run_ledger(spark: SparkSession, orders: Source, payments: Source, output: str, order_rows: str, payment_rows: str) -> str:
+    """Parse both feeds, write their rows without repeats, and write the ledger made from those tables.
+
+    ``order_rows`` and ``payment_rows`` are the folders of the two tables.
+    All three folders are replaced, so landing a file again changes nothing.
+    """
+    for rows, folder in zip(feed_tables(spark, orders, payments), (order_rows, payment_rows), strict=True):
+        write_table(distinct_rows(rows), folder)
+    write_table(order_ledger(spark.read.parquet(order_rows), spark.read.parquet(payment_rows)), output)
+    return output
+
+
+def report_restatement(order_lines: DataFrame, payment_lines: DataFrame, year: int = 2025, tz: str = "UTC") -> DataFrame:
+    """How the report of ``year`` changed after each order month was closed: its rows and value then and now.
+
+    A month closes one calendar month after its end. A report row is known as
+    soon as both its order line and its payment line have arrived. Payments
+    are counted per order and arrival before the join.
+    """
+    orders = created_in_year(parse_order_lines(order_lines, keep=("arrived_at",)), year, tz)
+    orders = with_id(with_order_total(orders)).withColumnRenamed("arrived_at", "ordered")
+    attempts = with_id(declined_legitimate(parse_payment_lines(payment_lines, keep=("arrived_at",))))
+    attempts = attempts.groupBy("id_pedido", "arrived_at").agg(F.count(F.lit(1)).alias("n"))
+    month = month_start("data_criacao", tz)
+    known = wall_clock_expr(F.greatest("ordered", "arrived_at"), tz) < F.add_months(month, 2).cast("timestamp_ntz")
+    pairs = orders.join(attempts, "id_pedido").select(
+        month.alias("mes"), "n", (F.col("valor_total") * F.col("n")).alias("value"), known.alias("known")
+    )
+    at_close = F.col("known")
+    return pairs.groupBy("mes").agg(
+        F.coalesce(F.sum(F.when(at_close, F.col("n"))), F.lit(0)).alias("rows_at_close"),
+        F.sum(F.when(at_close, F.col("value"))).cast("decimal(38,2)").alias("value_at_close"),
+        F.sum("n").alias("rows_now"),
+        F.sum("value").cast("decimal(38,2)").alias("value_now"),
+    )

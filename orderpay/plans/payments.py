@@ -25,6 +25,7 @@ from orderpay.functions.columns import (
 )
 from orderpay.operators.aggregates import payment_outcomes_per_order
 from orderpay.operators.filters import with_id
+from orderpay.operators.following import next_later
 from orderpay.operators.joins import (
     join_payments,
     order_attributes,
@@ -96,6 +97,24 @@ def never_approved_legitimate(
     return priced.where("_in_year").drop("_in_year")
 
 
+def recovered_lost_sales(orders: DataFrame, payments: DataFrame, year: int = 2025, tz: str = "UTC") -> DataFrame:
+    """For every lost sale of ``year`` and its customer, that customer's next paid order of any year.
+
+    A lost sale without a later paid order has NULLs there. An order's time
+    is its earliest one, and an order with rows of several customers counts
+    for each of them.
+    """
+    times = with_id(orders).groupBy("id_pedido").agg(F.min("data_criacao").alias("time"))
+    owned = order_attributes(orders.where("id_cliente IS NOT NULL"), "id_cliente").join(times, "id_pedido")
+    lost = owned.join(never_approved_legitimate(orders, payments, year, tz).select("id_pedido"), "id_pedido")
+    paid = owned.join(order_ids(payments.where("status")), "id_pedido", "left_semi")
+    later = next_later(lost, paid, by="id_cliente", time="time", value="id_pedido")
+    return lost.join(later, ["id_cliente", "time"], "left").select(
+        "id_pedido", "id_cliente", F.col("time").alias("lost_at"),
+        F.col("next_id_pedido").alias("recovered_by"), F.col("next_time").alias("recovered_at"),
+    )
+
+
 def repeat_declines_by_customer(orders: DataFrame, payments: DataFrame, tz: str = "UTC") -> DataFrame:
     """Customers whose orders were declined without a fraud flag in two or more distinct months.
 

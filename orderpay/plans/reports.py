@@ -21,10 +21,10 @@ from orderpay.operators.filters import created_in_year, declined_legitimate, wit
 from orderpay.operators.joins import join_payments
 from orderpay.operators.projections import with_order_total
 from orderpay.operators.ranking import top_k
-from orderpay.operators.skew import SALT
 from orderpay.schemas import REPORT_COLUMNS, REPORT_SORT_KEYS
 
 ALL_YEARS = "all"
+PORTION = 10
 
 
 def _unique(names: tuple[str, ...]) -> list[str]:
@@ -45,7 +45,6 @@ def declined_legitimate_pairs(
     tz: str | None = "UTC",
     extra: tuple[str, ...] = (),
     payment_extra: tuple[str, ...] = (),
-    keep_salt: bool = False,
 ) -> DataFrame:
     """Unsorted report rows: order rows paired with their declined, unflagged payments.
 
@@ -55,8 +54,7 @@ def declined_legitimate_pairs(
     (for example ``id_cliente``) and ``payment_extra`` further payment columns.
     Orders arrive priced or unpriced; a ``valor_total`` already present is
     used as given. A hot order's attempts are spread over several tasks by a
-    salt drawn from their method, time and amount; ``keep_salt`` keeps it as
-    ``_salt`` for tie-breaking in a sort.
+    salt drawn from their method, time and amount.
     """
     kept = _in_year(orders, year, tz)
     if "valor_total" not in kept.columns:
@@ -65,27 +63,33 @@ def declined_legitimate_pairs(
     salt_source = ("forma_pagamento", "data_processamento", "valor_pagamento")
     attempts = declined_legitimate(payments).select(*_unique(("id_pedido", *salt_source, *payment_extra)))
     pairs = join_payments(kept, attempts, salt_from=[F.col(c) for c in salt_source])
-    return pairs.select(*REPORT_COLUMNS, *extra, *payment_extra, *((SALT,) if keep_salt else ()))
+    return pairs.select(*REPORT_COLUMNS, *extra, *payment_extra)
 
 
-def sort_report(report: DataFrame, lead: tuple[str, ...] = ()) -> DataFrame:
-    """Order by state, method, order time and id, ascending with NULLs first.
+def sorted_report(counts: DataFrame, lead: tuple[str, ...] = ()) -> DataFrame:
+    """The report rows that ``counts`` stand for (see :func:`declined_legitimate_counts`), in report order.
 
-    Strings compare by code point (Spark's binary collation). Rows equal in
-    these four (products of one order) follow by order value, so only fully
-    equal rows tie. A ``_salt`` column, when present, breaks ties last, so the
-    range partitioner can split a hot order's many equal rows, and is then
-    dropped.
+    They are ordered by state, method, order time and id, ascending with NULLs
+    first, behind the columns named in ``lead``. Strings compare by code point
+    (Spark's binary collation). Rows equal in these (products of one order)
+    follow by order value, so only fully equal rows tie.
+
+    Rows are repeated after the sort. An order with very many attempts is
+    sorted as portions of ``PORTION`` rows, so the sort deals it to several
+    tasks, and none writes more than ``PORTION`` times its share.
     """
-    keys = (*lead, *REPORT_SORT_KEYS, "valor_total", *((SALT,) if SALT in report.columns else ()))
-    return report.orderBy(*[F.col(c).asc_nulls_first() for c in keys]).drop(SALT)
+    starts = F.explode(F.sequence(F.lit(0), F.col("attempts") - 1, F.lit(PORTION))).alias("_start")
+    portions = counts.select(*lead, *REPORT_COLUMNS, "attempts", starts)
+    in_order = portions.orderBy(*[F.col(c).asc_nulls_first() for c in (*lead, *REPORT_SORT_KEYS, "valor_total", "_start")])
+    copies = F.array_repeat(F.lit(0), F.least(F.lit(PORTION), F.col("attempts") - F.col("_start")).cast("int"))
+    return in_order.select(*REPORT_COLUMNS, *lead, F.explode(copies).alias("_copy")).drop("_copy")
 
 
 def declined_legitimate_report(
     orders: DataFrame, payments: DataFrame, year: int | None = 2025, tz: str | None = "UTC"
 ) -> DataFrame:
     """The sorted report for one calendar year (``None``: the year the query runs)."""
-    return sort_report(declined_legitimate_pairs(orders, payments, year, tz, keep_salt=True))
+    return sorted_report(declined_legitimate_counts(orders, payments, year, tz))
 
 
 def payment_status_profile(payments: DataFrame) -> DataFrame:
@@ -95,10 +99,8 @@ def payment_status_profile(payments: DataFrame) -> DataFrame:
 
 def declined_legitimate_all_years(orders: DataFrame, payments: DataFrame, tz: str = "UTC") -> DataFrame:
     """Report rows of every year, with ``ano``, sorted by year and then as the report."""
-    pairs = declined_legitimate_pairs(orders, payments, ALL_YEARS, tz, keep_salt=True)
-    return sort_report(pairs.withColumn("ano", calendar_year("data_criacao", tz)), lead=("ano",)).select(
-        *REPORT_COLUMNS, "ano"
-    )
+    counts = declined_legitimate_counts(orders, payments, ALL_YEARS, tz)
+    return sorted_report(counts.withColumn("ano", calendar_year("data_criacao", tz)), lead=("ano",))
 
 
 def declined_legitimate_counts(
@@ -113,7 +115,10 @@ def declined_legitimate_counts(
     Summaries need no pairs. Payments are counted per order and method before
     the join, so an order with very many attempts is a few rows.
     """
-    kept = with_order_total(_in_year(orders, year, tz)).select(
+    kept = _in_year(orders, year, tz)
+    if "valor_total" not in kept.columns:
+        kept = with_order_total(kept)
+    kept = kept.select(
         *_unique(("id_pedido", "uf", "valor_total", "data_criacao", *extra))
     )
     attempts = with_id(declined_legitimate(payments)).groupBy("id_pedido", "forma_pagamento").agg(

@@ -26,8 +26,7 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 CHECKSUM = "\uffff"  # a key that no line has
 NUMBER_MARK = "\uffff"
 TEXT_KEYS = ("id_pedido", "forma_pagamento")
-# A text key with another value than a string, or an escape, which may hide such a key.
-MAYBE_NO_STRING = rf'\\|"({"|".join(TEXT_KEYS)})"\s*:\s*[-0-9\[{{]'
+NO_STRING = r'"\s*:\s*[-0-9\[{]'  # behind a key: its value is a number, an array or an object
 # Reasons for which a line loses data; a key that isn't read loses none.
 LOSING = ("malformed", "bad_type")
 
@@ -78,7 +77,10 @@ def _with_exact_texts(parsed: Column, text: Column) -> Column:
     become 1.1, and long ids would become equal. Only lines in which an id or
     a method may be something else than a string are looked at again.
     """
-    again = F.when(text.rlike(MAYBE_NO_STRING), F.from_json(_with_quoted_numbers(text), ", ".join(f"{k} STRING" for k in TEXT_KEYS), STRICT_JSON))
+    doubtful = F.contains(text, F.lit("\\"))  # an escape may hide such a key
+    for key in TEXT_KEYS:
+        doubtful = doubtful | text.rlike(f'"{key}{NO_STRING}')
+    again = F.when(doubtful, F.from_json(_with_quoted_numbers(text), ", ".join(f"{k} STRING" for k in TEXT_KEYS), STRICT_JSON))
 
     def exact(pair: Column) -> Column:
         fields = {k: F.regexp_replace(pair["again"][k], f'"{NUMBER_MARK}([^"]*)"|{NUMBER_MARK}', "$1") for k in TEXT_KEYS}

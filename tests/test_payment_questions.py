@@ -1,8 +1,12 @@
 """Hand-sized cases for questions about declines and what follows them. All rows are made up for the tests."""
 
 import datetime as dt
+import random
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
+from orderpay.operators.following import next_later
 from orderpay.plans import payments, reports
 from orderpay.schemas import ORDERS_DDL, PAYMENTS_DDL
 
@@ -69,3 +73,39 @@ def test_summaries_count_report_rows_without_listing_them(spark):
     got = reports.report_by_state_method(reports.declined_legitimate_counts(orders, paid))
     assert rows(got) == sorted([
         ("SP", "PIX", 4, 1, Decimal("15.00")), ("SP", "BOLETO", 2, 1, Decimal("7.50")), (None, "PIX", 1, 1, None)], key=str)
+
+
+def test_lost_sale_is_recovered_by_the_next_paid_order(spark):
+    orders = spark.createDataFrame([
+        order("lost", 1, at(3, 1, 9)), order("lost", 2, at(3, 1, 10)), order("lost", None, None),  # two customers share it
+        order("same time", 1, at(3, 1, 9)), order("unpaid", 1, at(3, 1, 9, 30)),
+        order("b", 1, at(4, 2)), order("a", 1, at(4, 2)), order("later", 1, at(4, 3)), order("no time", 2, None),
+        order("lost too", 1, at(4, 2)), order("alone", 3, at(5)), order("of nobody", None, at(5)),
+    ], ORDERS_DDL)
+    paid = [attempt(i, status=True) for i in ("same time", "a", "a", "b", "later", "no time")]
+    paid += [attempt(i) for i in ("lost", "lost", "lost too", "alone", "of nobody", "b")]
+    got = payments.recovered_lost_sales(orders, spark.createDataFrame(paid, PAYMENTS_DDL)).collect()
+    assert sorted((r.id_pedido, r.id_cliente, r.lost_at, r.recovered_by, r.recovered_at) for r in got) == [
+        ("alone", 3, naive(at(5)), None, None),
+        ("lost", 1, naive(at(3, 1, 9)), "a", naive(at(4, 2))),
+        ("lost", 2, naive(at(3, 1, 9)), None, None),
+        ("lost too", 1, naive(at(4, 2)), "later", naive(at(4, 3))),
+    ]
+
+
+def test_next_later_row_equals_a_plain_search_and_splits_a_large_owner(spark):
+    draw = random.Random(6)
+    # Owner 0 holds most rows; times repeat and lie both close together and hours apart.
+    rows = [(0 if draw.random() < 0.8 else draw.randrange(5), draw.randrange(40) * draw.choice([1, 1700, 90_000]), f"v{draw.randrange(50)}") for _ in range(3000)]
+    made = spark.createDataFrame([*rows, (None, 5, "x"), (1, None, "x")], "owner int, s long, value string")
+    made = made.select("owner", F.timestamp_seconds("s").alias("time"), "value")
+    events, candidates = made.where("value < 'v3'"), made.where("value >= 'v3'")
+    found = next_later(events, candidates, "owner", "time", "value")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        got = found.select("owner", F.unix_seconds("time"), F.unix_seconds("next_time"), "next_value", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    later = {(o, s): min(((t, v) for p, t, v in rows if p == o and t > s and v >= "v3"), default=(None, None)) for o, s, v in rows if v < "v3"}
+    assert {(r[0], r[1]): (r[2], r[3]) for r in got} == later and len(got) == len(later)
+    assert len({r.task for r in got if r.owner == 0}) > 2

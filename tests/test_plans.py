@@ -32,16 +32,20 @@ def test_hot_order_is_spread_over_several_join_tasks(spark, data_dir):
     tables = f"{data_dir}/sf0.1"
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.shuffle.partitions", "32")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        pairs = reports.declined_legitimate_pairs(
-            read_orders_table(spark, tables), read_payments_table(spark, tables), 2025, keep_salt=True
-        )
+        orders, payments = read_orders_table(spark, tables), read_payments_table(spark, tables)
+        pairs = reports.declined_legitimate_pairs(orders, payments, 2025)
         sizes = sorted(r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect())
-        salts = pairs.groupBy("id_pedido").agg(F.count_distinct("_salt").alias("n")).agg(F.max("n")).first()[0]
+        tasks = [
+            rows.select("id_pedido", F.spark_partition_id().alias("task")).distinct().groupBy("id_pedido").count().agg(F.max("count")).first()[0]
+            for rows in (pairs, reports.declined_legitimate_report(orders, payments, 2025))
+        ]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
         spark.conf.set("spark.sql.shuffle.partitions", "8")
-    assert salts > 1
+    assert min(tasks) > 1
     assert sizes[-1] < 3 * sizes[len(sizes) // 2]
 
 
