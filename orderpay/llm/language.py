@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderpay.llm.tables import with_fields
+from orderpay.llm.tables import sampled, with_fields
 
 WORD = re.compile(r"[^\W\d_]+")
 UNDECIDED = "und"
@@ -82,17 +82,16 @@ def _commonest(counts: DataFrame, most: int) -> DataFrame:
     return counts.withColumn("total", total).withColumn("rank", rank).where(F.col("rank") <= most)
 
 
-def fit(docs: DataFrame, sample: int = 10_000, words: int = 10_000, grams: int = 5_000, longest: int = 4) -> LanguageModel:
+def fit(docs: DataFrame, sample: int = 2_500, words: int = 10_000, grams: int = 5_000, longest: int = 4) -> LanguageModel:
     """Learn from the documents with a ``text`` and a ``lang``.
 
-    About ``sample`` of them are read, chosen by the hash of their text, and
-    of each language the model keeps ``words`` words and ``grams`` n-grams of
-    each length up to ``longest``. Without such documents it knows nothing
+    Of each language about ``sample`` are read, chosen by their hash, and the
+    model keeps ``words`` words and ``grams`` n-grams of each length up to
+    ``longest``. Without such documents it knows nothing
     and calls every text undecided.
     """
-    known = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
-    share = min(1.0, sample / max(known.count(), 1))
-    known = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    known = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang", "text")
+    known = sampled(known, "lang", sample)
     term = F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("term")
     counts = known.select("lang", term).where("term != ''").groupBy("lang", "term").count()
     counts = counts.withColumn("n", F.lit(0)).cache()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from orderpay.llm.alignment import aligned_similarity, labelled_shingles
+from orderpay.llm.alignment import aligned_similarity, word_hashes
 from orderpay.llm.tables import linked_groups, saved
 
 NO_ID = -(2**63)
@@ -22,11 +22,11 @@ def text_keys(docs: DataFrame) -> DataFrame:
 @F.pandas_udf(BooleanType())
 def alike(a: pd.Series, b: pd.Series) -> pd.Series:
     """Whether two texts align well enough. Neighbouring rows often repeat a text, which is then read once."""
-    result, seen, shingles = [], None, None
+    result, seen, words = [], None, None
     for one, other in zip(a, b, strict=True):
         if other != seen:
-            seen, shingles = other, labelled_shingles(other)
-        result.append(aligned_similarity(labelled_shingles(one), shingles) > 0)
+            seen, words = other, word_hashes(other)
+        result.append(aligned_similarity(word_hashes(one), words) > 0)
     return pd.Series(result, dtype=bool)
 
 

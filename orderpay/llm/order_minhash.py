@@ -21,8 +21,8 @@ from orderpay.llm.alignment import labelled_shingles
 from orderpay.llm.near_groups import NO_ID, near_groups, text_keys
 from orderpay.llm.tables import packed
 
-SKETCHES = 16
-KEPT = 3
+SKETCHES = 24
+KEPT = 2
 FACTORS = np.random.default_rng(5).integers(0, 2**63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 SHINGLES_AT_ONCE = 50_000
 

@@ -16,6 +16,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderpay.llm.tables import sampled
+
 TOKEN = re.compile(r"\w+|[^\w\s]")
 PLACES = 1 << 18
 
@@ -58,17 +60,16 @@ class Ftrl:
         self.spread[places] = spread + slope**2
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample: int = 20_000, learners: int = 4, passes: int = 6) -> np.ndarray:
+def fit(docs: DataFrame, labels: DataFrame, sample: int = 10_000, learners: int = 4, passes: int = 6) -> np.ndarray:
     """Weights learned from ``docs`` whose ``doc_id`` has a ``label`` (1 or 0) in ``labels``.
 
-    About ``sample`` labels are used, chosen by the hash of the id and dealt
+    About ``sample`` ids of each label are used, chosen by their hash and dealt
     to ``learners`` tasks. Each task trains its own model, and the result is
     their average. NULL ids and labels teach nothing; an id with several
     labels counts with each. Without any label all weights are zero.
     """
     labels = labels.where("label IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "label")
-    share = min(1.0, sample / max(labels.count(), 1))
-    labels = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    labels = sampled(labels, "label", sample)
     # The sample bounds this side of the join, so the texts needn't be shuffled for it.
     chosen = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id")
 

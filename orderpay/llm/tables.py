@@ -47,16 +47,26 @@ def in_bucket(buckets: int, *cols: Column | str) -> Column:
     return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")
 
 
-def numbered(df: DataFrame, by: str, order: list[str], rows: int, name: str) -> DataFrame:
+def file_places(docs: DataFrame) -> DataFrame:
+    """``row``, a document with all its columns, and ``place``, its number from 0 in the files it was read from, in their order."""
+    row, file = F.struct(*docs.columns).alias("row"), F.col("_metadata.file_name")
+    rows = docs.select(row, file.alias("file"), F.col("_metadata.row_index").alias("place"))
+    before = Window.orderBy(F.length("file"), "file").rowsBetween(Window.unboundedPreceding, -1)
+    files = docs.select(file.alias("file")).groupBy("file").count()
+    starts = files.select("file", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    return rows.join(starts, "file").select("row", (F.col("start") + F.col("place")).alias("place"))
+
+
+def numbered(df: DataFrame, by: str, order: list[str], rows: int, name: str, bucket: Column | None = None) -> DataFrame:
     """Add ``name``: gapless numbers from 0 within each value of ``by``.
 
     A group may hold most of the rows, so no task sees it whole: rows are
     dealt into hash buckets of about ``ROWS_PER_TASK``, numbered inside their
     bucket, and moved up by the sizes of the buckets before it. ``by`` must
-    not be NULL; ``order`` decides the bucket and the order inside it.
+    not be NULL; ``order`` decides the bucket and the order inside it. Numbers
+    follow ``order`` itself if ``bucket`` names stretches of it.
     """
-    buckets = rows // ROWS_PER_TASK + 1
-    dealt = df.withColumn("_bucket", in_bucket(buckets, *order))
+    dealt = df.withColumn("_bucket", in_bucket(rows // ROWS_PER_TASK + 1, *order) if bucket is None else bucket)
     before = Window.partitionBy(by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
         dealt.groupBy(by, "_bucket")
@@ -102,3 +112,14 @@ def linked_groups(links: DataFrame) -> DataFrame:
     return links.select(F.col("a").alias("node"), F.col("b").alias("least")).union(
         links.select(F.col("b"), F.col("b")).distinct()
     )
+
+
+def sampled(rows: DataFrame, by: str, most: int) -> DataFrame:
+    """About ``most`` rows for each value of ``by`` or all if it has fewer, chosen by a hash of all columns.
+
+    There should be few values of ``by``, such as languages or labels. Each
+    gets its share however large the table is. Equal rows are chosen together.
+    """
+    shares = rows.groupBy(by).agg((F.lit(float(most)) / F.count(F.lit(1))).alias("_share"))
+    place = F.shiftrightunsigned(F.xxhash64(*rows.columns), 11) / F.lit(float(2**53))  # from 0 to 1
+    return rows.join(F.broadcast(shares), by).where(place < F.col("_share")).drop("_share")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderpay.llm import decontaminate, edit_fingerprint, order_minhash, repeats, suffix_array, url_filter
-from orderpay.llm.alignment import aligned_similarity, labelled_shingles
+from orderpay.llm.alignment import aligned_similarity, word_hashes
 
 RANDOM = random.Random(4)
 WORDS = ["".join(RANDOM.choices("abcdefghij", k=RANDOM.randint(2, 7))) for _ in range(900)]
@@ -126,12 +126,49 @@ def test_near_copies_form_classes(documents, find, edits):
 def test_alignment_respects_order_and_threshold():
     words = prose(200).split()
     text, moved = " ".join(words), " ".join(words[100:] + words[:100])
-    one = labelled_shingles(text)
+    one = word_hashes(text)
     assert aligned_similarity(one, one) == 1
-    assert aligned_similarity(one, labelled_shingles(moved)) == 0
-    changed = labelled_shingles(near_copy(text, 2))
-    assert 0.8 <= aligned_similarity(one, changed) < 1
-    assert aligned_similarity(one, labelled_shingles(near_copy(text, 40))) == 0
+    assert aligned_similarity(one, word_hashes(moved)) == 0
+    assert 0.95 <= aligned_similarity(one, word_hashes(near_copy(text, 4))) < 1
+    assert aligned_similarity(one, word_hashes(near_copy(text, 40))) == 0
+
+
+def common_words(one, other):
+    """Length of the longest common subsequence, cell by cell."""
+    row = [0] * (len(other) + 1)
+    for a in one:
+        above, row = row, [0]
+        for k, b in enumerate(other):
+            row.append(above[k] + 1 if a == b else max(above[k + 1], row[k]))
+    return row[-1]
+
+
+def edited(words, most):
+    words = list(words)
+    for _ in range(RANDOM.randint(0, most)):
+        at = RANDOM.randrange(len(words))
+        words[at : at + RANDOM.randint(0, 1)] = RANDOM.choices(WORDS, k=RANDOM.randint(0, 1))
+    return words
+
+
+def test_all_texts_that_align_well_are_in_one_class(documents):
+    """Against the exact alignment of every pair."""
+    texts = []
+    for _ in range(25):
+        words = RANDOM.choices(WORDS[: RANDOM.choice([30, 900])], k=RANDOM.randint(25, 80))
+        texts += [words, *(edited(words, 8) for _ in range(3))]
+    got = {r.doc_id: r.class_id for r in order_minhash.duplicate_classes(documents([(k, " ".join(t)) for k, t in enumerate(texts)])).collect()}
+    alike = []
+    for k, one in enumerate(texts):
+        for m in range(k):
+            common = common_words(one, texts[m])
+            similarity = common / (len(one) + len(texts[m]) - common)
+            assert abs(aligned_similarity(word_hashes(" ".join(one)), word_hashes(" ".join(texts[m]))) - (similarity if similarity >= 0.8 else 0)) < 0.02
+            if similarity >= 0.9:
+                alike.append(got[k] == got[m])
+            elif k // 4 != m // 4:
+                assert got[k] != got[m]
+    assert len(alike) > 30 and sum(alike) >= 0.95 * len(alike)
 
 
 def test_one_document_of_each_class_stays_with_its_columns(documents):
@@ -182,3 +219,21 @@ def test_leaks_are_found_with_other_numbers_and_names(spark, documents):
     assert kept.columns == docs.columns
     assert sorted(str(r.doc_id) for r in kept.where("doc_id IS NULL OR doc_id < 6").collect()) == ["2", "3", "4", "None"]
     assert decontaminate.without_leaks(docs, benchmark.limit(0)).count() == 7
+
+
+QUESTIONS = [
+    "What is 12 + 35 - 7 + 3 - 2 + 8?",
+    "Name the capital city of France",
+    "Tom has 5 apples. Maria gives him 3 more. Tom eats 2 of them. How many apples are left?",
+]
+
+
+@pytest.mark.parametrize("few", [0, 1000])
+def test_short_questions_many_numbers_and_names_at_the_start(spark, documents, monkeypatch, few):
+    monkeypatch.setattr(decontaminate, "BROADCAST_WINDOWS", few)
+    benchmark = spark.createDataFrame(list(enumerate(QUESTIONS)), "item_id long, text string")
+    renamed = QUESTIONS[2].replace("Tom", "Ivan").replace("Maria", "Olga").replace("5", "9").replace("3", "4")
+    texts = [*(f"{prose(20)}. {q} {prose(20)}" for q in QUESTIONS), renamed,
+             "What is 12 + 35 - 7 + 3 - 2 + 9?", "Name the capital city of Spain", "1 2 3 4 5 6 7 8 9 " * 2000]
+    found = {(r.doc_id, r.item_id): r.share for r in decontaminate.leaks(documents(list(enumerate(texts))), benchmark).collect()}
+    assert found == {(0, 0): 1, (1, 1): 1, (2, 2): 1, (3, 2): 1}
