@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import ipaddress
 import re
 from collections.abc import Callable
 from functools import lru_cache
@@ -27,7 +28,7 @@ ROUNDS = 8
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
 
 CARD = r"(?:(?<![\w.-])|(?<=\d-))\d(?:[ -]?\d){12}"
-OTHER_NUMBER = r"[ ](?:\d{1,3}(?:\.\d{1,3}){3}|\d{4}-\d\d-\d\d|\d\d[/.]\d\d[/.]\d{4}|\d{3}-\d{2,3}-\d{4})(?!\w)"
+OTHER_NUMBER = r"[ ](?:\d{1,3}(?:\.\d{1,3}){3}|\d{4}[/-]\d\d[/-]\d\d|\d\d[/.]\d\d[/.]\d{4}|\d{3}-\d{2,3}-\d{4})(?!\w)"
 DIGITS = re.compile(r"\d+")
 DIGIT_GROUPS = re.compile(rf"\d+(?:(?!{OTHER_NUMBER})[ -]\d+){{0,37}}(?!\w|-(?!\d))")
 CARD_LAYOUTS = {(4, 4, 4, 4), (4, 4, 4, 4, 3), (4, 6, 5), (4, 6, 4)}
@@ -37,12 +38,18 @@ PHONE = (
     rf"|[2-9]\d\d[ .-][2-9]\d\d[ .-]\d{{4}}|{COUNTRY}(?:(?!{OTHER_NUMBER})[ ./-]?\(?\d\)?){{6,12}})(?!\w)"
 )
 ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)"
-DATE = r"(?<![\w/.-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![\w/-])"
-SOCIAL = r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])"
+NETWORK = r"(?<![\w:.])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{0,4}(?![\w:])"
+MONTHS = ["January", "February", "March", "April", "May", "June", "July", "August", "September", "October", "November", "December"]
+DATE = (
+    r"(?<![\w/.-])(?:\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4}"
+    rf"|(?:{'|'.join(MONTHS)}) \d\d?, \d{{4}}|\d\d? (?:{'|'.join(MONTHS)}) \d{{4}})(?![\w/-])"
+)
+SOCIAL = r"(?<![\w-])(?:\d{3}-\d\d-\d{4}|(?<!\d )\d{3} \d\d \d{4}(?! \d))(?![\w-])"
+ACCOUNT = r"(?<!\w)[A-Z]{2}\d\d(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?(?!\w)"
 SECRET = r"""(?<!\w)AKIA[A-Z0-9]{16}(?!\w)|(?i:(?<=password=)|(?<=token=)|(?<=token = ")|(?<=token=")|(?<=secret=)|(?<=api_key=))[\w/+-]{8,}"""
-MAIL = r"[\w.%+-]+@[\w-]+(?:\.[\w-]+)+"
+MAIL = r"(?<![\w.%+-])[\w.%+-]++@[\w-]++(?:\.[\w-]++)+"
 NUMBERS = re.compile("|".join(f"(?P<{k}>{v})" for k, v in (
-    ("secret", SECRET), ("date", DATE), ("address", ADDRESS), ("social", SOCIAL), ("phone", PHONE), ("card", CARD))))
+    ("secret", SECRET), ("account", ACCOUNT), ("network", NETWORK), ("date", DATE), ("address", ADDRESS), ("social", SOCIAL), ("phone", PHONE), ("card", CARD))))
 MAILS = re.compile(MAIL)
 COUNTRY_CODE = re.compile(COUNTRY)
 MAY_HOLD_NUMBERS = re.compile(r"\d|AKIA|(?i:password|token|secret|api_key)")
@@ -154,7 +161,7 @@ def _social(text: str, key: bytes) -> str | None:
     def valid(d: str) -> bool:
         return d[:3] not in ("000", "666") and d[0] != "9" and d[3:5] != "00" and d[5:] != "0000"
 
-    digits = text.replace("-", "")
+    digits = re.sub(r"\D", "", text)
     return refilled(text, _numeric(digits, key, valid)) if valid(digits) else None
 
 
@@ -169,15 +176,51 @@ def _address(text: str, key: bytes) -> str | None:
             return ".".join(map(str, value.to_bytes(4, "big")))
 
 
-def _date(text: str, key: bytes) -> str | None:
-    form = "%Y-%m-%d" if text[4] == "-" else "%d/%m/%Y" if text[2] == "/" else "%d.%m.%Y"
+def _network(text: str, key: bytes) -> str | None:
+    """An IPv6 address with its first group kept, which says what kind of address it is."""
     try:
-        day = dt.datetime.strptime(text, form).date().toordinal()
+        value = int(ipaddress.IPv6Address(text))
     except ValueError:
         return None
-    if not FIRST_DAY <= day <= LAST_DAY:
-        return None
-    return dt.date.fromordinal(FIRST_DAY + permuted(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key)).strftime(form)
+    kept = value >> 112
+    return str(ipaddress.IPv6Address(kept << 112 | permuted(value & (1 << 112) - 1, 1 << 112, key))) if kept else None
+
+
+def _account_rest(text: str) -> int:
+    """The rest by 97 of an account number (IBAN), which is 1 if its check digits are right."""
+    return int("".join(str(int(c, 36)) for c in text[4:] + text[:4])) % 97
+
+
+def account_end(text: str, start: int, end: int) -> int | None:
+    """Where the account number ends that begins at ``start``: ``end``, or before a last group that doesn't belong to it."""
+    while end - start > 14:
+        if _account_rest(text[start:end].replace(" ", "")) == 1:
+            return end
+        end = text.rfind(" ", start, end)
+    return None
+
+
+def _account(text: str, key: bytes) -> str:
+    plain = text.replace(" ", "")
+    body = spelled(plain[4:], key)
+    fresh = iter(f"{plain[:2]}{98 - _account_rest(plain[:2] + '00' + body):02}{body}")
+    return "".join(" " if c == " " else next(fresh) for c in text)
+
+
+DATE_FORMS = ["%Y-%m-%d", "%Y/%m/%d", "%d/%m/%Y", "%m/%d/%Y", "%d.%m.%Y", "%B %d, %Y", "%d %B %Y"]
+
+
+def _date(text: str, key: bytes) -> str | None:
+    for form in DATE_FORMS:
+        try:
+            day = dt.datetime.strptime(text, form).date().toordinal()
+        except ValueError:
+            continue
+        if not FIRST_DAY <= day <= LAST_DAY:
+            return None
+        fresh = dt.date.fromordinal(FIRST_DAY + permuted(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key)).strftime(form)
+        return re.sub(r"(?<!\d)0(?=\d )|(?<!\d)0(?=\d,)", "", fresh) if "%B" in form else fresh
+    return None
 
 
 def _secret(text: str, key: bytes) -> str:
@@ -190,7 +233,7 @@ def _mail(text: str, key: bytes) -> str:
 
 
 KINDS: dict[str, Callable[[str, bytes], str | None]] = {
-    "card": _card, "phone": _phone, "social": _social, "address": _address, "date": _date, "secret": _secret, "mail": _mail,
+    "card": _card, "phone": _phone, "social": _social, "address": _address, "date": _date, "network": _network, "account": _account, "secret": _secret, "mail": _mail,
 }
 
 
@@ -220,8 +263,10 @@ def pseudonymise(text: str, key: bytes) -> tuple[str, int]:
         kind, start, end = match.lastgroup, match.start(), match.end()
         if kind == "card":
             end = card_end(text, start)
-        if end is None:  # no card begins here, but one may begin at the next group of digits
-            end = DIGITS.match(text, start).end()
+        elif kind == "account":
+            end = account_end(text, start, end)
+        if end is None:  # none begins here, but another value may begin at the next group of digits
+            end = DIGITS.search(text, start).end() if kind == "card" else start + 2
         else:
             parts += text[done:start], replaced(kind, text[start:end])
             done = end
@@ -232,9 +277,11 @@ def pseudonymise(text: str, key: bytes) -> tuple[str, int]:
 def without_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal values in ``text`` replaced by pseudonyms, and their number in ``replaced``.
 
-    Covers payment cards, phone numbers (North American, and those of all
-    countries with their country code), social security numbers, IPv4 addresses, dates, e-mail addresses, and access keys, tokens and passwords. All
-    other columns and rows stay as they are; a NULL text stays NULL.
+    Covers payment cards, bank accounts (IBAN), phone numbers (North American,
+    and those of all countries with their country code), social security
+    numbers, IPv4 and IPv6 addresses, dates in numbers or with English month
+    names, e-mail addresses, and access keys, tokens and passwords. All other
+    columns and rows stay as they are; a NULL text stays NULL.
     """
     secret = hashlib.blake2b(key.encode(), digest_size=32).digest()
 
