@@ -251,6 +251,11 @@ def amount_mismatch(spark: SparkSession, tables: str) -> DataFrame:
     return pay.amount_mismatch(orders, payments)
 
 
+def refunds_due(spark: SparkSession, tables: str) -> DataFrame:
+    """Orders for which more was approved than they cost, such as double charges."""
+    return pay.refunds_due(*_tables(spark, tables))
+
+
 def duplicate_order_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Order rows delivered more than once, with their number of copies."""
     return quality.duplicate_rows(read_orders_table(spark, tables))

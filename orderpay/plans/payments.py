@@ -220,6 +220,17 @@ def amount_mismatch(orders: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def refunds_due(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Orders for which more was approved than they cost, with the amount to pay back; repeated rows count once."""
+    charges = with_id(payments).where(F.col("status") & F.col("valor_pagamento").isNotNull()).distinct()
+    charged = charges.groupBy("id_pedido").agg(
+        F.count(F.lit(1)).alias("charges"), F.sum("valor_pagamento").cast("decimal(38,2)").alias("charged")
+    )
+    due = (F.col("charged") - F.col("order_value")).cast("decimal(38,2)")
+    owed = order_value_per_id(orders).join(charged, "id_pedido").where(F.col("charged") > F.col("order_value"))
+    return owed.select("id_pedido", "order_value", "charges", "charged", due.alias("refund_due"))
+
+
 def key_case_mismatch(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Payments matching an order only after trimming white space and ignoring case."""
     ids = order_ids(orders)
