@@ -146,7 +146,8 @@ def _suspects(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if suspected:
                 rows.append((doc_id, text_hash, text, None, None, None, None))
                 size += len(text)
-    yield pd.DataFrame(rows, columns=TILE_COLUMNS)
+    if rows:
+        yield pd.DataFrame(rows, columns=TILE_COLUMNS)
 
 
 def _solved(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -189,7 +190,8 @@ def _others(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The documents that have no tile, with their words joined by one space."""
     for docs in batches:
         docs = docs[[next(tiles(_numbered_words(t)), None) is None for t in docs["text"]]]
-        yield docs.assign(text=[b" ".join(spaced_words(t)).decode() for t in docs["text"]])
+        if len(docs):
+            yield docs.assign(text=[b" ".join(spaced_words(t)).decode() for t in docs["text"]])
 
 
 def without_periodic_runs(docs: DataFrame) -> DataFrame:
