@@ -22,7 +22,7 @@ from orderpay.operators import aggregates, quality, sampling, sketches
 from orderpay.operators.filters import declined_legitimate
 from orderpay.operators.joins import payments_without_order
 from orderpay.operators.ranking import top_k_per_group
-from orderpay.plans import feeds, jobs, model
+from orderpay.plans import customers, feeds, jobs, model
 from orderpay.plans import payments as pay
 from orderpay.plans import reports
 from orderpay.schemas import PAYMENT_COLUMNS, REPORT_COLUMNS
@@ -256,6 +256,26 @@ def refunds_due(spark: SparkSession, tables: str) -> DataFrame:
     return pay.refunds_due(*_tables(spark, tables))
 
 
+def payment_velocity(spark: SparkSession, tables: str) -> DataFrame:
+    """What each attempt's customer tried to pay in the hour and the day before, as input for anti-fraud rules."""
+    return customers.payment_velocity(*_tables(spark, tables))
+
+
+def retention_by_first_outcome(spark: SparkSession, tables: str) -> DataFrame:
+    """How many customers keep ordering, by how the payment of their first order ended."""
+    return customers.retention_by_first_outcome(*_tables(spark, tables), TZ)
+
+
+def customer_rfm(spark: SparkSession, tables: str) -> DataFrame:
+    """Every paying customer scored by how recently, how often and for how much they bought."""
+    return customers.customer_rfm(*_tables(spark, tables))
+
+
+def products_bought_together(spark: SparkSession, tables: str) -> DataFrame:
+    """Products ordered together, and how much more often than by chance."""
+    return customers.products_bought_together(read_orders_table(spark, tables))
+
+
 def duplicate_order_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Order rows delivered more than once, with their number of copies."""
     return quality.duplicate_rows(read_orders_table(spark, tables))
@@ -477,6 +497,13 @@ def priced_orders_table(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(output)
 
 
+def inactive_customer_purge_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The payments that stay once customers who stopped buying a year ago are erased from both tables."""
+    kept_orders, kept_payments = (work_path(spark, name) for name in ("kept-orders", "kept-payments"))
+    customers.purge_inactive_customers(*_tables(spark, tables), kept_orders, kept_payments)
+    return spark.read.parquet(kept_payments)
+
+
 def dedup_payments(spark: SparkSession, tables: str) -> DataFrame:
     """Payments without repeated deliveries, written as Parquet and read back."""
     output = jobs.write_deduplicated_payments(read_payments_table(spark, tables), work_path(spark, "dedup_payments"))
