@@ -22,7 +22,7 @@ from orderpay.operators import aggregates, quality, sampling, sketches
 from orderpay.operators.filters import declined_legitimate
 from orderpay.operators.joins import payments_without_order
 from orderpay.operators.ranking import top_k_per_group
-from orderpay.plans import customers, feeds, jobs, model
+from orderpay.plans import customers, feeds, jobs, load_audit, model
 from orderpay.plans import payments as pay
 from orderpay.plans import reports
 from orderpay.schemas import PAYMENT_COLUMNS, REPORT_COLUMNS
@@ -497,6 +497,12 @@ def priced_orders_table(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(output)
 
 
+def load_audit_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Every line of every landed file as skipped, rejected, repeated or new, so that a load can be signed off."""
+    lines = read_order_lines(spark, tables), read_payment_lines(spark, tables)
+    return spark.read.parquet(load_audit.write_load_audit(*lines, work_path(spark, "load-audit")))
+
+
 def inactive_customer_purge_job(spark: SparkSession, tables: str) -> DataFrame:
     """The payments that stay once customers who stopped buying a year ago are erased from both tables."""
     kept_orders, kept_payments = (work_path(spark, name) for name in ("kept-orders", "kept-payments"))

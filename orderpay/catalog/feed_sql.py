@@ -171,6 +171,17 @@ PAYMENT_REASON = f"""CASE WHEN j IS NULL THEN 'malformed'
          THEN 'unknown_key' END"""
 
 
+def _audit(feed: str, parsed: str, reason: str, columns: str) -> str:
+    return f"""SELECT '{feed}' AS feed, file_path, min(arrived_at) AS arrived_at, count(*) AS lines, count(*) FILTER (good IS NULL) AS skipped,
+       count(*) FILTER (NOT good) AS rejected, count(*) FILTER (good AND copy > 1) AS repeated, count(*) FILTER (good AND copy = 1) AS new_rows
+FROM {feed}_raw LEFT JOIN (
+  SELECT file_path, line_number, good, row_number() OVER (PARTITION BY good, parsed ORDER BY arrived_at, file_path, line_number) AS copy
+  FROM (SELECT file_path, line_number, {reason} IS NULL AS good, row({columns}) AS parsed FROM {parsed})
+  JOIN (SELECT file_path, line_number, arrived_at FROM {feed}_raw) USING (file_path, line_number)
+) USING (file_path, line_number)
+GROUP BY file_path"""
+
+
 FEED_SQL = {
     "ingest_orders": f"WITH {order_ctes()}\nSELECT {ORDER_COLUMNS} FROM parsed_orders\n",
     "ingest_orders_dated": f"WITH {order_ctes(dated_only=True)}\nSELECT {ORDER_COLUMNS} FROM parsed_orders\n",
@@ -190,6 +201,11 @@ WHERE reason IS NOT NULL
     "report_publish_atomic": report(),
     "report_job_fraud_key": report("fraude"),
     "report_job_current_year": report(year_test=CURRENT_YEAR),
+    "load_audit_job": f"""WITH {order_ctes()}, {payment_ctes()}
+{_audit("pedidos", "parsed_orders", f"({ORDER_REASON})", ORDER_COLUMNS)}
+UNION ALL
+{_audit("pagamentos", "parsed_payments", f"({PAYMENT_REASON})", PAYMENT_COLUMNS)}
+""",
     "order_ledger_job": f"""WITH {order_ctes()}, {payment_ctes()}, o AS (
   SELECT DISTINCT {ORDER_COLUMNS} FROM parsed_orders WHERE id_pedido IS NOT NULL
 ), p AS (

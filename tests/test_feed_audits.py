@@ -2,7 +2,10 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from orderpay.plans.feeds import feed_gaps, file_inventory, payment_feed_keys
+from orderpay.plans.load_audit import write_load_audit
 
 LINES = "file_path string, line_number bigint, line string, arrived_at timestamp"
 LANDED = dt.datetime(2025, 4, 1)
@@ -35,3 +38,24 @@ def test_gaps_of_each_source(spark):
     payments = landed(spark, [("feed=1/pagamentos-2025-01-02.json.gz", "{}", 0)])
     got = sorted((r.feed, str(r.source), r.day.isoformat(), r.misnamed_files) for r in feed_gaps(file_inventory(orders, payments)).collect())
     assert got == [("pedidos", "None", "2025-02-02", 0), ("pedidos", "feed=1", "2025-01-02", 2), ("pedidos", "feed=1", "2025-01-03", 0)]
+
+
+def test_load_audit_accounts_for_every_line(spark, scratch_dir):
+    header, row = "id_pedido;produto;valor_unitario;quantidade;data_criacao;uf;id_cliente", "a;p;1.00;1;2025-01-01 10:00:00;SP;1"
+    same = "a;p;1.0;1;2025-01-01T10:00:00Z;SP;1"  # another spelling of the same row
+    # made-up files: the later path landed first
+    orders = {("z", 1): [header, row, same, "", "too;few", "b" + row[1:]], ("a", 2): [header, row, "\r"], ("empty", 2): [header]}
+    paid = '{"id_pedido": "a", "valor_pagamento": 1.0}'
+    payments = {("p", 1): [paid, paid, "no json", ""], ("q", 1): [paid], (None, 3): ['{"id_pedido": "b"}']}
+
+    def lines(files):
+        made = [(path or "none", i + 1, line, day) for (path, day), content in files.items() for i, line in enumerate(content)]
+        return spark.createDataFrame(made, "file_path string, line_number long, line string, day int").withColumn(
+            "arrived_at", F.timestamp_seconds(F.col("day") * 86400))
+
+    output = write_load_audit(lines(orders), lines(payments), f"{scratch_dir}/audit")
+    got = {(r.feed, r.file_path): (r.lines, r.skipped, r.rejected, r.repeated, r.new_rows) for r in spark.read.parquet(output).collect()}
+    assert got == {
+        ("pedidos", "z"): (6, 2, 1, 1, 2), ("pedidos", "a"): (3, 2, 0, 1, 0), ("pedidos", "empty"): (1, 1, 0, 0, 0),
+        ("pagamentos", "p"): (4, 1, 1, 1, 1), ("pagamentos", "q"): (1, 0, 0, 1, 0), ("pagamentos", "none"): (1, 0, 0, 0, 1),
+    }
