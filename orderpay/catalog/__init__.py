@@ -497,6 +497,12 @@ def priced_orders_table(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(output)
 
 
+def feed_repair_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Every readable value that strict parsing turns into NULL; both repaired tables are written beside the list."""
+    outputs = (work_path(spark, name) for name in ("repaired-orders", "repaired-payments", "repairs"))
+    return spark.read.parquet(jobs.repair_feeds(read_order_lines(spark, tables), read_payment_lines(spark, tables), *outputs))
+
+
 def load_audit_job(spark: SparkSession, tables: str) -> DataFrame:
     """Every line of every landed file as skipped, rejected, repeated or new, so that a load can be signed off."""
     lines = read_order_lines(spark, tables), read_payment_lines(spark, tables)

@@ -171,6 +171,37 @@ PAYMENT_REASON = f"""CASE WHEN j IS NULL THEN 'malformed'
          THEN 'unknown_key' END"""
 
 
+def _repair(feed: str, parsed: str, field: str, value: str, where: str) -> str:
+    return f"""SELECT '{feed}' AS feed, file_path, line_number, '{field}' AS field, repaired_value
+FROM (SELECT file_path, line_number, {value} AS repaired_value FROM {parsed} WHERE {where}) WHERE repaired_value IS NOT NULL"""
+
+
+def _money_text(text: str) -> str:
+    amount = f"round(TRY_CAST({text} AS DECIMAL(38,10)), 2)"
+    return f"CASE WHEN abs({amount}) < 10000000000 THEN CAST(CAST({amount} AS DECIMAL(12,2)) AS VARCHAR) END"
+
+
+def _day_first(text: str) -> str:
+    shape = "[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}"
+    return f"CASE WHEN regexp_full_match({text}, '{shape}') THEN strftime(try_strptime({text}, '%d/%m/%Y %H:%M'), '%Y-%m-%d %H:%M:%S') END"
+
+
+def _json_text(key: str) -> str:
+    return f"CASE WHEN json_type(j, '$.{key}') = 'VARCHAR' THEN json_extract_string(j, '$.{key}') END"
+
+
+REPAIRS = "\nUNION ALL\n".join([
+    _repair("pedidos", "parsed_orders", "valor_unitario", _money_text("replace(f3, ',', '.')"), "regexp_full_match(f3, '-?[0-9]+,[0-9]+')"),
+    _repair("pedidos", "parsed_orders", "data_criacao", _day_first("f5"), "true"),
+    _repair("pagamentos", "parsed_payments", "valor_pagamento", _money_text(_json_text("valor_pagamento")),
+            f"regexp_full_match({_json_text('valor_pagamento')}, '-?[0-9]+(\\.[0-9]+)?')"),
+    _repair("pagamentos", "parsed_payments", "data_processamento", _day_first(_json_text("data_processamento")), "true"),
+    _repair("pagamentos", "parsed_payments", "status", _json_text("status"), f"{_json_text('status')} IN ('true', 'false')"),
+    _repair("pagamentos", "parsed_payments", "status_fraude", "json_extract_string(j, '$.avaliacao_fraude.fraude')",
+            "json_type(j, '$.avaliacao_fraude.fraude') = 'BOOLEAN' AND coalesce(json_type(j, '$.avaliacao_fraude.status_fraude'), 'NULL') = 'NULL'"),
+])
+
+
 def _audit(feed: str, parsed: str, reason: str, columns: str) -> str:
     return f"""SELECT '{feed}' AS feed, file_path, min(arrived_at) AS arrived_at, count(*) AS lines, count(*) FILTER (good IS NULL) AS skipped,
        count(*) FILTER (NOT good) AS rejected, count(*) FILTER (good AND copy > 1) AS repeated, count(*) FILTER (good AND copy = 1) AS new_rows
@@ -201,6 +232,7 @@ WHERE reason IS NOT NULL
     "report_publish_atomic": report(),
     "report_job_fraud_key": report("fraude"),
     "report_job_current_year": report(year_test=CURRENT_YEAR),
+    "feed_repair_job": f"WITH {order_ctes()}, {payment_ctes()}\n{REPAIRS}\n",
     "load_audit_job": f"""WITH {order_ctes()}, {payment_ctes()}
 {_audit("pedidos", "parsed_orders", f"({ORDER_REASON})", ORDER_COLUMNS)}
 UNION ALL

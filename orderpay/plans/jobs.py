@@ -26,6 +26,7 @@ from orderpay.plans.reports import (
     payment_status_profile,
 )
 from orderpay.sinks import publish_table, write_table
+from orderpay.sources.feed_repair import repaired_orders, repaired_payments, repairs, with_repairs
 from orderpay.sources.landed import read_landed_files, unnumbered_lines
 from orderpay.sources.orders_feed import parse_order_lines, split_order_lines
 from orderpay.sources.payments_feed import parse_payment_lines, split_payment_lines
@@ -146,6 +147,16 @@ def validate_payment_feed(
     return good_output, quarantine_output
 
 
+def repair_feeds(order_lines: DataFrame, payment_lines: DataFrame, orders_output: str, payments_output: str, repairs_output: str) -> str:
+    """Write both typed tables with recovered values, and a list of every value recovered; replaces all three folders."""
+    feeds = {"pedidos": (repaired_orders(order_lines), orders_output), "pagamentos": (repaired_payments(payment_lines), payments_output)}
+    for repaired, output in feeds.values():
+        write_table(with_repairs(repaired), output)
+    listed = [repairs(feed, repaired) for feed, (repaired, _) in feeds.items()]
+    write_table(listed[0].unionByName(listed[1]), repairs_output)
+    return repairs_output
+
+
 def write_priced_orders(orders: DataFrame, output: str) -> str:
     """Write every order row with its exact value, replacing ``output``."""
     write_table(with_order_total(orders), output)
