@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from orderpay.schemas import FEED_FILE_PATTERNS
 
 LINE_COLUMNS = ("file_path", "line_number", "line")
+BATCH_BYTES = 2**30
 
 
 def _landed_reader(reader, path: str, recursive: bool = True):
@@ -120,8 +121,15 @@ def unnumbered_lines(reader, path: str, recursive: bool = True) -> DataFrame:
 
 
 def _stream_reader(spark: SparkSession, max_files_per_trigger: int | None, max_file_age: str):
+    """A reader whose micro-batches end at ``max_files_per_trigger`` files or, without it, at ``BATCH_BYTES``.
+
+    Every micro-batch costs the same for its tasks and their state, however
+    few rows it has, so many small files should not make many of them.
+    """
     reader = spark.readStream.option("maxFileAge", max_file_age)
-    return reader.option("maxFilesPerTrigger", str(max_files_per_trigger)) if max_files_per_trigger else reader
+    if max_files_per_trigger:
+        return reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.option("maxBytesPerTrigger", str(BATCH_BYTES))
 
 
 def stream_landed_lines(
