@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
-from orderpay.llm.near_groups import near_groups, text_keys
+from orderpay.llm.near_groups import near_groups, text_keys, word_counts
 
 SLOTS = 128
 BAND = 4  # near_duplicates reads a band as one 32-bit number
@@ -188,4 +188,4 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         places = np.arange(SLOTS // BAND, dtype=np.int64) * np.int64(0x1E3779B97F4A7C15)
         return pd.Series(list(slots ^ places))
 
-    return near_groups(docs, text_keys(docs).withColumn("keys", bands(fingerprint("text"))).drop("text"))
+    return near_groups(docs, text_keys(docs).withColumn("keys", bands(fingerprint("text"))).withColumn("size", word_counts("text")).drop("text"))

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, IntegerType, LongType, StructType
 
-from orderpay.llm.alignment import aligned_similarity, word_hashes
+from orderpay.llm.alignment import LEAST_SIMILARITY, aligned_similarity, word_hashes
 from orderpay.llm.tables import linked_groups, saved
 
 NO_ID = -(2**63)
+WORD_BUCKETS = 64
+TILE = 1000
+PAIRS_AT_ONCE = 20_000
 
 
 def text_keys(docs: DataFrame) -> DataFrame:
@@ -30,17 +34,105 @@ def alike(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(result, dtype=bool)
 
 
+@F.pandas_udf(StructType().add("words", IntegerType()).add("counts", BinaryType()))
+def word_counts(text: pd.Series) -> pd.DataFrame:
+    """How many words each text has, in all and in each of ``WORD_BUCKETS`` buckets of words (255 at most)."""
+    hashes = [word_hashes(t) for t in text]
+    counts = [np.bincount((h % np.uint64(WORD_BUCKETS)).astype(np.int64), minlength=WORD_BUCKETS) for h in hashes]
+    return pd.DataFrame({"words": [len(h) for h in hashes], "counts": [np.minimum(c, 255).astype(np.uint8).tobytes() for c in counts]})
+
+
+def may_align(words: np.ndarray, counts: np.ndarray, other_words: np.ndarray, other_counts: np.ndarray) -> np.ndarray:
+    """For each text (rows) and other text (columns), False if their word counts rule out that they align well enough.
+
+    Words that one text has more often than the other stay without a partner.
+    """
+    total = words[:, None] + other_words
+    unpaired = np.abs(counts[:, None] - other_counts).sum(axis=2, dtype=np.int64)
+    return total - unpaired >= 2 * np.ceil(LEAST_SIMILARITY / (1 + LEAST_SIMILARITY) * total)
+
+
+@F.pandas_udf(ArrayType(StructType().add("a", LongType()).add("b", LongType())))
+def possible_pairs(
+    a: pd.Series, a_class: pd.Series, a_words: pd.Series, a_counts: pd.Series,
+    b: pd.Series, b_class: pd.Series, b_words: pd.Series, b_counts: pd.Series,
+) -> pd.Series:
+    """Pairs of one text of each of two lists that are in different classes and may align well enough."""
+    def table(counts):
+        return np.frombuffer(b"".join(counts), np.uint8).reshape(-1, WORD_BUCKETS).astype(np.int16)
+
+    result = []
+    for one, one_class, words, counts, other, other_class, other_words, other_counts in zip(
+        a, a_class, a_words, a_counts, b, b_class, b_words, b_counts, strict=True
+    ):
+        counts, other_counts, pairs = table(counts), table(other_counts), []
+        step = max(1, PAIRS_AT_ONCE // len(other))
+        for k in range(0, len(one), step):
+            part = slice(k, k + step)
+            open_pairs = may_align(words[part], counts[part], other_words, other_counts) & (one_class[part, None] != other_class)
+            at, other_at = np.nonzero(open_pairs)
+            pairs += [{"a": min(x, y), "b": max(x, y)} for x, y in zip(one[part][at].tolist(), other[other_at].tolist(), strict=True)]
+        result.append(pairs)
+    return pd.Series(result)
+
+
+def pairs_apart(members: DataFrame) -> DataFrame:
+    """All pairs ``(a, b)`` of texts that share a key and may be alike, but are in different classes.
+
+    ``members`` holds ``key``, ``text_hash``, ``class`` and the text's
+    :func:`word_counts`. The texts of a key are dealt into tiles, and each two
+    tiles meet in a row of their own, so a key of any size is spread over tasks.
+    """
+    sizes = members.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("tiles"), F.min("class").alias("least"), F.max("class").alias("most"))
+    split = members.join(sizes.where("least != most").select("key", "tiles"), "key")
+    split = split.withColumn("tile", F.pmod(F.xxhash64("text_hash"), "tiles").cast("int"))
+    texts = F.collect_list(F.struct("text_hash", "class", "words", "counts"))
+    tiles = saved(split.groupBy("key", "tile", "tiles").agg(texts.alias("texts")))
+    one = tiles.select("key", F.col("tile").alias("i"), F.explode(F.sequence("tile", F.col("tiles") - 1)).alias("j"), F.col("texts").alias("one"))
+    other = tiles.select("key", F.col("tile").alias("j"), F.explode(F.sequence(F.lit(0), "tile")).alias("i"), F.col("texts").alias("other"))
+    fields = [F.col(side).getField(f) for side in ("one", "other") for f in ("text_hash", "class", "words", "counts")]
+    return one.join(other, ["key", "i", "j"]).select(F.inline(possible_pairs(*fields))).distinct()
+
+
+def best_met(pairs: DataFrame) -> DataFrame:
+    """Of the pairs ``(a, b)``, one for each text: that with the text that is in most pairs."""
+    both = pairs.union(pairs.select("b", "a"))
+    met = both.groupBy(F.col("a").alias("b")).agg(F.count(F.lit(1)).alias("n"))
+    best = both.join(met, "b").groupBy("a").agg(F.max(F.struct("n", "b")).alias("best"))
+    return best.select(F.least("a", "best.b").alias("a"), F.greatest("a", "best.b").alias("b")).distinct()
+
+
+def still_apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs ``(a, b)`` that ``groups`` doesn't put together."""
+    for side in ("a", "b"):
+        classes = groups.select(F.col("node").alias(side), F.col("least").alias(f"{side}_class"))
+        pairs = pairs.join(classes, side, "left").withColumn(f"{side}_class", F.coalesce(f"{side}_class", side))
+    return pairs.where("a_class != b_class").select("a", "b")
+
+
+def confirmed(pairs: DataFrame, first: DataFrame, docs: DataFrame) -> DataFrame:
+    """Those of the pairs of text hashes ``(a, b)`` whose texts align well enough. ``first`` names a document for each hash."""
+    texts = text_keys(docs)
+    pairs = pairs.withColumnRenamed("a", "text_hash").join(first, "text_hash").join(texts, ["doc_id", "text_hash"])
+    pairs = pairs.select(F.col("text_hash").alias("a"), F.col("text").alias("a_text"), F.col("b").alias("text_hash"))
+    pairs = pairs.join(first, "text_hash").join(texts, ["doc_id", "text_hash"])
+    return pairs.where(alike("a_text", "text")).select("a", F.col("text_hash").alias("b"))
+
+
 def near_groups(docs: DataFrame, keyed: DataFrame) -> DataFrame:
     """Put every document into a class of exact and near copies.
 
     ``keyed`` holds ``doc_id`` and ``text_hash`` as :func:`text_keys` gives
-    them, and ``keys``: near copies are expected to share one of these
-    numbers. All texts with a key are compared with one of them, so a key of
-    many documents costs as many comparisons, not their square. That centre
-    is the text that meets most others over all its keys: an original shares
-    more keys with each of its copies than they share with each other. Texts
-    with several keys meet several centres. What the comparison confirms is
-    linked, and linked texts form a class.
+    them, the text's :func:`word_counts` as ``size``, and ``keys``: near
+    copies are expected to share one of these numbers. First, all texts with a
+    key are compared with one of them, which puts most copies together without
+    listing their pairs. That centre is the text that meets most others over
+    all its keys: an original shares more keys with each of its copies than
+    they share with each other. Then all texts that share a key but are still
+    in different classes are compared too, unless their word counts already
+    rule it out; those that most others may resemble come first, which again
+    saves most pairs. So any two texts that share a key and align well enough end
+    up in one class.
 
     Returns ``doc_id``, ``text_hash`` and ``class_id``, one row for each row
     of ``keyed``. Only members of one class share its ``class_id``: the least
@@ -60,13 +152,19 @@ def near_groups(docs: DataFrame, keyed: DataFrame) -> DataFrame:
     pairs = shared.join(centres, "key").select("text_hash", F.col("most.text_hash").alias("centre"))
     pairs = pairs.where("text_hash != centre").distinct()
 
-    texts = text_keys(docs)
-    pairs = pairs.join(first, "text_hash").join(texts, ["doc_id", "text_hash"])
-    pairs = pairs.select(F.col("text_hash").alias("a"), F.col("text").alias("a_text"), F.col("centre").alias("text_hash"))
-    pairs = pairs.join(first, "text_hash").join(texts, ["doc_id", "text_hash"])
-    links = pairs.where(alike("a_text", "text")).select("a", F.col("text_hash").alias("b"))
+    groups = linked_groups(confirmed(pairs.toDF("a", "b"), first, docs))
+
+    sizes = keyed.groupBy("text_hash").agg(F.first("size").alias("size")).select("text_hash", "size.*")
+    apart = shared.select("key", "text_hash").join(sizes, "text_hash").join(groups, F.col("text_hash") == F.col("node"), "left")
+    apart = pairs_apart(apart.withColumn("class", F.coalesce("least", "text_hash")))
+    apart = saved(apart)
+    for chosen in (best_met, DataFrame.distinct):
+        if apart.isEmpty():
+            break
+        compared = saved(chosen(apart))
+        groups = saved(linked_groups(confirmed(compared, first, docs).union(groups.select("node", "least"))))
+        apart = saved(still_apart(apart.join(compared, ["a", "b"], "left_anti"), groups))
 
-    groups = linked_groups(links)
     classed = least_ids.join(groups, F.col("text_hash") == F.col("node"), "left")
     classed = classed.select("text_hash", "least_id", F.coalesce("least", "text_hash").alias("class"))
     ids = classed.groupBy("class").agg(F.min("least_id").alias("least_id"))

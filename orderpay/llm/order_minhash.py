@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from orderpay.llm.alignment import labelled_shingles
-from orderpay.llm.near_groups import NO_ID, near_groups, text_keys
+from orderpay.llm.near_groups import NO_ID, near_groups, text_keys, word_counts
 from orderpay.llm.tables import packed
 
 SKETCHES = 24
@@ -65,7 +65,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Near copies align in at least 0.8 of their shingles of five words. NULL
     texts count as empty, and all empty texts are copies of each other.
     """
-    return near_groups(docs, text_keys(docs).withColumn("keys", text_sketches("text")).drop("text"))
+    return near_groups(docs, text_keys(docs).withColumn("keys", text_sketches("text")).withColumn("size", word_counts("text")).drop("text"))
 
 
 def duplicate_classes(docs: DataFrame) -> DataFrame:

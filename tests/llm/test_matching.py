@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from orderpay.llm import decontaminate, edit_fingerprint, order_minhash, repeats, suffix_array, url_filter
+from orderpay.llm import decontaminate, edit_fingerprint, near_groups, order_minhash, repeats, suffix_array, url_filter
 from orderpay.llm.alignment import aligned_similarity, word_hashes
 
 RANDOM = random.Random(4)
@@ -123,6 +123,18 @@ def test_near_copies_form_classes(documents, find, edits):
     assert len({min(got[k]) for k in range(30)}) == 30
 
 
+def test_texts_that_their_centre_refuses_are_compared_with_each_other(documents, monkeypatch):
+    monkeypatch.setattr(near_groups, "TILE", 3)
+    base = [prose(100) for _ in range(6)]
+    rows = [(k, t) for k, t in enumerate(base)] + [(10 * c + k, near_copy(t, 3)) for k, t in enumerate(base) for c in (1, 2)]
+    # All texts share one key, so at most one of the six families holds the centre.
+    keyed = near_groups.text_keys(documents(rows)).select(
+        "doc_id", "text_hash", F.array(F.lit(7)).alias("keys"), near_groups.word_counts("text").alias("size")
+    )
+    got = {r.doc_id: r.class_id for r in near_groups.near_groups(documents(rows), keyed).collect()}
+    assert got == {k: k % 10 for k, _ in rows}
+
+
 def test_alignment_respects_order_and_threshold():
     words = prose(200).split()
     text, moved = " ".join(words), " ".join(words[100:] + words[:100])
