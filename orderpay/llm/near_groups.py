@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, BooleanType, IntegerType, LongType, StructType
 
 from orderpay.llm.alignment import LEAST_SIMILARITY, aligned_similarity, word_hashes
-from orderpay.llm.tables import linked_groups, saved
+from orderpay.llm.tables import linked_groups, saved, stored
 
 NO_ID = -(2**63)
 WORD_BUCKETS = 64
 TILE = 1000
-PAIRS_AT_ONCE = 20_000
+TILE_WORDS = 2_000_000
 
 
 def text_keys(docs: DataFrame) -> DataFrame:
@@ -42,72 +42,82 @@ def word_counts(text: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"words": [len(h) for h in hashes], "counts": [np.minimum(c, 255).astype(np.uint8).tobytes() for c in counts]})
 
 
-def may_align(words: np.ndarray, counts: np.ndarray, other_words: np.ndarray, other_counts: np.ndarray) -> np.ndarray:
-    """For each text (rows) and other text (columns), False if their word counts rule out that they align well enough.
+def words_to_spare(words: int, counts: np.ndarray, other_words: np.ndarray, other_counts: np.ndarray) -> np.ndarray:
+    """For a text and each of several others, twice the words that can be aligned beyond those needed, as far as word counts tell.
 
-    Words that one text has more often than the other stay without a partner.
+    Words that one text has more often than the other stay without a partner,
+    so below 0 the two texts can't align well enough.
     """
-    total = words[:, None] + other_words
-    unpaired = np.abs(counts[:, None] - other_counts).sum(axis=2, dtype=np.int64)
-    return total - unpaired >= 2 * np.ceil(LEAST_SIMILARITY / (1 + LEAST_SIMILARITY) * total)
+    total = words + other_words
+    unpaired = np.abs(counts - other_counts).sum(axis=1, dtype=np.int64)
+    return total - unpaired - 2 * np.ceil(LEAST_SIMILARITY / (1 + LEAST_SIMILARITY) * total)
 
 
-@F.pandas_udf(ArrayType(StructType().add("a", LongType()).add("b", LongType())))
-def possible_pairs(
-    a: pd.Series, a_class: pd.Series, a_words: pd.Series, a_counts: pd.Series,
-    b: pd.Series, b_class: pd.Series, b_words: pd.Series, b_counts: pd.Series,
-) -> pd.Series:
-    """Pairs of one text of each of two lists that are in different classes and may align well enough."""
-    def table(counts):
-        return np.frombuffer(b"".join(counts), np.uint8).reshape(-1, WORD_BUCKETS).astype(np.int16)
-
-    result = []
-    for one, one_class, words, counts, other, other_class, other_words, other_counts in zip(
-        a, a_class, a_words, a_counts, b, b_class, b_words, b_counts, strict=True
-    ):
-        counts, other_counts, pairs = table(counts), table(other_counts), []
-        step = max(1, PAIRS_AT_ONCE // len(other))
-        for k in range(0, len(one), step):
-            part = slice(k, k + step)
-            open_pairs = may_align(words[part], counts[part], other_words, other_counts) & (one_class[part, None] != other_class)
-            at, other_at = np.nonzero(open_pairs)
-            pairs += [{"a": min(x, y), "b": max(x, y)} for x, y in zip(one[part][at].tolist(), other[other_at].tolist(), strict=True)]
-        result.append(pairs)
-    return pd.Series(result)
-
-
-def pairs_apart(members: DataFrame) -> DataFrame:
-    """All pairs ``(a, b)`` of texts that share a key and may be alike, but are in different classes.
-
-    ``members`` holds ``key``, ``text_hash``, ``class`` and the text's
-    :func:`word_counts`. The texts of a key are dealt into tiles, and each two
-    tiles meet in a row of their own, so a key of any size is spread over tasks.
+def links_between(
+    key: int, tiles: np.ndarray, hashes: np.ndarray, classes: np.ndarray, keys: np.ndarray, words: np.ndarray, counts: np.ndarray, texts: np.ndarray
+) -> list[dict]:
+    """Pairs of texts that align well enough, as few as put together all classes that such pairs connect.
+
+    Texts are compared with those of the other tile or, if there is only one,
+    with each other. Texts of the largest class wait for the others to ask
+    them, and two texts with several common keys meet at the least of them only.
     """
-    sizes = members.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("tiles"), F.min("class").alias("least"), F.max("class").alias("most"))
-    split = members.join(sizes.where("least != most").select("key", "tiles"), "key")
-    split = split.withColumn("tile", F.pmod(F.xxhash64("text_hash"), "tiles").cast("int"))
-    texts = F.collect_list(F.struct("text_hash", "class", "words", "counts"))
-    tiles = saved(split.groupBy("key", "tile", "tiles").agg(texts.alias("texts")))
-    one = tiles.select("key", F.col("tile").alias("i"), F.explode(F.sequence("tile", F.col("tiles") - 1)).alias("j"), F.col("texts").alias("one"))
-    other = tiles.select("key", F.col("tile").alias("j"), F.explode(F.sequence(F.lit(0), "tile")).alias("i"), F.col("texts").alias("other"))
-    fields = [F.col(side).getField(f) for side in ("one", "other") for f in ("text_hash", "class", "words", "counts")]
-    return one.join(other, ["key", "i", "j"]).select(F.inline(possible_pairs(*fields))).distinct()
+    counts = np.frombuffer(b"".join(counts), np.uint8).reshape(-1, WORD_BUCKETS).astype(np.int16)
+    _, group, sizes = np.unique(classes, return_inverse=True, return_counts=True)
+    waiting = group == sizes.argmax()
+    other_tile = (tiles != tiles[0]).any()
+    hashed, links = {}, []
+
+    def words_of(k):
+        if k not in hashed:
+            hashed[k] = word_hashes(texts[k])
+        return hashed[k]
+
+    for k in np.flatnonzero(~waiting):
+        asked = waiting.copy()
+        asked[k + 1 :] = True
+        asked &= group != group[k]
+        if other_tile:
+            asked &= tiles != tiles[k]
+        asked = np.flatnonzero(asked)
+        spare = words_to_spare(words[k], counts[k], words[asked], counts[asked])
+        own_keys = set(keys[k])
+        for other in asked[np.argsort(-spare, kind="stable")][: np.count_nonzero(spare >= 0)]:
+            if group[other] == group[k] or min(own_keys.intersection(keys[other])) != key:
+                continue
+            if aligned_similarity(words_of(k), words_of(other)) > 0:
+                links.append({"a": hashes[k], "b": hashes[other]})
+                group[group == group[other]] = group[k]
+    return links
 
 
-def best_met(pairs: DataFrame) -> DataFrame:
-    """Of the pairs ``(a, b)``, one for each text: that with the text that is in most pairs."""
-    both = pairs.union(pairs.select("b", "a"))
-    met = both.groupBy(F.col("a").alias("b")).agg(F.count(F.lit(1)).alias("n"))
-    best = both.join(met, "b").groupBy("a").agg(F.max(F.struct("n", "b")).alias("best"))
-    return best.select(F.least("a", "best.b").alias("a"), F.greatest("a", "best.b").alias("b")).distinct()
+@F.pandas_udf(ArrayType(StructType().add("a", LongType()).add("b", LongType())))
+def found_links(
+    key: pd.Series, tiles: pd.Series, hashes: pd.Series, classes: pd.Series, keys: pd.Series, words: pd.Series, counts: pd.Series, texts: pd.Series
+) -> pd.Series:
+    """:func:`links_between` the texts of each row."""
+    return pd.Series([links_between(*row) for row in zip(key, tiles, hashes, classes, keys, words, counts, texts, strict=True)], dtype=object)
+
 
+def links_apart(members: DataFrame, first: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` that put together all texts which share a key and align well enough, but are in different classes.
 
-def still_apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` that ``groups`` doesn't put together."""
-    for side in ("a", "b"):
-        classes = groups.select(F.col("node").alias(side), F.col("least").alias(f"{side}_class"))
-        pairs = pairs.join(classes, side, "left").withColumn(f"{side}_class", F.coalesce(f"{side}_class", side))
-    return pairs.where("a_class != b_class").select("a", "b")
+    ``members`` holds ``key``, ``text_hash``, ``class``, all ``keys`` of the text and its
+    :func:`word_counts`. The texts of a key are dealt into tiles, and each two
+    tiles meet in a row of their own, so a key of any size is spread over
+    tasks. Pairs are compared where they meet and never listed.
+    """
+    tiles = F.ceil(F.greatest(F.count(F.lit(1)) / TILE, F.sum("words") / TILE_WORDS)).cast("int")
+    sizes = members.groupBy("key").agg(tiles.alias("tiles"), F.min("class").alias("least"), F.max("class").alias("most"))
+    split = stored(members.join(sizes.where("least != most").select("key", "tiles"), "key"), "texts-apart")
+    texts = split.select("text_hash").distinct().join(first, "text_hash").join(text_keys(docs), ["doc_id", "text_hash"])
+    split = split.join(texts.select("text_hash", "text").dropDuplicates(["text_hash"]), "text_hash")
+    split = split.withColumn("tile", F.pmod(F.xxhash64("text_hash"), "tiles").cast("int"))
+    meeting = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    fields = ["tile", "text_hash", "class", "keys", "words", "counts", "text"]
+    pairs = split.select("key", meeting.alias("other"), *fields).groupBy("key", F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j"))
+    met = pairs.agg(F.collect_list(F.struct(*fields)).alias("met"))
+    return met.select(F.inline(found_links("key", *(F.col("met").getField(f) for f in fields))))
 
 
 def confirmed(pairs: DataFrame, first: DataFrame, docs: DataFrame) -> DataFrame:
@@ -130,9 +140,9 @@ def near_groups(docs: DataFrame, keyed: DataFrame) -> DataFrame:
     all its keys: an original shares more keys with each of its copies than
     they share with each other. Then all texts that share a key but are still
     in different classes are compared too, unless their word counts already
-    rule it out; those that most others may resemble come first, which again
-    saves most pairs. So any two texts that share a key and align well enough end
-    up in one class.
+    rule it out; the likeliest come first, and those that a link has put
+    together meanwhile are skipped. So any two texts that share a key and align
+    well enough end up in one class.
 
     Returns ``doc_id``, ``text_hash`` and ``class_id``, one row for each row
     of ``keyed``. Only members of one class share its ``class_id``: the least
@@ -154,16 +164,12 @@ def near_groups(docs: DataFrame, keyed: DataFrame) -> DataFrame:
 
     groups = linked_groups(confirmed(pairs.toDF("a", "b"), first, docs))
 
-    sizes = keyed.groupBy("text_hash").agg(F.first("size").alias("size")).select("text_hash", "size.*")
-    apart = shared.select("key", "text_hash").join(sizes, "text_hash").join(groups, F.col("text_hash") == F.col("node"), "left")
-    apart = pairs_apart(apart.withColumn("class", F.coalesce("least", "text_hash")))
-    apart = saved(apart)
-    for chosen in (best_met, DataFrame.distinct):
-        if apart.isEmpty():
-            break
-        compared = saved(chosen(apart))
-        groups = saved(linked_groups(confirmed(compared, first, docs).union(groups.select("node", "least"))))
-        apart = saved(still_apart(apart.join(compared, ["a", "b"], "left_anti"), groups))
+    of_text = keyed.groupBy("text_hash").agg(F.first("size").alias("size"), F.first("keys").alias("keys")).select("text_hash", "keys", "size.*")
+    apart = shared.select("key", "text_hash").join(groups, F.col("text_hash") == F.col("node"), "left")
+    apart = apart.select("key", "text_hash", F.coalesce("least", "text_hash").alias("class")).join(of_text, "text_hash")
+    links = saved(links_apart(apart, first, docs))
+    if not links.isEmpty():
+        groups = linked_groups(links.union(groups.select("node", "least")))
 
     classed = least_ids.join(groups, F.col("text_hash") == F.col("node"), "left")
     classed = classed.select("text_hash", "least_id", F.coalesce("least", "text_hash").alias("class"))

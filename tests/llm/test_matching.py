@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -135,6 +136,21 @@ def test_texts_that_their_centre_refuses_are_compared_with_each_other(documents,
     assert got == {k: k % 10 for k, _ in rows}
 
 
+def test_a_family_of_copies_is_linked_without_comparing_all_its_pairs(monkeypatch):
+    compared = []
+    monkeypatch.setattr(near_groups, "aligned_similarity", lambda a, b: compared.append(1) or aligned_similarity(a, b))
+    families = [prose(100), prose(100)]
+    texts = np.array([near_copy(t, 3) for t in families for _ in range(40)], object)
+    sizes = near_groups.word_counts.func(pd.Series(texts))
+    each, keys = np.arange(80), np.array([[7, 9]] * 80)
+    for tiles in (each * 0, each % 2):
+        compared.clear()
+        row = tiles, each, each, keys, sizes["words"].to_numpy(), sizes["counts"].to_numpy(), texts
+        links = near_groups.links_between(7, *row)
+        assert len(links) == len(compared) == 78 and all((link["a"] < 40) == (link["b"] < 40) for link in links)
+        assert near_groups.links_between(9, *row) == []  # they have met at key 7
+
+
 def test_alignment_respects_order_and_threshold():
     words = prose(200).split()
     text, moved = " ".join(words), " ".join(words[100:] + words[:100])
