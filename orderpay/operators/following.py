@@ -21,11 +21,13 @@ def next_later(events: DataFrame, candidates: DataFrame, by: str, time: str, val
     An owner has at most one row for each hour in that second step.
     """
     at = F.unix_micros(time)
-    events = events.select(by, at.alias("_at")).distinct().withColumn("_found", F.lit(None).cast(f"struct<at:bigint,value:{dict(candidates.dtypes)[value]}>"))
+    events = events.select(by, at.alias("_at")).withColumn("_found", F.lit(None).cast(f"struct<at:bigint,value:{dict(candidates.dtypes)[value]}>"))
     found = F.struct(at.alias("at"), F.col(value).alias("value"))
-    first = candidates.groupBy(by, at.alias("_at")).agg(F.min(found).alias("_found"))
-    both = events.withColumn("_asks", F.lit(True)).unionByName(first.withColumn("_asks", F.lit(False)))
+    candidates = candidates.select(by, at.alias("_at"), found.alias("_found"))
+    both = events.withColumn("_asks", F.lit(True)).unionByName(candidates.withColumn("_asks", F.lit(False)))
     both = both.where(F.col(by).isNotNull() & F.col("_at").isNotNull()).withColumn("_hour", F.floor(F.col("_at") / HOUR))
+    # Dealt by owner and hour, the rows of a time, an hour and its window are all together: one shuffle serves them all.
+    both = both.repartition(by, "_hour").groupBy(by, "_hour", "_at").agg(F.max("_asks").alias("_asks"), F.min("_found").alias("_found"))
 
     def later(*owner: str, order: str):
         """The least candidate of all rows behind the present one; counted from the end, each row is read once."""

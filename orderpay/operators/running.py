@@ -19,8 +19,9 @@ def totals_before(changes: DataFrame, by: str, at: str, values: list[str]) -> Da
     that of its own hour so far. An owner has at most one row for each hour in
     the first part.
     """
-    hour = F.floor(F.col(at) / HOUR)
-    times = changes.groupBy(by, at).agg(*(F.sum(v).alias(v) for v in values)).withColumn("_hour", hour)
+    # Dealt by owner and hour, the rows of a time, an hour and its window are all together: one shuffle serves them all.
+    dealt = changes.select(by, at, *values).withColumn("_hour", F.floor(F.col(at) / HOUR)).repartition(by, "_hour")
+    times = dealt.groupBy(by, "_hour", at).agg(*(F.sum(v).alias(v) for v in values))
 
     def before(*owner: str, order: str) -> dict:
         window = Window.partitionBy(*owner).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)

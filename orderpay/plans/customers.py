@@ -33,18 +33,22 @@ def payment_velocity(orders: DataFrame, payments: DataFrame) -> DataFrame:
     An attempt counts from just after its time until the span has passed, that
     moment included; an order counts once, however often it is tried. So each
     attempt adds to running totals when it happens and is taken off them
-    later, and no attempt is ever paired with another. Repeated rows count
+    later, and no attempt is ever paired with another. What several steps read is
+    written once, in place of being shuffled again for each. Repeated rows count
     once; attempts without an order, a time or a customer are left out.
     """
     each = with_id(payments).where("data_processamento IS NOT NULL").distinct()
-    each = each.withColumn("at", F.unix_micros("data_processamento"))
+    each = each.select("id_pedido", F.unix_micros("data_processamento").alias("at"), "data_processamento", "valor_pagamento", "status")
+    each = written_once(each, "velocity-attempts")
     moments = each.groupBy("id_pedido", "data_processamento", "at").agg(
         F.count(F.lit(1)).alias("attempts"), F.count_if(declined()).alias("declined"),
         F.coalesce(F.sum("valor_pagamento"), F.lit(0)).cast("decimal(38,2)").alias("amount"),
     )
+    moments = written_once(moments, "velocity-moments")
     again = next_later(moments, moments, by="id_pedido", time="data_processamento", value="at")
     moments = moments.join(again.select("id_pedido", "data_processamento", F.unix_micros("next_time").alias("again")), ["id_pedido", "data_processamento"])
-    owned = salted_join(order_owners(orders), moments, "id_pedido")
+    owned = salted_join(order_owners(orders), written_once(moments, "velocity-spans"), "id_pedido")
+    owned = written_once(owned.select("id_pedido", "id_cliente", "at", "attempts", "declined", "amount", "again"), "velocity-owned")
 
     counts = ["attempts_1h", "attempts_24h", "declined_24h", "orders_24h", "amount_24h"]
 

@@ -88,3 +88,9 @@ def test_purge_erases_only_orders_of_inactive_customers(spark, scratch_dir):
     left = sorted(str(r.id_pedido) for r in spark.read.parquet(f"{scratch_dir}/payments").collect())
     assert left == ["None", "kept", "kept", "nobody", "shared", "timeless", "unknown"]
     assert sorted(r.id_pedido for r in spark.read.parquet(f"{scratch_dir}/orders").collect()) == ["Shared ", "kept", "nobody", "timeless"]
+
+
+def test_totals_before_shuffle_rows_once_for_each_use(spark, capsys):
+    made = spark.createDataFrame([(1, 5 * SECOND, 2)], "owner int, at long, n long")
+    totals_before(made, "owner", "at", ["n"]).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") <= 4
