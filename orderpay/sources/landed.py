@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from orderpay.schemas import FEED_FILE_PATTERNS
 
 LINE_COLUMNS = ("file_path", "line_number", "line")
+PACKED_FILES = "file_path STRING, arrived_at TIMESTAMP, value STRING"
 BATCH_BYTES = 2**30
 
 
@@ -46,6 +47,17 @@ def numbered_lines(files: DataFrame) -> DataFrame:
     )
 
 
+def whole_files(lines: DataFrame) -> DataFrame:
+    """The opposite of :func:`numbered_lines`: one row ``(file_path, arrived_at, value)`` per file of ``lines``.
+
+    Written as Parquet, many small files become few, and every line stays as
+    it is. Read them with ``stream_landed_files(..., packed=True)``.
+    """
+    numbered = F.sort_array(F.array_agg(F.struct("line_number", F.coalesce("line", F.lit("")).alias("line"))))
+    value = F.concat(F.array_join(numbered["line"], "\n"), F.lit("\n"))
+    return lines.groupBy("arrived_at", "file_path").agg(value.alias("value")).select("file_path", "arrived_at", "value")
+
+
 def read_landed_files(
     spark: SparkSession, path: str, recursive: bool = True, whole_files: bool = True
 ) -> DataFrame:
@@ -140,7 +152,8 @@ def stream_landed_lines(
 
 
 def stream_landed_files(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, max_file_age: str = "36500000d"
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, max_file_age: str = "36500000d",
+    packed: bool = False,
 ) -> DataFrame:
     """A stream of the files landing under ``path``, as numbered lines.
 
@@ -148,12 +161,20 @@ def stream_landed_files(
     modification-time order and records them in the query's checkpoint, so a
     restarted query neither loses nor repeats a file. ``max_file_age`` bounds
     how far behind the newest file a late file may be and still be taken.
+
+    Listing and opening a file costs the same however small it is. For feeds
+    of very many small files, ``packed`` reads Parquet files that hold whole
+    feed files as rows (see :func:`whole_files`).
     """
-    files = _landed_reader(_stream_reader(spark, max_files_per_trigger, max_file_age), path).select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_modification_time").alias("arrived_at"),
-        "value",
-    )
+    reader = _stream_reader(spark, max_files_per_trigger, max_file_age)
+    if packed:
+        files = reader.schema(PACKED_FILES).option("recursiveFileLookup", "true").parquet(path)
+    else:
+        files = _landed_reader(reader, path).select(
+            F.col("_metadata.file_path").alias("file_path"),
+            F.col("_metadata.file_modification_time").alias("arrived_at"),
+            "value",
+        )
     return numbered_lines(files).select(*LINE_COLUMNS, "arrived_at")
 
 

@@ -63,9 +63,12 @@ def _changes(df: DataFrame, table: str, checkpoint: str, available_now: bool, in
 
 def ingest_orders(spark: SparkSession, landing: str, table: str, checkpoint: str,
                   available_now: bool = True, interval: str = "1 minute",
-                  max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Append the typed rows of every order file landing under ``landing`` to the Parquet ``table``."""
-    rows = parse_order_lines(stream_landed_files(spark, landing, max_files_per_trigger))
+                  max_files_per_trigger: int | None = None, packed: bool = False) -> StreamingQuery:
+    """Append the typed rows of every order file landing under ``landing`` to the Parquet ``table``.
+
+    ``packed`` says that the files lie there as rows (see :func:`stream_landed_files`).
+    """
+    rows = parse_order_lines(stream_landed_files(spark, landing, max_files_per_trigger, packed=packed))
     return _append(rows, table, checkpoint, available_now, interval, "ingest_orders")
 
 
@@ -138,9 +141,9 @@ def status_profile(spark: SparkSession, landing: str, changes: str, checkpoint:
 
 def customer_spend(spark: SparkSession, landing: str, changes: str, checkpoint: str,
                    available_now: bool = True, interval: str = "1 minute",
-                   max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Running exact order value per customer as order files land."""
-    orders = parse_order_lines(stream_landed_files(spark, landing, max_files_per_trigger))
+                   max_files_per_trigger: int | None = None, packed: bool = False) -> StreamingQuery:
+    """Running exact order value per customer as order files land, as rows if ``packed``."""
+    orders = parse_order_lines(stream_landed_files(spark, landing, max_files_per_trigger, packed=packed))
     spend = orders.groupBy("id_cliente").agg(F.sum(order_total()).cast("decimal(38,2)").alias("valor_total"))
     return _changes(spend, changes, checkpoint, available_now, interval, "customer_spend")
 

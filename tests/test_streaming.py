@@ -3,6 +3,7 @@
 import gzip
 import os
 
+from orderpay.sources.landed import numbered_lines, read_landed_files, whole_files
 from orderpay.streaming import jobs
 
 HEADER = "id_pedido;produto;valor_unitario;quantidade;data_criacao;uf;id_cliente"
@@ -39,6 +40,20 @@ def test_order_ingest_resumes_without_repeating_files(spark, scratch_dir):
     assert got == ["a", "a", "b"]
 
 
+def test_packed_order_files_give_the_rows_of_the_files(spark, scratch_dir):
+    # made-up order files for the test; the second one has no header, so its first line is skipped
+    land, packs, changes, cp = (os.path.join(scratch_dir, d) for d in ("landing", "packs", "changes", "cp"))
+    _land(land, "pedidos-2025-01-01.csv.gz", [HEADER, "a;p;1.00;1;2025-01-01 10:00:00;SP;1", "", "b;p;2.00;3;2025-01-01 10:00:00;SP;1"], 1_735_700_000)
+    _land(land, "pedidos-2025-01-02.csv.gz", ["c;p;4.00;1;2025-01-02 10:00:00;SP;1", "d;p;8.00;1;2025-01-02 10:00:00;SP;2"], 1_735_800_000)
+    lines = read_landed_files(spark, land)
+    whole_files(lines).coalesce(1).write.parquet(packs)
+    assert numbered_lines(spark.read.parquet(packs)).select(lines.columns).exceptAll(lines).isEmpty()
+    for _ in range(2):
+        _run(jobs.customer_spend(spark, packs, changes, cp, packed=True))
+    totals = jobs.current_totals(spark, changes, ["id_cliente"], ["valor_total"]).collect()
+    assert {r.id_cliente: int(r.valor_total) for r in totals} == {1: 7, 2: 8}
+
+
 def test_running_aggregates_and_dedup_across_restarts(spark, scratch_dir):
     # made-up payment files for the test
     land = os.path.join(scratch_dir, "landing")
