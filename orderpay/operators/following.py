@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 HOUR = 3_600_000_000  # microseconds
 
 
-def next_later(events: DataFrame, candidates: DataFrame, by: str, time: str, value: str) -> DataFrame:
-    """For every distinct ``by`` and ``time`` of ``events``, the first candidate of the same owner strictly later.
+def next_later(events: DataFrame, candidates: DataFrame, by: str, time: str, value: str, keep: Sequence[str] = ()) -> DataFrame:
+    """For every distinct ``by``, ``time`` and ``keep`` of ``events``, the first candidate of the same owner strictly later.
 
-    Returns ``by``, ``time``, ``next_time`` and ``next_<value>``, the least
+    Returns ``by``, ``time``, ``keep``, ``next_time`` and ``next_<value>``, the least
     ``value`` if several candidates share that time, or NULLs if there is
-    none. Rows without owner or time take no part.
+    none. Rows without owner or time take no part. ``keep`` names columns of the
+    events to return with what follows, so that no join has to look them up again.
 
     One owner may hold a large share of all rows, so nothing is sorted by
     owner alone: times are compared within an hour, and an event with no
@@ -21,13 +24,17 @@ def next_later(events: DataFrame, candidates: DataFrame, by: str, time: str, val
     An owner has at most one row for each hour in that second step.
     """
     at = F.unix_micros(time)
-    events = events.select(by, at.alias("_at")).withColumn("_found", F.lit(None).cast(f"struct<at:bigint,value:{dict(candidates.dtypes)[value]}>"))
-    found = F.struct(at.alias("at"), F.col(value).alias("value"))
-    candidates = candidates.select(by, at.alias("_at"), found.alias("_found"))
-    both = events.withColumn("_asks", F.lit(True)).unionByName(candidates.withColumn("_asks", F.lit(False)))
-    both = both.where(F.col(by).isNotNull() & F.col("_at").isNotNull()).withColumn("_hour", F.floor(F.col("_at") / HOUR))
-    # Dealt by owner and hour, the rows of a time, an hour and its window are all together: one shuffle serves them all.
-    both = both.repartition(by, "_hour").groupBy(by, "_hour", "_at").agg(F.max("_asks").alias("_asks"), F.min("_found").alias("_found"))
+    found = F.struct(at.alias("at"), F.col(value).alias("value")).alias("_found")
+    if events is candidates:
+        both = events.select(by, at.alias("_at"), *keep, F.lit(True).alias("_asks"), found)
+    else:
+        both = events.select(by, at.alias("_at"), *keep, F.lit(True).alias("_asks")).unionByName(
+            candidates.select(by, at.alias("_at"), F.lit(False).alias("_asks"), found), allowMissingColumns=True
+        )
+    both = both.withColumn("_hour", F.floor(F.col("_at") / HOUR)).where(F.col(by).isNotNull() & F.col("_hour").isNotNull())
+    # Dealt by owner and hour, the rows of a time, an hour and its window are all together. Spark shuffles them once for both
+    # steps below if these ask for the same columns, so all but the candidate are grouped by.
+    both = both.repartition(by, "_hour").groupBy(by, "_hour", "_at", "_asks", *keep).agg(F.min("_found").alias("_found"))
 
     def later(*owner: str, order: str):
         """The least candidate of all rows behind the present one; counted from the end, each row is read once."""
@@ -39,5 +46,6 @@ def next_later(events: DataFrame, candidates: DataFrame, by: str, time: str, val
     within = both.withColumn("_next", later(by, "_hour", order="_at")).where("_asks")
     joined = within.join(hours, [by, "_hour"]).withColumn("_next", F.coalesce("_next", "_afterwards"))
     return joined.select(
-        by, F.timestamp_micros("_at").alias(time), F.timestamp_micros("_next.at").alias("next_time"), F.col("_next.value").alias(f"next_{value}")
+        by, F.timestamp_micros("_at").alias(time), *keep,
+        F.timestamp_micros("_next.at").alias("next_time"), F.col("_next.value").alias(f"next_{value}"),
     )

@@ -33,40 +33,41 @@ def payment_velocity(orders: DataFrame, payments: DataFrame) -> DataFrame:
     An attempt counts from just after its time until the span has passed, that
     moment included; an order counts once, however often it is tried. So each
     attempt adds to running totals when it happens and is taken off them
-    later, and no attempt is ever paired with another. What several steps read is
-    written once, in place of being shuffled again for each. Repeated rows count
+    later, and no attempt is ever paired with another. Repeated rows count
     once; attempts without an order, a time or a customer are left out.
     """
     each = with_id(payments).where("data_processamento IS NOT NULL").distinct()
-    each = each.select("id_pedido", F.unix_micros("data_processamento").alias("at"), "data_processamento", "valor_pagamento", "status")
-    each = written_once(each, "velocity-attempts")
-    moments = each.groupBy("id_pedido", "data_processamento", "at").agg(
+    each = written_once(each.select("id_pedido", "data_processamento", "valor_pagamento", "status"), "velocity-attempts")
+    moments = each.groupBy("id_pedido", "data_processamento").agg(
         F.count(F.lit(1)).alias("attempts"), F.count_if(declined()).alias("declined"),
         F.coalesce(F.sum("valor_pagamento"), F.lit(0)).cast("decimal(38,2)").alias("amount"),
     )
-    moments = written_once(moments, "velocity-moments")
-    again = next_later(moments, moments, by="id_pedido", time="data_processamento", value="at")
-    moments = moments.join(again.select("id_pedido", "data_processamento", F.unix_micros("next_time").alias("again")), ["id_pedido", "data_processamento"])
-    owned = salted_join(order_owners(orders), written_once(moments, "velocity-spans"), "id_pedido")
+    spans = next_later(moments, moments, "id_pedido", "data_processamento", "data_processamento", keep=["attempts", "declined", "amount"])
+    spans = spans.select("id_pedido", F.unix_micros("data_processamento").alias("at"), "attempts", "declined", "amount", F.unix_micros("next_time").alias("again"))
+    owned = salted_join(order_owners(orders), written_once(spans, "velocity-spans"), "id_pedido")
     owned = written_once(owned.select("id_pedido", "id_cliente", "at", "attempts", "declined", "amount", "again"), "velocity-owned")
 
     counts = ["attempts_1h", "attempts_24h", "declined_24h", "orders_24h", "amount_24h"]
 
-    def change(at, hour=F.lit(0), day=F.lit(0), refused=F.lit(0), order=0, amount=F.lit(0)):
-        values = [hour, day, refused, F.lit(order), amount]
+    def change(at, hour=F.lit(0), day=F.lit(0), refused=F.lit(0), order=F.lit(0), amount=F.lit(0), asked=False):
+        values = [hour, day, refused, order, amount]
         types = ["bigint"] * 4 + ["decimal(38,2)"]
-        return F.struct(at.alias("at"), *(v.cast(t).alias(c) for v, t, c in zip(values, types, counts, strict=True)))
+        return F.struct(at.alias("at"), F.lit(asked).alias("asked"), *(v.cast(t).alias(c) for v, t, c in zip(values, types, counts, strict=True)))
 
-    at, n, refused, amount = (F.col(c) for c in ("at", "attempts", "declined", "amount"))
-    # A moment's share ends just after its span, since totals are those strictly before a time.
+    at, n, refused, amount, again = (F.col(c) for c in ("at", "attempts", "declined", "amount", "again"))
+    # A moment's share ends just after its span, since totals are those strictly before a time. Its order ends with
+    # it, or when it is tried again before; without that, the last change has no time and is left out. Totals are
+    # asked for at the times of attempts, the next one of the order included.
+    tried_again = F.coalesce(again < at + 24 * HOUR, F.lit(False))
     changes = owned.select("id_cliente", F.inline(F.array(
-        change(at, n, n, refused, 1, amount),
+        change(at, n, n, refused, F.lit(1), amount, asked=True),
         change(at + HOUR, hour=-n),
-        change(at + 24 * HOUR, day=-n, refused=-refused, amount=-amount),
-        change(F.least(at + 24 * HOUR, "again"), order=-1),
+        change(at + 24 * HOUR, day=-n, refused=-refused, order=F.when(tried_again, 0).otherwise(-1), amount=-amount),
+        change(F.when(tried_again, again), order=F.lit(-1), asked=True),
     )))
-    before = owned.select("id_pedido", "id_cliente", "at").join(totals_before(changes, "id_cliente", "at", counts), ["id_cliente", "at"])
-    return each.select("id_pedido", "at", "data_processamento", "valor_pagamento").join(before, ["id_pedido", "at"]).select(
+    totals = totals_before(changes, "id_cliente", "at", counts, keep=["asked"]).where("asked")
+    before = owned.select("id_pedido", "id_cliente", "at").join(totals, ["id_cliente", "at"]).withColumn("data_processamento", F.timestamp_micros("at"))
+    return each.drop("status").join(before, ["id_pedido", "data_processamento"]).select(
         "id_pedido", "id_cliente", "data_processamento", "valor_pagamento", *counts[:4], F.col("amount_24h").cast("decimal(38,2)").alias("amount_24h")
     )
 

@@ -94,3 +94,36 @@ def test_totals_before_shuffle_rows_once_for_each_use(spark, capsys):
     made = spark.createDataFrame([(1, 5 * SECOND, 2)], "owner int, at long, n long")
     totals_before(made, "owner", "at", ["n"]).explain()
     assert capsys.readouterr().out.count("Exchange hashpartitioning") <= 4
+
+
+def shuffles(df, capsys):
+    """How often a plan deals rows by hash, and how often it reads dealt rows again."""
+    df.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df.explain()
+    finally:
+        df.sparkSession.conf.unset("spark.sql.adaptive.enabled")
+    plan = capsys.readouterr().out
+    return sum("Exchange hashpartitioning" in line and "Reused" not in line for line in plan.splitlines()), plan.count("ReusedExchange")
+
+
+def test_totals_before_deal_changes_once_for_hours_and_times(spark, capsys, scratch_dir):
+    spark.range(50).selectExpr("id % 3 AS owner", "id * 900000000 AS at", "id AS n").write.parquet(f"{scratch_dir}/t")
+    changes = spark.read.parquet(f"{scratch_dir}/t").selectExpr("owner", "inline(array(struct(at, n), struct(at + 5 AS at, -n AS n)))")
+    assert shuffles(totals_before(changes, "owner", "at", ["n"]), capsys)[1] == 1
+
+
+def test_totals_before_keep_columns_and_leave_out_rows_without_owner_or_time(spark):
+    made = [(1, 5, "a", 2), (1, 5, None, 4), (1, 5, "a", 1), (1, 9, "b", 8), (1, 5 * SECOND * 3600, None, None), (None, 5, "a", 2), (1, None, "a", 2)]
+    got = totals_before(spark.createDataFrame(made, "owner int, at long, name string, n long"), "owner", "at", ["n"], keep=["name"])
+    assert rows(got) == sorted([(1, 5, "a", 0), (1, 5, None, 0), (1, 9, "b", 7), (1, 5 * SECOND * 3600, None, 15)], key=str)
+
+
+def test_velocity_counts_an_order_once_however_soon_it_is_tried_again(spark):
+    start, hours = at(3, 1, 10), [0, 1, 23, 24, 25, 47, 48, 72, 97]
+    orders = spark.createDataFrame([order("a", 1), order("b", 1)], ORDERS_DDL)
+    times = {"a": hours, "b": [0, 24, 30]}
+    paid = [attempt(i, start + dt.timedelta(hours=h)) for i in times for h in times[i]]
+    got = customers.payment_velocity(orders, spark.createDataFrame(paid + paid, PAYMENTS_DDL)).collect()
+    expected = {(i, (start + dt.timedelta(hours=h)).astimezone().replace(tzinfo=None)): sum(any(h - 24 <= g < h for g in times[o]) for o in times) for i in times for h in times[i]}
+    assert {(r.id_pedido, r.data_processamento): r.orders_24h for r in got} == expected and len(got) == len(expected)

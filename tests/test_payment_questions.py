@@ -109,3 +109,12 @@ def test_next_later_row_equals_a_plain_search_and_splits_a_large_owner(spark):
     later = {(o, s): min(((t, v) for p, t, v in rows if p == o and t > s and v >= "v3"), default=(None, None)) for o, s, v in rows if v < "v3"}
     assert {(r[0], r[1]): (r[2], r[3]) for r in got} == later and len(got) == len(later)
     assert len({r.task for r in got if r.owner == 0}) > 2
+
+
+def test_next_later_keeps_columns_and_takes_one_table_once(spark):
+    made = [(1, 5, "a"), (1, 5, "b"), (1, 5, "b"), (1, 9000, "c"), (1, 9000, None), (2, 5, "a"), (None, 5, "x"), (1, None, "x")]
+    made = spark.createDataFrame(made, "owner int, s long, value string").select("owner", F.timestamp_seconds("s").alias("time"), "value")
+    for candidates in (made, made.select("*")):
+        found = next_later(made, candidates, "owner", "time", "value", keep=["value"])
+        assert rows(found.select("owner", F.unix_seconds("time"), "value", F.unix_seconds("next_time"), "next_value")) == sorted([
+            (1, 5, "a", 9000, None), (1, 5, "b", 9000, None), (1, 9000, "c", None, None), (1, 9000, None, None, None), (2, 5, "a", None, None)], key=str)
