recovered_lost_sales: find lost and paid orders in one pass

Symptom: recovered_lost_sales wrote 372 MB and read 889 MB of shuffle for 77 MB of tables, and took 46 CPU seconds.
Evidence: The search for lost sales ran three times, since its result was joined back to the next paid orders. It moved every column of every order, because repeated rows are removed before values are summed, though only ids are used.
Fix: One pass over the orders marks those lost and those paid, and next_later takes a condition for its candidates and keeps the order id, so nothing is joined back. Lost sales are found once, from the orders of the year with their ids and times, and written as a small table of ids.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 651 -> 360 s, shuffle 3.73 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.14 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 458 -> 436 MB; at 6 GB of input CPU 2390 -> 1250 s, shuffle 22.47 -> 17.88 GB, spill 0.00 -> 0.00 GB, read 6.91 -> 6.83 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 449 -> 388 MB; with hot keys, at 1 GB of input CPU 567 -> 461 s, shuffle 3.66 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.14 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 458 -> 436 MB.

@@ -4,19 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HOUR = 3_600_000_000  # microseconds
 
 
-def next_later(events: DataFrame, candidates: DataFrame, by: str, time: str, value: str, keep: Sequence[str] = ()) -> DataFrame:
+def next_later(events: DataFrame, candidates: DataFrame | Column, by: str, time: str, value: str, keep: Sequence[str] = ()) -> DataFrame:
     """For every distinct ``by``, ``time`` and ``keep`` of ``events``, the first candidate of the same owner strictly later.
 
     Returns ``by``, ``time``, ``keep``, ``next_time`` and ``next_<value>``, the least
     ``value`` if several candidates share that time, or NULLs if there is
     none. Rows without owner or time take no part. ``keep`` names columns of the
     events to return with what follows, so that no join has to look them up again.
+    ``candidates`` is a table, or a condition if some of the events are the candidates.
 
     One owner may hold a large share of all rows, so nothing is sorted by
     owner alone: times are compared within an hour, and an event with no
@@ -24,12 +25,12 @@ def next_later(events: DataFrame, candidates: DataFrame, by: str, time: str, val
     An owner has at most one row for each hour in that second step.
     """
     at = F.unix_micros(time)
-    found = F.struct(at.alias("at"), F.col(value).alias("value")).alias("_found")
-    if events is candidates:
-        both = events.select(by, at.alias("_at"), *keep, F.lit(True).alias("_asks"), found)
+    found = F.struct(at.alias("at"), F.col(value).alias("value"))
+    if isinstance(candidates, Column):
+        both = events.select(by, at.alias("_at"), *keep, F.lit(True).alias("_asks"), F.when(candidates, found).alias("_found"))
     else:
         both = events.select(by, at.alias("_at"), *keep, F.lit(True).alias("_asks")).unionByName(
-            candidates.select(by, at.alias("_at"), F.lit(False).alias("_asks"), found), allowMissingColumns=True
+            candidates.select(by, at.alias("_at"), F.lit(False).alias("_asks"), found.alias("_found")), allowMissingColumns=True
         )
     both = both.withColumn("_hour", F.floor(F.col("_at") / HOUR)).where(F.col(by).isNotNull() & F.col("_hour").isNotNull())
     # Dealt by owner and hour, the rows of a time, an hour and its window are all together. Spark shuffles them once for both

@@ -42,7 +42,7 @@ def payment_velocity(orders: DataFrame, payments: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("attempts"), F.count_if(declined()).alias("declined"),
         F.coalesce(F.sum("valor_pagamento"), F.lit(0)).cast("decimal(38,2)").alias("amount"),
     )
-    spans = next_later(moments, moments, "id_pedido", "data_processamento", "data_processamento", keep=["attempts", "declined", "amount"])
+    spans = next_later(moments, F.lit(True), "id_pedido", "data_processamento", "data_processamento", keep=["attempts", "declined", "amount"])
     spans = spans.select("id_pedido", F.unix_micros("data_processamento").alias("at"), "attempts", "declined", "amount", F.unix_micros("next_time").alias("again"))
     owned = salted_join(order_owners(orders), written_once(spans, "velocity-spans"), "id_pedido")
     owned = written_once(owned.select("id_pedido", "id_cliente", "at", "attempts", "declined", "amount", "again"), "velocity-owned")

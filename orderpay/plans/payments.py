@@ -36,6 +36,7 @@ from orderpay.operators.joins import (
 )
 from orderpay.operators.skew import salted_join
 from orderpay.schemas import ORDER_COLUMNS
+from orderpay.storage import written_once
 
 
 def decline_rate_by_state(orders: DataFrame, payments: DataFrame) -> DataFrame:
@@ -106,10 +107,16 @@ def recovered_lost_sales(orders: DataFrame, payments: DataFrame, year: int = 202
     """
     times = with_id(orders).groupBy("id_pedido").agg(F.min("data_criacao").alias("time"))
     owned = order_attributes(orders.where("id_cliente IS NOT NULL"), "id_cliente").join(times, "id_pedido")
-    lost = owned.join(never_approved_legitimate(orders, payments, year, tz).select("id_pedido"), "id_pedido")
-    paid = owned.join(order_ids(payments.where("status")), "id_pedido", "left_semi")
-    later = next_later(lost, paid, by="id_cliente", time="time", value="id_pedido")
-    return lost.join(later, ["id_cliente", "time"], "left").select(
+    # One row in the year makes a lost sale one of that year, and only its id is used: other rows, prices and
+    # quantities stay behind. The few lost sales are written, so that the joins below don't hold what finds them.
+    unpriced = orders.where(year_range("data_criacao", year, tz)).select(
+        "id_pedido", "data_criacao", F.lit(None).cast("decimal(12,2)").alias("valor_unitario"), F.lit(None).cast("bigint").alias("quantidade")
+    )
+    lost = written_once(never_approved_legitimate(unpriced, payments, year, tz).select("id_pedido"), "lost-sales").withColumn("lost", F.lit(True))
+    paid = order_ids(payments.where("status")).withColumn("paid", F.lit(True))
+    ended = owned.join(paid, "id_pedido", "left").join(lost, "id_pedido", "left").where("lost OR paid")
+    later = next_later(ended, F.col("paid"), by="id_cliente", time="time", value="id_pedido", keep=["id_pedido", "lost"])
+    return later.where("lost").select(
         "id_pedido", "id_cliente", F.col("time").alias("lost_at"),
         F.col("next_id_pedido").alias("recovered_by"), F.col("next_time").alias("recovered_at"),
     )

@@ -10,7 +10,7 @@ from orderpay.operators.ranking import rank_score
 from orderpay.operators.running import totals_before
 from orderpay.plans import customers
 from orderpay.schemas import ORDERS_DDL, PAYMENTS_DDL
-from tests.test_payment_questions import at, attempt, order, rows
+from tests.test_payment_questions import at, attempt, order, rows, shuffles
 
 SECOND = 1_000_000
 
@@ -96,17 +96,6 @@ def test_totals_before_shuffle_rows_once_for_each_use(spark, capsys):
     assert capsys.readouterr().out.count("Exchange hashpartitioning") <= 4
 
 
-def shuffles(df, capsys):
-    """How often a plan deals rows by hash, and how often it reads dealt rows again."""
-    df.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        df.explain()
-    finally:
-        df.sparkSession.conf.unset("spark.sql.adaptive.enabled")
-    plan = capsys.readouterr().out
-    return sum("Exchange hashpartitioning" in line and "Reused" not in line for line in plan.splitlines()), plan.count("ReusedExchange")
-
-
 def test_totals_before_deal_changes_once_for_hours_and_times(spark, capsys, scratch_dir):
     spark.range(50).selectExpr("id % 3 AS owner", "id * 900000000 AS at", "id AS n").write.parquet(f"{scratch_dir}/t")
     changes = spark.read.parquet(f"{scratch_dir}/t").selectExpr("owner", "inline(array(struct(at, n), struct(at + 5 AS at, -n AS n)))")

@@ -29,6 +29,20 @@ def rows(df):
     return sorted((tuple(r) for r in df.collect()), key=str)
 
 
+def shuffles(df, capsys):
+    """How often a plan for large tables deals rows by hash, and how often it reads dealt rows again."""
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        df.sparkSession.conf.set(name, value)
+    try:
+        df.select("*").explain()
+    finally:
+        for name in settings:
+            df.sparkSession.conf.unset(name)
+    plan = capsys.readouterr().out
+    return sum("Exchange hashpartitioning" in line and "Reused" not in line for line in plan.splitlines()), plan.count("ReusedExchange")
+
+
 def naive(when):
     return when.astimezone().replace(tzinfo=None)
 
@@ -111,10 +125,26 @@ def test_next_later_row_equals_a_plain_search_and_splits_a_large_owner(spark):
     assert len({r.task for r in got if r.owner == 0}) > 2
 
 
-def test_next_later_keeps_columns_and_takes_one_table_once(spark):
+def test_next_later_keeps_columns_and_takes_a_condition(spark):
     made = [(1, 5, "a"), (1, 5, "b"), (1, 5, "b"), (1, 9000, "c"), (1, 9000, None), (2, 5, "a"), (None, 5, "x"), (1, None, "x")]
     made = spark.createDataFrame(made, "owner int, s long, value string").select("owner", F.timestamp_seconds("s").alias("time"), "value")
-    for candidates in (made, made.select("*")):
+    for candidates in (made, F.lit(True)):
         found = next_later(made, candidates, "owner", "time", "value", keep=["value"])
         assert rows(found.select("owner", F.unix_seconds("time"), "value", F.unix_seconds("next_time"), "next_value")) == sorted([
             (1, 5, "a", 9000, None), (1, 5, "b", 9000, None), (1, 9000, "c", None, None), (1, 9000, None, None, None), (2, 5, "a", None, None)], key=str)
+
+
+def test_recovery_searches_lost_and_paid_orders_in_one_pass(spark, capsys, scratch_dir):
+    spark.createDataFrame([order("a")], ORDERS_DDL).write.parquet(f"{scratch_dir}/orders")
+    spark.createDataFrame([attempt("a")], PAYMENTS_DDL).write.parquet(f"{scratch_dir}/payments")
+    found = payments.recovered_lost_sales(spark.read.parquet(f"{scratch_dir}/orders"), spark.read.parquet(f"{scratch_dir}/payments"))
+    assert sum(shuffles(found, capsys)) <= 9
+
+
+def test_recovery_ignores_repeated_rows_and_rows_without_ids(spark):
+    orders = [order("lost", 1, at(3)), order("lost", 1, at(2)), order("lost", 1, None), order("paid", 1, at(4)), order("paid", 1, at(5)), order(None, 1, at(4))]
+    paid = [attempt("lost"), attempt("paid", status=True), attempt("paid"), attempt(None, status=True), attempt("lost", status=None)]
+    got = payments.recovered_lost_sales(spark.createDataFrame(orders + orders, ORDERS_DDL), spark.createDataFrame(paid + paid, PAYMENTS_DDL))
+    assert rows(got) == [("lost", 1, naive(at(2)), "paid", naive(at(4)))]
+    empty = payments.recovered_lost_sales(spark.createDataFrame([], ORDERS_DDL), spark.createDataFrame([], PAYMENTS_DDL))
+    assert rows(empty) == []
