next_method_after_decline: let each decline find its next time itself

Symptom: next_method_after_decline shuffled 505 MB for a 42 MB payments table.
Evidence: Payments were read four times. Distinct times were listed, put in order and joined back to the declines, attempts were grouped in a shuffle of their own just before the join that shuffled them again, and repeated rows were removed once for declines and once for attempts.
Fix: A window over each order's hour gives every decline its next time directly, and declines, counted for each method, meet the attempts at that time without a grouping before. Repeated rows are removed in one shuffle that both sides use.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 367 -> 377 s, shuffle 5.18 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 0.69 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 369 -> 268 MB; at 6 GB of input CPU 1505 -> 1137 s, shuffle 31.07 -> 20.96 GB, spill 0.00 -> 0.00 GB, read 8.22 -> 4.11 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 418 -> 359 s, shuffle 5.18 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 0.69 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 369 -> 268 MB.

@@ -153,24 +153,26 @@ def next_method_after_decline(payments: DataFrame) -> DataFrame:
     have very many attempts, so times are put in order hour by hour; the last
     time of an hour is followed by the first of the next hour that has any.
     """
-    each = with_id(payments).where(F.col("data_processamento").isNotNull()).distinct()
-    each = each.withColumnRenamed("data_processamento", "time").withColumn("hour", F.date_trunc("hour", "time"))
-    times = each.select("id_pedido", "hour", "time").distinct()
-    hours = times.groupBy("id_pedido", "hour").agg(F.min("time").alias("first"))
+    # Each time has an hour; said here, it holds for every use of these rows, so that Spark shuffles them once for all.
+    hour = F.date_trunc("hour", "data_processamento")
+    each = with_id(payments).where(F.col("data_processamento").isNotNull() & hour.isNotNull()).distinct()
+    each = each.withColumn("hour", hour).withColumnRenamed("data_processamento", "time")
+    hours = each.groupBy("id_pedido", "hour").agg(F.min("time").alias("first"))
     hours = hours.withColumn("then", F.lead("first").over(Window.partitionBy("id_pedido").orderBy("hour"))).drop("first")
-    within = F.lead("time").over(Window.partitionBy("id_pedido", "hour").orderBy("time"))
-    follows = times.join(hours, ["id_pedido", "hour"]).select("id_pedido", "time", F.coalesce(within, "then").alias("next_time"))
 
-    declines = each.where(declined() & not_flagged()).groupBy("id_pedido", "time", F.col("forma_pagamento").alias("declined_method")).agg(
-        F.count(F.lit(1)).alias("declines")
-    )
-    attempts = each.groupBy("id_pedido", F.col("time").alias("next_time"), F.col("forma_pagamento").alias("next_method")).agg(
-        F.count(F.lit(1)).alias("attempts"), F.count("status").alias("decided"), F.count_if(F.col("status")).alias("approved")
-    )
-    pairs = declines.join(follows, ["id_pedido", "time"]).join(attempts, ["id_pedido", "next_time"])
-    sums = pairs.groupBy("declined_method", "next_method").agg(
-        F.sum(F.col("declines") * F.col("attempts")).alias("pairs"),
-        *(F.sum(F.col("declines") * F.col(c)).alias(c) for c in ("decided", "approved")),
+    # Counted from the end of the hour, so that each row is read once.
+    later = Window.partitionBy("id_pedido", "hour").orderBy(F.unix_micros("time").desc()).rangeBetween(Window.unboundedPreceding, -1)
+    timed = each.select("id_pedido", "hour", "time", F.col("forma_pagamento").alias("declined_method"), (declined() & not_flagged()).alias("failed"))
+    failed = timed.withColumn("within", F.min("time").over(later)).where("failed").join(hours, ["id_pedido", "hour"])
+    failed = failed.withColumn("next_time", F.coalesce("within", "then")).where("next_time IS NOT NULL")
+    declines = failed.groupBy("id_pedido", "next_time", "declined_method").agg(F.count(F.lit(1)).alias("declines"))
+
+    attempts = each.select("id_pedido", F.col("time").alias("next_time"), F.col("forma_pagamento").alias("next_method"), "status")
+    n = F.col("declines")
+    sums = declines.join(attempts, ["id_pedido", "next_time"]).groupBy("declined_method", "next_method").agg(
+        F.sum(n).alias("pairs"),
+        F.sum(F.when(F.col("status").isNotNull(), n).otherwise(0)).alias("decided"),
+        F.sum(F.when(F.col("status"), n).otherwise(0)).alias("approved"),
     )
     return sums.withColumn("approval_rate", F.try_divide(F.col("approved").cast("double"), F.col("decided")))
 

@@ -148,3 +148,27 @@ def test_recovery_ignores_repeated_rows_and_rows_without_ids(spark):
     assert rows(got) == [("lost", 1, naive(at(2)), "paid", naive(at(4)))]
     empty = payments.recovered_lost_sales(spark.createDataFrame([], ORDERS_DDL), spark.createDataFrame([], PAYMENTS_DDL))
     assert rows(empty) == []
+
+
+def test_next_method_equals_a_plain_search(spark):
+    draw = random.Random(8)
+    # Order 0 has most attempts; times repeat, within an hour and hours apart, and so do whole rows.
+    made = [attempt(draw.choice(["0", "0", "0", "1", "2", None]), draw.choice([None, *[at(1) + dt.timedelta(minutes=m) for m in (0, 1, 7, 61, 62, 600, 3000)]]),
+                    draw.choice([False, False, True, None]), draw.choice(["PIX", "pix ", None]), draw.choice([None, False, True])) for _ in range(150)]
+    each = [p for p in set(made) if p[0] and p[4]]
+    expected = {}
+    for p in each:
+        after = min((q[4] for q in each if q[0] == p[0] and q[4] > p[4]), default=None)
+        for q in each:
+            if p[3] is False and not p[5][0] and q[0] == p[0] and q[4] == after:
+                expected.setdefault((p[1], q[1]), []).append(q[3])
+    assert rows(payments.next_method_after_decline(spark.createDataFrame(made, PAYMENTS_DDL))) == sorted([
+        (*methods, len(found), len(found) - found.count(None), found.count(True), found.count(True) / (len(found) - found.count(None)))
+        for methods, found in expected.items()], key=str)
+    assert rows(payments.next_method_after_decline(spark.createDataFrame([], PAYMENTS_DDL))) == []
+
+
+def test_next_method_deals_whole_attempts_once(spark, capsys, scratch_dir):
+    spark.createDataFrame([attempt("a")], PAYMENTS_DDL).write.parquet(f"{scratch_dir}/payments")
+    dealt, again = shuffles(payments.next_method_after_decline(spark.read.parquet(f"{scratch_dir}/payments")), capsys)
+    assert dealt <= 10 and again == 1
